@@ -241,7 +241,9 @@ def panel_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- models -----------------------------------------------------------------
 
 def _model_panel_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _materialized(Study(spark, data_dir).model_panel)
+    """The model panel's model columns, computed once and checkpointed, so
+    the fits do not rerun the panel's joins."""
+    return _materialized(Study(spark, data_dir).model_panel.select(*mod.MODEL_INPUT_COLUMNS))
 
 
 def _fit(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ Spark:
    entity; adaptive execution splits a skewed entity) and demeaned.
 3. One global aggregate gives N, the K x K cross-product matrix, the
    cross-products with the response, the response's sum of squares and
-   each regressor's raw sum of squares.
+   each regressor's raw sum of squares; counting the entity means gives n.
 
 Only that aggregate row (O(K^2) numbers) reaches the driver, where the
 K x K system is solved. Terms without within variation, or collinear with
@@ -195,31 +195,34 @@ def fit_within(
     labels = list(labels) if labels is not None else list(terms)
     k = len(terms)
     cols = [response, *terms]
-    frame = within_frame(sample.select(entity, *cols), entity, cols, suffix="__w")
-    raw = sample.select(entity, *cols)
-
-    yw = F.col(f"{response}__w")
-    xw = [F.col(f"{t}__w") for t in terms]
-    exprs = [F.count(F.lit(1)).alias("n_obs"), F.sum(yw * yw).alias("tss")]
+    rows = sample.select(entity, *cols)
+    means = rows.groupBy(entity).agg(
+        *[F.avg(F.col(c)).alias(f"__mean_{i}") for i, c in enumerate(cols)]
+    )
+    joined = rows.join(means, entity, "inner")
+    centred = [F.col(c) - F.col(f"__mean_{i}") for i, c in enumerate(cols)]
+    yw, xw = centred[0], centred[1:]
+    exprs = [
+        F.count(F.lit(1)).alias("n_obs"),
+        F.sum(yw * yw).alias("tss"),
+    ]
     for i in range(k):
+        exprs.append(F.sum(F.col(terms[i]) * F.col(terms[i])).alias(f"raw_{i}"))
         exprs.append(F.sum(xw[i] * yw).alias(f"g_{i}"))
         for j in range(i, k):
             exprs.append(F.sum(xw[i] * xw[j]).alias(f"G_{i}_{j}"))
-    stats = frame.agg(*exprs).first()
-    sizes = raw.agg(
-        F.count_distinct(F.col(entity)).alias("n_entities"),
-        *[F.sum(F.col(t) * F.col(t)).alias(f"raw_{i}") for i, t in enumerate(terms)],
-    ).first()
+    stats = joined.agg(*exprs).first()
+    # One row per entity: counting them is a small job over the means.
+    n_entities = means.count()
 
     n_obs = int(stats["n_obs"])
-    n_entities = int(sizes["n_entities"])
     tss = float(stats["tss"] or 0.0)
     G = np.zeros((k, k))
     g = np.zeros(k)
     raw_ss = np.zeros(k)
     for i in range(k):
         g[i] = float(stats[f"g_{i}"] or 0.0)
-        raw_ss[i] = float(sizes[f"raw_{i}"] or 0.0)
+        raw_ss[i] = float(stats[f"raw_{i}"] or 0.0)
         for j in range(i, k):
             G[i, j] = G[j, i] = float(stats[f"G_{i}_{j}"] or 0.0)
 

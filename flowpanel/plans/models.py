@@ -28,6 +28,11 @@ MACRO_TERMS = (
     "inflation_sender", "interest_rate_receiver", "interest_rate_sender",
 )
 BASE_TERMS = ("account_ownership_sender", LOG_STOCK)
+# Model panel columns any model reads.
+MODEL_INPUT_COLUMNS = (
+    ENTITY, "year", "amount", "migrant_stock", "fee_ratio", "fx_margin", "fx_premium",
+    "total_cost_pct", "account_ownership_sender", CATEGORY, *MACRO_TERMS,
+)
 
 
 @dataclass(frozen=True)
