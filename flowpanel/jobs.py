@@ -297,8 +297,12 @@ def model_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_within_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corridor-demeaned response and terms of the fee and margin model."""
-    return mod.model_within_frame(Study(spark, data_dir).model_panel)
+    """Corridor-demeaned response and terms of the fee and margin model.
+
+    The model columns are checkpointed first, since the corridor means and
+    the rows they are subtracted from both read them.
+    """
+    return mod.model_within_frame(_model_panel_once(spark, data_dir))
 
 
 def _compare(spark: SparkSession, data_dir: str, names: tuple[str, ...], job: str) -> DataFrame:

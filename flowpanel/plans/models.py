@@ -135,18 +135,33 @@ def fit_model(model_panel: DataFrame, name: str, require_df: bool = True) -> Fix
     )
 
 
+def sample_condition(spec: ModelSpec) -> Column:
+    """True on the rows a model keeps: corridor, response and every term
+    present (and, with controls, an access category)."""
+    needed = [F.col(ENTITY), log_one_plus("amount"), *[_term_column(t) for t in spec.numeric_terms]]
+    if spec.controls:
+        needed.append(F.col(CATEGORY))
+    cond = needed[0].isNotNull()
+    for c in needed[1:]:
+        cond = cond & c.isNotNull()
+    return cond
+
+
 def model_samples(model_panel: DataFrame) -> DataFrame:
-    """The rows each model uses: model, corridor_id, year and y."""
-    parts = [
-        complete_rows(model_panel, spec).select(
-            F.lit(name).alias("model"), ENTITY, "year", RESPONSE
-        )
-        for name, spec in MODELS.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """The rows each model uses: model, corridor_id, year and y.
+
+    One pass over the panel: each row carries the names of the models that
+    keep it, and is repeated once per name.
+    """
+    names = F.array_compact(
+        F.array(*[F.when(sample_condition(spec), F.lit(name)) for name, spec in MODELS.items()])
+    )
+    return model_panel.select(
+        F.explode(names).alias("model"),
+        F.col(ENTITY),
+        F.col("year"),
+        log_one_plus("amount").alias(RESPONSE),
+    )
 
 
 def model_within_frame(model_panel: DataFrame, name: str = "model_fee_margin") -> DataFrame:
