@@ -50,15 +50,13 @@ def left_join_null_safe(
 
     The right side's key columns are renamed first so names never clash.
     """
-    renamed = right
-    keyed: list[tuple[str, str]] = []
-    for a, b in pairs:
-        tmp = f"__key_{b}"
-        renamed = renamed.withColumnRenamed(b, tmp)
-        keyed.append((a, tmp))
+    keyed = [(a, f"__key_{b}") for a, b in pairs]
+    renamed = right.withColumnsRenamed({b: f"__key_{b}" for _, b in pairs})
     cond = null_safe_condition(left, renamed, keyed)
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[tmp for _, tmp in keyed])
+    keep = [left[c] for c in left.columns] + [
+        renamed[c] for c in renamed.columns if not c.startswith("__key_")
+    ]
+    return left.join(renamed, cond, how).select(*keep)
 
 
 def suffix_columns(df: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -26,25 +26,25 @@ def pivot_unique(
     shuffle with partial aggregation, and the check cannot be pruned away
     because it guards the output value itself.
     """
+    def quoted(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+    def literal(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    n, v = quoted(name_col), quoted(value_col)
+    where_key = ", ".join(f"CAST({quoted(k)} AS STRING)" for k in ids)
     exprs: list[Column] = []
-    name = F.col(name_col)
-    value = F.col(value_col)
     for source, target in names.items():
-        hit = name == F.lit(source)
-        lo = F.min(F.when(hit, value))
-        hi = F.max(F.when(hit, value))
-        rows = F.count(F.when(hit, F.lit(1)))
-        filled = F.count(F.when(hit, value))
-        conflict = (lo != hi) | ((filled > 0) & (filled < rows))
-        message = F.concat(
-            F.lit(f"two different {what}s for {target} at "),
-            F.concat_ws(", ", *[F.col(k).cast("string") for k in ids]),
-        )
-        exprs.append(
-            F.when(conflict.isNotNull() & conflict, F.raise_error(message).cast("double"))
-            .otherwise(hi)
-            .alias(target)
-        )
+        hit = f"{n} = {literal(source)}"
+        lo, hi = f"min(CASE WHEN {hit} THEN {v} END)", f"max(CASE WHEN {hit} THEN {v} END)"
+        rows, filled = f"count(CASE WHEN {hit} THEN 1 END)", f"count(CASE WHEN {hit} THEN {v} END)"
+        message = f"concat({literal(f'two different {what}s for {target} at ')}, concat_ws(', ', {where_key}))"
+        # One SQL expression per output column keeps plan building cheap.
+        exprs.append(F.expr(
+            f"CASE WHEN coalesce({lo} <> {hi} OR ({filled} > 0 AND {filled} < {rows}), false) "
+            f"THEN CAST(raise_error({message}) AS DOUBLE) ELSE {hi} END"
+        ).alias(target))
     return df.groupBy(*ids).agg(*exprs)
 
 
