@@ -192,6 +192,11 @@ def cost_by_access_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.cost_by_access_trend(Study(spark, data_dir).panel())
 
 
+def cost_by_origin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total cost and FX margin per origin and year."""
+    return rep.cost_by_origin_trend(Study(spark, data_dir).panel())
+
+
 def main_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """2017 inflow from each origin per receiver and the larger origin."""
     return rep.main_source(Study(spark, data_dir).panel())

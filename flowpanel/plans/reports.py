@@ -79,6 +79,21 @@ def cost_by_access_trend(panel: DataFrame) -> DataFrame:
     return panel.groupBy("access_category", "year").agg(F.avg("total_cost_pct").alias("total_cost_pct"))
 
 
+def cost_by_origin_trend(panel: DataFrame) -> DataFrame:
+    """Per origin and year: panel rows with a total cost, and the unweighted
+    means of total cost percent and FX margin over those rows.
+
+    Compares what sending money costs from inside the region with what it
+    costs from the rest of the world, year by year.
+    """
+    priced = panel.where(F.col("total_cost_pct").isNotNull())
+    return priced.groupBy("origin", "year").agg(
+        F.count(F.lit(1)).alias("priced_rows"),
+        F.avg("total_cost_pct").alias("total_cost_pct"),
+        F.avg("fx_margin").alias("fx_margin"),
+    )
+
+
 def main_source_by_year(panel: DataFrame) -> DataFrame:
     """Per year and receiver: inflow from the region and from the rest, the
     total and the larger origin, with a position by total descending.
