@@ -292,8 +292,8 @@ def model_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     listed, with the statistics that need them left empty.
     """
     panel = _model_panel_once(spark, data_dir)
-    fits = [mod.fit_model(panel, name, require_df=False) for name in mod.MODELS]
-    return mod.fit_summary(spark, fits)
+    fits = mod.fit_models(panel, list(mod.MODELS), require_df=False)
+    return mod.fit_summary(spark, list(fits.values()))
 
 
 def model_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +312,8 @@ def model_within_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _compare(spark: SparkSession, data_dir: str, names: tuple[str, ...], job: str) -> DataFrame:
     panel = _model_panel_once(spark, data_dir)
-    table = mod.compare_models(spark, [mod.fit_model(panel, n, require_df=False) for n in names])
+    fits = mod.fit_models(panel, names, require_df=False)
+    table = mod.compare_models(spark, [fits[n] for n in names])
     return write_table(table, join_path(new_run_folder(spark, job), "comparison"))
 
 

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A term whose within sum of squares is below this share of its raw sum of
@@ -174,6 +174,18 @@ def within_frame(
     return joined.select(*others, *demeaned)
 
 
+@dataclass
+class WithinSpec:
+    """One model for ``fit_within_many``: its sample (a boolean column, or
+    None for every row), response, term columns and term labels."""
+
+    model: str
+    mask: Column | None
+    response: str
+    terms: list[str]
+    labels: list[str]
+
+
 def fit_within(
     sample: DataFrame,
     entity: str,
@@ -193,28 +205,70 @@ def fit_within(
     (standard errors, tests, adjusted R^2, F) is None.
     """
     labels = list(labels) if labels is not None else list(terms)
-    k = len(terms)
-    cols = [response, *terms]
-    rows = sample.select(entity, *cols)
-    means = rows.groupBy(entity).agg(
-        *[F.avg(F.col(c)).alias(f"__mean_{i}") for i, c in enumerate(cols)]
+    spec = WithinSpec(model, None, response, list(terms), labels)
+    return fit_within_many(sample, entity, [spec], require_df=require_df)[0]
+
+
+def fit_within_many(
+    rows: DataFrame,
+    entity: str,
+    specs: Sequence[WithinSpec],
+    require_df: bool = True,
+) -> list[FixedEffectsFit]:
+    """Fit several within models over one table in a single pass.
+
+    Each model's sample is the rows where its mask is true; the caller makes
+    sure the response and terms are not NULL there. Entity means of every
+    model come from one grouped aggregate, the rows are joined back once,
+    and one global aggregate gives every model's cross-products, so the
+    table is read the same number of times for six models as for one.
+    """
+    masks = [F.lit(True) if s.mask is None else s.mask for s in specs]
+    columns = sorted({c for s in specs for c in (s.response, *s.terms)})
+    prepared = rows.select(
+        entity, *columns, *[m.alias(f"__in_{k}") for k, m in enumerate(masks)]
     )
-    joined = rows.join(means, entity, "inner")
-    centred = [F.col(c) - F.col(f"__mean_{i}") for i, c in enumerate(cols)]
-    yw, xw = centred[0], centred[1:]
-    exprs = [
-        F.count(F.lit(1)).alias("n_obs"),
-        F.sum(yw * yw).alias("tss"),
+    means_exprs = []
+    for k, s in enumerate(specs):
+        inside = F.col(f"__in_{k}")
+        means_exprs.append(F.count_if(inside).alias(f"__n_{k}"))
+        for c in (s.response, *s.terms):
+            means_exprs.append(F.avg(F.when(inside, F.col(c))).alias(f"__m_{k}_{c}"))
+    means = prepared.groupBy(entity).agg(*means_exprs)
+    joined = prepared.join(means, entity, "inner")
+
+    exprs = []
+    for k, s in enumerate(specs):
+        inside = F.col(f"__in_{k}")
+
+        def centred(c: str, k: int = k) -> Column:
+            return F.col(c) - F.col(f"__m_{k}_{c}")
+
+        def total(e: Column, inside: Column = inside) -> Column:
+            return F.sum(F.when(inside, e))
+
+        yw = centred(s.response)
+        exprs += [F.count_if(inside).alias(f"{k}_n_obs"), total(yw * yw).alias(f"{k}_tss")]
+        for i, t in enumerate(s.terms):
+            exprs.append(total(F.col(t) * F.col(t)).alias(f"{k}_raw_{i}"))
+            exprs.append(total(centred(t) * yw).alias(f"{k}_g_{i}"))
+            for j in range(i, len(s.terms)):
+                exprs.append(total(centred(t) * centred(s.terms[j])).alias(f"{k}_G_{i}_{j}"))
+    stats = joined.agg(*exprs).first().asDict()
+    # One row per entity: the entities of each sample come from the means.
+    counts = means.agg(
+        *[F.count_if(F.col(f"__n_{k}") > 0).alias(f"{k}") for k in range(len(specs))]
+    ).first()
+    return [
+        _solve(s, {key.split("_", 1)[1]: v for key, v in stats.items() if key.startswith(f"{k}_")},
+               int(counts[f"{k}"]), require_df)
+        for k, s in enumerate(specs)
     ]
-    for i in range(k):
-        exprs.append(F.sum(F.col(terms[i]) * F.col(terms[i])).alias(f"raw_{i}"))
-        exprs.append(F.sum(xw[i] * yw).alias(f"g_{i}"))
-        for j in range(i, k):
-            exprs.append(F.sum(xw[i] * xw[j]).alias(f"G_{i}_{j}"))
-    stats = joined.agg(*exprs).first()
-    # One row per entity: counting them is a small job over the means.
-    n_entities = means.count()
 
+
+def _solve(spec: WithinSpec, stats: dict, n_entities: int, require_df: bool) -> FixedEffectsFit:
+    """Least squares on one model's within cross-products (K x K)."""
+    model, labels, k = spec.model, spec.labels, len(spec.terms)
     n_obs = int(stats["n_obs"])
     tss = float(stats["tss"] or 0.0)
     G = np.zeros((k, k))

@@ -61,7 +61,7 @@ def run_study(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     model_panel = store("model_panel", pan.model_panel(panel))
     store("panel_index_audit", panel_index_audit(model_panel, "corridor_id", "year"))
     store("panel_dimensions", panel_dimensions(model_panel, "corridor_id", "year"))
-    fits = {name: mod.fit_model(model_panel, name, require_df=False) for name in mod.MODELS}
+    fits = mod.fit_models(model_panel, list(mod.MODELS), require_df=False)
     for name, fit in fits.items():
         store(name, fit.coefficients(spark))
     store("model_fit_summary", mod.fit_summary(spark, list(fits.values())))

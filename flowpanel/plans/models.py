@@ -10,13 +10,20 @@ GDP growth, inflation and deposit rate of both countries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowpanel.functions.columns import log_one_plus
-from flowpanel.operators.regression import FixedEffectsFit, fit_within, within_frame
+from flowpanel.operators.regression import (
+    FixedEffectsFit,
+    WithinSpec,
+    fit_within_many,
+    within_frame,
+)
 from flowpanel.plans.quotes import BASELINE_CATEGORY
 
 ENTITY = "corridor_id"
@@ -91,35 +98,67 @@ def complete_rows(model_panel: DataFrame, spec: ModelSpec) -> DataFrame:
     return selected.dropna(subset=needed)
 
 
-def sample_categories(rows: DataFrame) -> list[str]:
-    """Access categories present in a control model's sample, sorted.
+def _model_columns(model_panel: DataFrame) -> DataFrame:
+    """Entity, year, response and every term any model uses."""
+    terms = dict.fromkeys(t for spec in MODELS.values() for t in spec.numeric_terms)
+    return model_panel.select(
+        F.col(ENTITY),
+        F.col("year"),
+        log_one_plus("amount").alias(RESPONSE),
+        *[_term_column(t).alias(t) for t in terms],
+        F.col(CATEGORY),
+    )
 
-    The list is bounded by the number of access labels, and it decides the
-    regressors, so it is read on the driver.
-    """
-    values = rows.select(CATEGORY).distinct().collect()
-    return sorted(r[CATEGORY] for r in values)
+
+def _in_sample(spec: ModelSpec) -> Column:
+    """The model's sample over ``_model_columns``."""
+    needed = [ENTITY, RESPONSE, *spec.numeric_terms, *([CATEGORY] if spec.controls else [])]
+    cond = F.col(needed[0]).isNotNull()
+    for c in needed[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
-def model_design(model_panel: DataFrame, spec: ModelSpec) -> tuple[DataFrame, list[str], list[str]]:
-    """The model's sample with internal term columns, their labels and the
-    internal names, in term order."""
-    rows = complete_rows(model_panel, spec)
-    labels = list(spec.numeric_terms[: len(spec.cost_terms) + len(BASE_TERMS)])
-    exprs = [F.col(t) for t in labels]
-    if spec.controls:
-        for value in sample_categories(rows):
-            if value == BASELINE_CATEGORY:
-                continue
-            labels.append(f"{CATEGORY}={value}")
-            exprs.append((F.col(CATEGORY) == F.lit(value)).cast("double"))
-        labels += list(MACRO_TERMS)
-        exprs += [F.col(t) for t in MACRO_TERMS]
-    names = [f"__t{i}" for i in range(len(labels))]
-    design = rows.select(
-        ENTITY, "year", RESPONSE, *[e.cast("double").alias(n) for e, n in zip(exprs, names)]
+def fit_models(
+    model_panel: DataFrame, names: Sequence[str], require_df: bool = True
+) -> dict[str, FixedEffectsFit]:
+    """Fit the named models together, reading the panel once.
+
+    The access categories of each control model's sample are read first (a
+    list bounded by the number of access labels: they decide the dummy
+    regressors); then every model's entity means and cross-products come
+    from one grouped aggregate, one join and one global aggregate.
+    """
+    specs = [MODELS[n] for n in names]
+    rows = _model_columns(model_panel)
+    controls = [s for s in specs if s.controls]
+    categories: dict[str, list[str]] = {}
+    if controls:
+        found = rows.agg(*[
+            F.array_sort(F.collect_set(F.when(_in_sample(s), F.col(CATEGORY)))).alias(s.name)
+            for s in controls
+        ]).first()
+        categories = {s.name: list(found[s.name]) for s in controls}
+    values = sorted({v for vs in categories.values() for v in vs if v != BASELINE_CATEGORY})
+    dummies = {v: f"__d{i}" for i, v in enumerate(values)}
+    rows = rows.select(
+        "*", *[(F.col(CATEGORY) == F.lit(v)).cast("double").alias(c) for v, c in dummies.items()]
     )
-    return design, labels, names
+    within = []
+    for spec in specs:
+        base = list(spec.numeric_terms[: len(spec.cost_terms) + len(BASE_TERMS)])
+        terms, labels = list(base), list(base)
+        if spec.controls:
+            for v in categories[spec.name]:
+                if v != BASELINE_CATEGORY:
+                    terms.append(dummies[v])
+                    labels.append(f"{CATEGORY}={v}")
+            terms += list(MACRO_TERMS)
+            labels += list(MACRO_TERMS)
+        within.append(WithinSpec(spec.name, _in_sample(spec), RESPONSE, terms, labels))
+    any_sample = reduce(lambda a, b: a | b, [w.mask for w in within])
+    fits = fit_within_many(rows.where(any_sample), ENTITY, within, require_df=require_df)
+    return {f.model: f for f in fits}
 
 
 def fit_model(model_panel: DataFrame, name: str, require_df: bool = True) -> FixedEffectsFit:
@@ -128,11 +167,7 @@ def fit_model(model_panel: DataFrame, name: str, require_df: bool = True) -> Fix
     Raises ``ValueError`` when the sample leaves no residual degrees of
     freedom, unless ``require_df`` is False (see ``fit_within``).
     """
-    spec = MODELS[name]
-    design, labels, names = model_design(model_panel, spec)
-    return fit_within(
-        design, ENTITY, RESPONSE, names, labels=labels, model=name, require_df=require_df
-    )
+    return fit_models(model_panel, [name], require_df=require_df)[name]
 
 
 def sample_condition(spec: ModelSpec) -> Column:

@@ -108,3 +108,29 @@ def test_student_t_p_values():
     assert math.isclose(student_t_two_sided_p(0.0, 5), 1.0)
     assert math.isclose(regularized_incomplete_beta(2.0, 3.0, 0.4), 0.5248, rel_tol=1e-9)
     assert [significance_stars(p) for p in (0.001, 0.02, 0.07, 0.5, None)] == ["***", "**", "*", "", ""]
+
+
+def test_models_fitted_together_equal_fits_one_by_one(spark, data_root):
+    import os
+
+    from flowpanel.plans import models as mod
+    from flowpanel.plans.study import Study
+
+    panel = Study(spark, os.path.join(data_root, "sf0.1")).model_panel.select(*mod.MODEL_INPUT_COLUMNS).cache()
+    together = mod.fit_models(panel, list(mod.MODELS), require_df=False)
+    for name in ("model_fee_margin", "model_total_cost_controls"):
+        alone = mod.fit_model(panel, name, require_df=False)
+        assert together[name].n_obs == alone.n_obs and together[name].df_resid == alone.df_resid
+        for a, b in zip(together[name].terms, alone.terms):
+            assert a.term == b.term
+            assert (a.estimate is None) == (b.estimate is None)
+            if a.estimate is not None:
+                assert math.isclose(a.estimate, b.estimate, rel_tol=1e-9, abs_tol=1e-12)
+    # The basic model equals a direct fit on its complete rows.
+    rows = mod.complete_rows(panel, mod.MODELS["model_fee_margin"])
+    terms = list(mod.MODELS["model_fee_margin"].numeric_terms)
+    direct = fit_within(rows, "corridor_id", "y", terms)
+    for a, b in zip(together["model_fee_margin"].terms, direct.terms):
+        assert math.isclose(a.estimate, b.estimate, rel_tol=1e-9)
+        assert math.isclose(a.std_error, b.std_error, rel_tol=1e-9)
+    panel.unpersist()
