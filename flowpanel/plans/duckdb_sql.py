@@ -14,11 +14,11 @@ SHARED = "study_tables"
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have DuckDB SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED)
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
     shared = (SQL_DIR / f"{SHARED}.sql").read_text()
     body = (SQL_DIR / f"{name}.sql").read_text()

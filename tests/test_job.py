@@ -4,12 +4,12 @@ import os
 
 from compare import duckdb_rows
 from flowpanel.plans.job import run_study
-from flowpanel.plans.reference_sql import reference_sql
+from flowpanel.plans.duckdb_sql import job_sql
 from flowpanel.sources.sinks import write_report
 
 
 def count_sql(data_dir, name):
-    _, rows = duckdb_rows(data_dir, f"{reference_sql(name)}")
+    _, rows = duckdb_rows(data_dir, f"{job_sql(name)}")
     return len(rows)
 
 
