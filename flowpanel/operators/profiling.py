@@ -4,7 +4,8 @@ Both read their input once. The missing-value profile is one global
 aggregate whose single result row is turned into one row per column. The
 descriptive statistics unpivot the numeric columns into (column, value)
 rows and aggregate per column, so each column's statistics are combined in
-its own task after map-side partial aggregation.
+its own task after map-side partial aggregation. Exact quartiles come from
+``operators.quantiles``, which never gathers a column in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import types as T
 from flowpanel.functions.columns import round_half_even
 from flowpanel.operators.aggregate import null_counts
 from flowpanel.operators.joins import broadcast_known_size
+from flowpanel.operators.quantiles import exact_quantiles
 from flowpanel.operators.ranking import position_by
+from flowpanel.session import storage_root
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 # Relative rank error of approximate quartiles: accuracy 10,000 gives at most
@@ -60,11 +63,13 @@ def describe_numeric(df: DataFrame, approx: bool = False, accuracy: int = APPROX
     sample standard deviation (NULL when n < 2), min, 25th and 75th
     percentile and max.
 
-    Exact quartiles interpolate linearly between order statistics; they
-    keep each column's distinct values in memory in the final aggregate.
-    ``approx`` uses ``percentile_approx`` instead, whose memory is bounded
-    by ``accuracy`` and whose rank error is at most n / ``accuracy``.
+    Exact quartiles interpolate linearly between order statistics
+    (position 1 + q * (n - 1)); the unpivoted values are checkpointed once
+    and narrowed in a few passes (``exact_quantiles``). ``approx`` uses
+    ``percentile_approx`` in the same single aggregate instead, whose memory
+    is bounded by ``accuracy`` and whose rank error is at most n / ``accuracy``.
     """
+    spark = df.sparkSession
     names = numeric_columns(df)
     order = {name: i for i, name in enumerate(names)}
     longer = df.select(
@@ -72,21 +77,32 @@ def describe_numeric(df: DataFrame, approx: bool = False, accuracy: int = APPROX
     ).unpivot([], names, "column_name", "value")
     values = longer.where(F.col("value").isNotNull() & ~F.isnan("value"))
     value = F.col("value")
-    if approx:
-        quartiles = F.percentile_approx(value, [0.25, 0.75], accuracy)
-    else:
-        quartiles = F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)))
-    stats = values.groupBy("column_name").agg(
+    aggregates = [
         F.count(F.lit(1)).alias("n"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("sd"),
         F.min(value).alias("min"),
-        quartiles.alias("__q"),
         F.max(value).alias("max"),
-    )
+    ]
+    if approx:
+        quartiles = F.percentile_approx(value, [0.25, 0.75], accuracy)
+        stats = values.groupBy("column_name").agg(*aggregates, quartiles.alias("__q")).select(
+            "column_name", "n", "mean", "sd", "min", "max",
+            F.col("__q")[0].cast("double").alias("p25"),
+            F.col("__q")[1].cast("double").alias("p75"),
+        )
+    else:
+        storage_root(spark)
+        values = values.checkpoint(eager=True)
+        q = exact_quantiles(values, "column_name", "value", [0.25, 0.75])
+        wide = q.groupBy("column_name").agg(
+            F.max(F.when(F.col("probability") == 0.25, F.col("quantile"))).alias("p25"),
+            F.max(F.when(F.col("probability") == 0.75, F.col("quantile"))).alias("p75"),
+        )
+        stats = values.groupBy("column_name").agg(*aggregates).join(wide, "column_name", "left")
     # Columns without any value still get a row: the column list (from the
     # schema, one row per column) is joined to the statistics.
-    columns = df.sparkSession.createDataFrame(
+    columns = spark.createDataFrame(
         [(n, i) for n, i in order.items()], "column_name string, column_order int"
     )
     result = broadcast_known_size(columns, len(names)).join(stats, "column_name", "left")
@@ -96,8 +112,8 @@ def describe_numeric(df: DataFrame, approx: bool = False, accuracy: int = APPROX
         "mean",
         F.when(F.col("n") >= 2, F.col("sd")).alias("sd"),
         "min",
-        F.col("__q")[0].cast("double").alias("p25"),
-        F.col("__q")[1].cast("double").alias("p75"),
+        "p25",
+        "p75",
         "max",
         "column_order",
     ).orderBy("column_order").drop("column_order")

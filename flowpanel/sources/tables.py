@@ -1,7 +1,9 @@
 """Readers of the study's raw tables, stored as Parquet in one folder.
 
 Each table is ``<data_dir>/<name>.parquet``. Reads are lazy, so filters and
-column selections of later steps reach the Parquet scan.
+column selections of later steps reach the Parquet scan. Every table is read
+with its declared schema: the reader then neither opens file footers to infer
+one nor lets a stray file change a column's type.
 """
 
 from __future__ import annotations
@@ -14,13 +16,39 @@ PRICE_QUOTES = "price_quotes"
 REGION_MEMBERS = "region_members"
 ACCESS_POINT_GROUPS = "access_point_groups"
 
+# First and last year of the indicator series; each year has a column yr_<year>.
+INDICATOR_FIRST_YEAR, INDICATOR_LAST_YEAR = 1960, 2019
+
+SCHEMAS = {
+    MATRIX_CELLS: (
+        "file_name string, sheet_row bigint, sheet_col int, sender_name string, "
+        "sender_code string, receiver_header string, cell_text string"
+    ),
+    INDICATOR_ROWS: ", ".join([
+        "country_name string, country_code string, indicator_name string, indicator_code string",
+        *[f"yr_{y} double" for y in range(INDICATOR_FIRST_YEAR, INDICATOR_LAST_YEAR + 1)],
+        "trailing_blank string",
+    ]),
+    PRICE_QUOTES: (
+        "line_no bigint, file_name string, period string, source_code string, source_name string, "
+        "destination_code string, destination_name string, firm_name string, firm_type string, "
+        "payment_instrument string, access_point string, speed_actual string, "
+        "cc2_lcu_amount double, cc2_denomination_amount double, cc2_lcu_code string, "
+        "cc2_lcu_fee double, cc2_lcu_fx_rate double, cc2_fx_margin double, "
+        "cc2_total_cost_pct double, inter_lcu_bank_fx double, transparent string, "
+        "receiving_network_coverage string, pickup_method string, corridor string"
+    ),
+    REGION_MEMBERS: "country_code string, region_name string",
+    ACCESS_POINT_GROUPS: "access_point string, category string",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
