@@ -174,6 +174,17 @@ def within_frame(
     return joined.select(*others, *demeaned)
 
 
+def _quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _struct_of(fields: Sequence[tuple[str, str]]) -> Column:
+    """One struct column of named SQL expressions."""
+    body = ", ".join(f"'{name}', {sql}" for name, sql in fields)
+    return F.expr(f"named_struct({body})")
+
+
 @dataclass
 class WithinSpec:
     """One model for ``fit_within_many``: its sample (a boolean column, or
@@ -228,33 +239,35 @@ def fit_within_many(
     prepared = rows.select(
         entity, *columns, *[m.alias(f"__in_{k}") for k, m in enumerate(masks)]
     )
-    means_exprs = []
+    # Hundreds of aggregates: each pass is written as SQL text inside one
+    # named_struct, so the plan is built with a few calls into the JVM.
+    means_fields = []
     for k, s in enumerate(specs):
-        inside = F.col(f"__in_{k}")
-        means_exprs.append(F.count_if(inside).alias(f"__n_{k}"))
+        means_fields.append((f"__n_{k}", f"count_if(__in_{k})"))
         for c in (s.response, *s.terms):
-            means_exprs.append(F.avg(F.when(inside, F.col(c))).alias(f"__m_{k}_{c}"))
-    means = prepared.groupBy(entity).agg(*means_exprs)
+            means_fields.append((f"__m_{k}_{c}", f"avg(CASE WHEN __in_{k} THEN {_quoted(c)} END)"))
+    means = prepared.groupBy(entity).agg(_struct_of(means_fields).alias("__means")).select(
+        entity, "__means.*"
+    )
     joined = prepared.join(means, entity, "inner")
 
-    exprs = []
+    fields = []
     for k, s in enumerate(specs):
-        inside = F.col(f"__in_{k}")
 
-        def centred(c: str, k: int = k) -> Column:
-            return F.col(c) - F.col(f"__m_{k}_{c}")
+        def centred(c: str, k: int = k) -> str:
+            return f"({_quoted(c)} - {_quoted(f'__m_{k}_{c}')})"
 
-        def total(e: Column, inside: Column = inside) -> Column:
-            return F.sum(F.when(inside, e))
+        def total(e: str, k: int = k) -> str:
+            return f"sum(CASE WHEN __in_{k} THEN {e} END)"
 
         yw = centred(s.response)
-        exprs += [F.count_if(inside).alias(f"{k}_n_obs"), total(yw * yw).alias(f"{k}_tss")]
+        fields += [(f"{k}_n_obs", f"count_if(__in_{k})"), (f"{k}_tss", total(f"{yw} * {yw}"))]
         for i, t in enumerate(s.terms):
-            exprs.append(total(F.col(t) * F.col(t)).alias(f"{k}_raw_{i}"))
-            exprs.append(total(centred(t) * yw).alias(f"{k}_g_{i}"))
+            fields.append((f"{k}_raw_{i}", total(f"{_quoted(t)} * {_quoted(t)}")))
+            fields.append((f"{k}_g_{i}", total(f"{centred(t)} * {yw}")))
             for j in range(i, len(s.terms)):
-                exprs.append(total(centred(t) * centred(s.terms[j])).alias(f"{k}_G_{i}_{j}"))
-    stats = joined.agg(*exprs).first().asDict()
+                fields.append((f"{k}_G_{i}_{j}", total(f"{centred(t)} * {centred(s.terms[j])}")))
+    stats = joined.agg(_struct_of(fields).alias("__stats")).first()["__stats"].asDict()
     # One row per entity: the entities of each sample come from the means.
     counts = means.agg(
         *[F.count_if(F.col(f"__n_{k}") > 0).alias(f"{k}") for k in range(len(specs))]
