@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowpanel.operators.panel_stats import panel_dimensions as _panel_dimensions
 from flowpanel.operators.panel_stats import panel_index_audit as _panel_index_audit
-from flowpanel.operators.profiling import describe_numeric, missing_profile
+from flowpanel.operators.profiling import describe_numeric, describe_numeric_by, missing_profile
 from flowpanel.plans import incremental as inc
 from flowpanel.plans import indicators as ind
 from flowpanel.plans import matrices as mat
@@ -197,6 +197,12 @@ def cost_by_origin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.cost_by_origin_trend(Study(spark, data_dir).panel())
 
 
+def corridor_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total cost per corridor and its change from the first to the
+    last priced year."""
+    return quo.corridor_cost_trend(Study(spark, data_dir).costs)
+
+
 def main_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """2017 inflow from each origin per receiver and the larger origin."""
     return rep.main_source(Study(spark, data_dir).panel())
@@ -233,6 +239,14 @@ def panel_describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFra
     return describe_numeric(Study(spark, data_dir).panel(), approx=True)
 
 
+def panel_describe_numeric_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics of the numeric panel columns per panel year,
+    to see whether prices and flows drift over the period; stores them."""
+    folder = new_run_folder(spark, "describe-by-year")
+    stats = describe_numeric_by(Study(spark, data_dir).panel(), "year")
+    return write_table(stats, join_path(folder, "describe_numeric_by_year"))
+
+
 def panel_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corridor-year pairs that repeat or have a NULL part."""
     return _panel_index_audit(Study(spark, data_dir).model_panel, "corridor_id", "year")

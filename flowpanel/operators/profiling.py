@@ -117,3 +117,69 @@ def describe_numeric(df: DataFrame, approx: bool = False, accuracy: int = APPROX
         "max",
         "column_order",
     ).orderBy("column_order").drop("column_order")
+
+
+def describe_numeric_by(
+    df: DataFrame, by: str, approx: bool = False, accuracy: int = APPROX_ACCURACY
+) -> DataFrame:
+    """``describe_numeric`` per value of ``by`` (NULL is its own group), for
+    every numeric column but ``by``, ordered by ``by`` then column order.
+
+    Every group gets a row for every column, with n = 0 where the column
+    has no value in that group: the statistics aggregate all unpivoted rows
+    and only count the usable ones. Exact quartiles key each (group, column)
+    pair with one string, so ``exact_quantiles`` narrows all pairs together.
+    """
+    spark = df.sparkSession
+    names = [n for n in numeric_columns(df) if n != by]
+    longer = (
+        df.select(F.col(by), *[F.col(f"`{n}`").cast("double").alias(n) for n in names])
+        .unpivot([by], names, "column_name", "value")
+        .withColumn(
+            "__group",
+            F.concat_ws("\u001f", F.col("column_name"), F.coalesce(F.col(by).cast("string"), F.lit(""))),
+        )
+    )
+    if not approx:
+        storage_root(spark)
+        longer = longer.checkpoint(eager=True)
+    usable = F.col("value").isNotNull() & ~F.isnan("value")
+    value = F.when(usable, F.col("value"))
+    aggregates = [
+        F.count_if(usable).alias("n"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("sd"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    ]
+    keys = [by, "column_name", "__group"]
+    if approx:
+        quartiles = F.percentile_approx(value, [0.25, 0.75], accuracy)
+        stats = longer.groupBy(*keys).agg(*aggregates, quartiles.alias("__q")).select(
+            *keys, "n", "mean", "sd", "min", "max",
+            F.col("__q")[0].cast("double").alias("p25"),
+            F.col("__q")[1].cast("double").alias("p75"),
+        )
+    else:
+        q = exact_quantiles(longer.where(usable), "__group", "value", [0.25, 0.75])
+        wide = q.groupBy("__group").agg(
+            F.max(F.when(F.col("probability") == 0.25, F.col("quantile"))).alias("p25"),
+            F.max(F.when(F.col("probability") == 0.75, F.col("quantile"))).alias("p75"),
+        )
+        stats = longer.groupBy(*keys).agg(*aggregates).join(wide, "__group", "left")
+    columns = spark.createDataFrame(
+        [(n, i) for i, n in enumerate(names)], "column_name string, column_order int"
+    )
+    result = stats.join(broadcast_known_size(columns, len(names)), "column_name")
+    return result.select(
+        by,
+        "column_name",
+        F.col("n").cast("long").alias("n"),
+        "mean",
+        F.when(F.col("n") >= 2, F.col("sd")).alias("sd"),
+        "min",
+        "p25",
+        "p75",
+        "max",
+        "column_order",
+    ).orderBy(F.col(by).asc_nulls_last(), "column_order").drop("column_order")

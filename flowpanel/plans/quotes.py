@@ -165,3 +165,35 @@ def duplicate_quotes(quotes: DataFrame) -> DataFrame:
     )
     joined = quotes.join(renamed, cond, "inner")
     return joined.where(F.col("line_no") != F.col("first_line_no")).select("line_no", "first_line_no")
+
+
+def corridor_cost_trend(costs: DataFrame) -> DataFrame:
+    """Per corridor (sender and receiver code) over the annual costs with a
+    year and a total cost: the number of such years, their mean total cost, the first
+    and last of those years with their costs, and the change between them.
+    Corridors priced in fewer than two years have no trend and are left out.
+
+    One grouped aggregate; ``min_by`` and ``max_by`` combine partially, so
+    the shuffle carries at most one partial row per corridor and task.
+    """
+    priced = costs.where(F.col("total_cost_pct").isNotNull() & F.col("year").isNotNull())
+    cost, year = F.col("total_cost_pct"), F.col("year")
+    trend = priced.groupBy("sender_code", "receiver_code").agg(
+        F.count(F.lit(1)).alias("priced_years"),
+        F.avg(cost).alias("mean_total_cost_pct"),
+        F.min(year).alias("first_year"),
+        F.max(year).alias("last_year"),
+        F.min_by(cost, year).alias("first_total_cost_pct"),
+        F.max_by(cost, year).alias("last_total_cost_pct"),
+    )
+    return trend.where(F.col("priced_years") >= 2).select(
+        "sender_code",
+        "receiver_code",
+        F.col("priced_years").cast("long"),
+        "first_year",
+        "last_year",
+        "mean_total_cost_pct",
+        "first_total_cost_pct",
+        "last_total_cost_pct",
+        (F.col("last_total_cost_pct") - F.col("first_total_cost_pct")).alias("change_pct_points"),
+    )

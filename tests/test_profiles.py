@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from flowpanel.operators.panel_stats import panel_dimensions, panel_index_audit
-from flowpanel.operators.profiling import describe_numeric, missing_profile
+from flowpanel.operators.profiling import describe_numeric, describe_numeric_by, missing_profile
 
 
 def test_missing_profile_rounding_nan_and_order(spark):
@@ -72,3 +72,36 @@ def test_panel_index_audit_and_dimensions(spark):
     assert (dims["n_rows"], dims["n_years"], dims["balanced"]) == (6, 2, False)
     balanced = spark.createDataFrame([("A", 1), ("A", 2), ("B", 1), ("B", 2)], "id string, year int")
     assert panel_dimensions(balanced, "id", "year").collect()[0]["balanced"] is True
+
+
+def test_describe_numeric_by_matches_pandas(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(400):
+        year = [2014, 2015, 2016, None][i % 4]
+        x = float(rng.normal()) if i % 7 else None
+        y = float("nan") if i % 11 == 0 else float(rng.integers(0, 5))
+        z = None if year == 2015 else float(rng.lognormal())
+        rows.append((year, x, y, z, "label"))
+    df = spark.createDataFrame(rows, "year int, x double, y double, z double, s string")
+    got = describe_numeric_by(df, "year").collect()
+    assert [(r["year"], r["column_name"]) for r in got] == [
+        (y, c) for y in (2014, 2015, 2016, None) for c in ("x", "y", "z")
+    ]
+    pdf = df.toPandas()
+    for r in got:
+        part = pdf[pdf["year"].isna()] if r["year"] is None else pdf[pdf["year"] == r["year"]]
+        vs = part[r["column_name"]].astype(float).dropna().to_numpy()
+        assert r["n"] == len(vs)
+        if len(vs) == 0:
+            assert r["mean"] is None and r["p25"] is None and r["sd"] is None
+            continue
+        assert math.isclose(r["mean"], vs.mean(), rel_tol=1e-12)
+        assert math.isclose(r["sd"], vs.std(ddof=1), rel_tol=1e-9)
+        assert math.isclose(r["p25"], np.quantile(vs, 0.25), rel_tol=1e-12, abs_tol=1e-12)
+        assert math.isclose(r["p75"], np.quantile(vs, 0.75), rel_tol=1e-12, abs_tol=1e-12)
+        assert (r["min"], r["max"]) == (vs.min(), vs.max())
+    approx = describe_numeric_by(df, "year", approx=True).collect()
+    assert [(r["year"], r["column_name"], r["n"]) for r in approx] == [
+        (r["year"], r["column_name"], r["n"]) for r in got
+    ]
