@@ -142,28 +142,52 @@ def quote_validation(quotes: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.select("line_no", F.explode(reasons).alias("reason"))
 
 
+def _content_hash(df: DataFrame, columns: list[str]) -> Column:
+    """64-bit hash of the given columns, with floating values normalised as
+    grouping does (every NaN alike, -0.0 equal to 0.0), so rows that group
+    together always hash alike."""
+    floating = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    parts = []
+    for c in columns:
+        col = F.col(c)
+        if c in floating:
+            col = F.when(F.isnan(col), F.lit(float("nan"))).when(col == 0, F.lit(0.0)).otherwise(col)
+        parts.append(col)
+    return F.xxhash64(*parts)
+
+
 def duplicate_quotes(quotes: DataFrame) -> DataFrame:
     """Quotes equal to an earlier one in every column but the line number.
 
-    The smallest line number of each set of copies comes from a partial
-    aggregate over the content columns; the quotes are then joined back to
-    it on the same columns (NULL equal to NULL; Spark normalises NaN in
-    grouping and join keys, so NaN equals NaN). A large set of copies is
-    handled by adaptive skew-join splitting, not gathered in one task.
+    Most quotes are unique, so the wide comparison runs only where it can
+    match: a grouped count on a 64-bit hash of the content columns finds
+    the hashes seen twice or more, and only quotes with such a hash go on.
+    Among them, the smallest line number of each set of copies comes from a
+    partial aggregate on the hash and the content (one struct, in which
+    NULL equals NULL and Spark normalises NaN), and the candidates are
+    joined back to it on the same two keys. The hash only narrows the
+    search: equality of the content decides, so a hash collision cannot
+    report a false copy. A large set of copies is combined map-side in both
+    aggregates and split by adaptive skew-join handling in the join, never
+    gathered in one task.
     """
     content = [c for c in quotes.columns if c != "line_no"]
+    keyed = quotes.select(
+        "line_no",
+        F.struct(*content).alias("__content"),
+        _content_hash(quotes, content).alias("__h"),
+    )
+    repeated = (
+        keyed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2).select("__h")
+    )
+    candidates = keyed.join(repeated, "__h", "left_semi")
     firsts = (
-        quotes.groupBy(*content)
+        candidates.groupBy("__h", "__content")
         .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("__copies"))
         .where(F.col("__copies") >= 2)
         .drop("__copies")
     )
-    renamed = firsts.withColumnsRenamed({c: f"__f_{c}" for c in content})
-    cond = reduce(
-        lambda a, b: a & b,
-        [quotes[c].eqNullSafe(renamed[f"__f_{c}"]) for c in content],
-    )
-    joined = quotes.join(renamed, cond, "inner")
+    joined = candidates.join(firsts, ["__h", "__content"], "inner")
     return joined.where(F.col("line_no") != F.col("first_line_no")).select("line_no", "first_line_no")
 
 
