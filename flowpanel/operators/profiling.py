@@ -21,6 +21,8 @@ from flowpanel.operators.quantiles import exact_quantiles
 from flowpanel.operators.ranking import position_by
 from flowpanel.session import storage_root
 
+STAT_COLUMNS = ("column_name", "n", "mean", "sd", "min", "max")
+STAT_SCHEMA = "column_name string, n bigint, mean double, sd double, min double, max double"
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 # Relative rank error of approximate quartiles: accuracy 10,000 gives at most
 # n / 10,000 ranks of error, well inside 1% of n.
@@ -94,12 +96,23 @@ def describe_numeric(df: DataFrame, approx: bool = False, accuracy: int = APPROX
     else:
         storage_root(spark)
         values = values.checkpoint(eager=True)
-        q = exact_quantiles(values, "column_name", "value", [0.25, 0.75])
+        # One row per column: the statistics and the figures the quantile
+        # search starts from come from one pass and pass through the driver.
+        found = values.groupBy("column_name").agg(
+            *aggregates, F.approx_count_distinct(value).alias("distinct")
+        ).collect()
+        q = exact_quantiles(
+            values, "column_name", "value", [0.25, 0.75],
+            key_stats=[(r["column_name"], r["n"], r["min"], r["max"], r["distinct"]) for r in found],
+        )
         wide = q.groupBy("column_name").agg(
             F.max(F.when(F.col("probability") == 0.25, F.col("quantile"))).alias("p25"),
             F.max(F.when(F.col("probability") == 0.75, F.col("quantile"))).alias("p75"),
         )
-        stats = values.groupBy("column_name").agg(*aggregates).join(wide, "column_name", "left")
+        computed = spark.createDataFrame(
+            [tuple(r[c] for c in STAT_COLUMNS) for r in found], STAT_SCHEMA
+        )
+        stats = broadcast_known_size(computed, len(found)).join(wide, "column_name", "left")
     # Columns without any value still get a row: the column list (from the
     # schema, one row per column) is joined to the statistics.
     columns = spark.createDataFrame(

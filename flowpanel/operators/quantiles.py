@@ -126,6 +126,7 @@ def exact_quantiles(
     value: str,
     probabilities: Sequence[float],
     max_distinct: int = MAX_DISTINCT,
+    key_stats: Sequence[tuple] | None = None,
 ) -> DataFrame:
     """Quantiles of ``value`` per ``key``, exact, with linear interpolation
     between order statistics: position 1 + p * (n - 1) in the sorted values.
@@ -134,19 +135,24 @@ def exact_quantiles(
     so pass a materialized table. Keys are few (one per profiled column);
     their targets travel through the driver between passes. Returns
     (key, probability, quantile) for every key with at least one value.
+
+    ``key_stats`` may give, per key, (key, n, min, max, approximate distinct
+    count) from an aggregate the caller runs anyway; it saves one pass.
     """
     spark = values.sparkSession
     values = values.select(F.col(key).cast("string").alias("__key"), F.col(value).cast("double").alias("__v"))
-    stats = values.groupBy("__key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("__v").alias("lo"),
-        F.max("__v").alias("hi"),
-        F.approx_count_distinct("__v").alias("distinct"),
-    ).collect()
+    if key_stats is None:
+        key_stats = [tuple(r) for r in values.groupBy("__key").agg(
+            F.count(F.lit(1)),
+            F.min("__v"),
+            F.max("__v"),
+            F.approx_count_distinct("__v"),
+        ).collect()]
     targets: dict = {}
     wanted = []
-    for s in stats:
-        n = s["n"]
+    for k, n, lo, hi, distinct in key_stats:
+        if not n:
+            continue
         for p in probabilities:
             pos = 1 + p * (n - 1)
             r_lo, r_hi = math.floor(pos), math.ceil(pos)
@@ -154,13 +160,13 @@ def exact_quantiles(
             # statistics around its position.
             frac = pos - r_lo
             if r_lo == r_hi:
-                wanted.append((s["__key"], float(p), r_lo, 1.0))
+                wanted.append((k, float(p), r_lo, 1.0))
             else:
-                wanted.extend([(s["__key"], float(p), r_lo, 1.0 - frac), (s["__key"], float(p), r_hi, frac)])
+                wanted.extend([(k, float(p), r_lo, 1.0 - frac), (k, float(p), r_hi, frac)])
             for r in (r_lo, r_hi):
-                targets[(s["__key"], r)] = {
-                    "lo": s["lo"], "hi": s["hi"], "below": 0, "rows": n,
-                    "distinct": s["distinct"], "margin": 1, "done": False,
+                targets[(k, r)] = {
+                    "lo": lo, "hi": hi, "below": 0, "rows": n,
+                    "distinct": distinct, "margin": 1, "done": False,
                 }
     while True:
         open_keys = [
