@@ -45,3 +45,52 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 def join_path(base: str, *parts: str) -> str:
     """Join path parts with '/', which works for local paths and URIs."""
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+# Bytes of input per scan task and per shuffle partition that an executor
+# core processes comfortably without spilling.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths``, from file system metadata
+    only (no file is opened)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(conf)
+        if fs.exists(hadoop_path):
+            total += fs.getContentSummary(hadoop_path).getLength()
+    return total
+
+
+def scale_settings(total_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Session settings for inputs of ``total_bytes``.
+
+    The shuffle starts with one partition per ``partition_bytes`` of input
+    (the panel's joins carry at most a few times the input), and adaptive
+    execution then merges small partitions and splits skewed ones, so one
+    hot corridor or sender does not hold up a stage.
+    """
+    partitions = max(8, -(-total_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Size the session for the inputs under ``paths``; returns what it set.
+
+    Opt-in: call it once before running jobs over a large data folder.
+    """
+    settings = scale_settings(input_bytes(spark, paths))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
