@@ -197,6 +197,11 @@ def cost_by_origin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.cost_by_origin_trend(Study(spark, data_dir).panel())
 
 
+def cost_by_firm_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes and mean costs per year and kind of provider."""
+    return quo.cost_by_firm_type_trend(Study(spark, data_dir).clean_quotes)
+
+
 def corridor_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean total cost per corridor and its change from the first to the
     last priced year."""
@@ -299,6 +304,15 @@ def model_total_cost_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit(spark, data_dir, "model_total_cost_controls")
 
 
+def model_fee_margin_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fee and margin model fitted separately for senders inside and
+    outside the region, over one checkpoint of the model panel's columns."""
+    panel = _materialized(
+        Study(spark, data_dir).model_panel.select(*mod.MODEL_INPUT_COLUMNS, mod.ORIGIN)
+    )
+    return mod.by_origin_table(spark, mod.fit_by_origin(panel, "model_fee_margin"))
+
+
 def model_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics of all six models over one materialised model panel.
 

@@ -24,6 +24,7 @@ from flowpanel.operators.regression import (
     fit_within_many,
     within_frame,
 )
+from flowpanel.plans.panel import REGION_ORIGIN, REST_ORIGIN
 from flowpanel.plans.quotes import BASELINE_CATEGORY
 
 ENTITY = "corridor_id"
@@ -208,6 +209,48 @@ def model_within_frame(model_panel: DataFrame, name: str = "model_fee_margin") -
     return frame.select(ENTITY, "year", *[f"{c}_within" for c in columns])
 
 
+ORIGIN = "origin"
+ORIGINS = (REGION_ORIGIN, REST_ORIGIN)
+BY_ORIGIN_SCHEMA = (
+    "origin string, term string, estimate double, std_error double, t_value double, "
+    "p_value double, stars string, n_obs bigint, n_entities bigint, df_resid bigint, "
+    "r2 double, adj_r2 double, f_stat double"
+)
+
+
+def fit_by_origin(model_panel: DataFrame, name: str = "model_fee_margin") -> dict[str, FixedEffectsFit]:
+    """Fit a model without controls separately on each origin's rows.
+
+    The origin follows from the sender, so every corridor lies in one
+    origin and the two fits are those of a model with all slopes
+    interacted with the origin. Both come from one pass (one grouped mean,
+    one join, one global aggregate). An origin whose sample leaves no
+    residual degrees of freedom keeps its estimates, without tests.
+    """
+    spec = MODELS[name]
+    if spec.controls:
+        raise ValueError(f"{name}: fits by origin take a model without controls")
+    terms = list(spec.numeric_terms)
+    rows = model_panel.select(
+        F.col(ENTITY),
+        F.col(ORIGIN),
+        log_one_plus("amount").alias(RESPONSE),
+        *[_term_column(t).alias(t) for t in terms],
+    )
+    specs = [
+        WithinSpec(origin, _in_sample(spec) & (F.col(ORIGIN) == F.lit(origin)), RESPONSE, terms, terms)
+        for origin in ORIGINS
+    ]
+    fits = fit_within_many(rows.where(_in_sample(spec)), ENTITY, specs, require_df=False)
+    return {f.model: f for f in fits}
+
+
+def by_origin_table(spark: SparkSession, fits: dict[str, FixedEffectsFit]) -> DataFrame:
+    """One row per origin and term: estimate, test and the fit statistics."""
+    rows = [(origin, *row) for origin, fit in fits.items() for row in fit.coefficient_rows()]
+    return spark.createDataFrame(rows, BY_ORIGIN_SCHEMA)
+
+
 FIT_SUMMARY_SCHEMA = (
     "model string, n_obs bigint, n_entities bigint, n_terms int, df_resid bigint, "
     "r2 double, adj_r2 double, f_stat double, dropped_terms array<string>"

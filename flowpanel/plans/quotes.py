@@ -221,3 +221,20 @@ def corridor_cost_trend(costs: DataFrame) -> DataFrame:
         "last_total_cost_pct",
         (F.col("last_total_cost_pct") - F.col("first_total_cost_pct")).alias("change_pct_points"),
     )
+
+
+def cost_by_firm_type_trend(clean: DataFrame) -> DataFrame:
+    """Per year and kind of provider (firm type): quotes, quotes with a
+    total cost, and the unweighted means of total cost percent and FX
+    margin. A NULL year or firm type is its own group.
+
+    Shows which kinds of provider carry the change in sending costs. One
+    grouped aggregate whose partial buffers are a few numbers, so the
+    busiest corridor's quotes are combined before the shuffle.
+    """
+    return clean.groupBy("year", "firm_type").agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.count("total_cost_pct").alias("priced_quotes"),
+        F.avg("total_cost_pct").alias("total_cost_pct"),
+        F.avg("fx_margin").alias("fx_margin"),
+    )

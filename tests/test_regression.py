@@ -134,3 +134,39 @@ def test_models_fitted_together_equal_fits_one_by_one(spark, data_root):
         assert math.isclose(a.estimate, b.estimate, rel_tol=1e-9)
         assert math.isclose(a.std_error, b.std_error, rel_tol=1e-9)
     panel.unpersist()
+
+
+def test_fit_by_origin_matches_dummy_fits(spark):
+    from flowpanel.plans.models import ORIGINS, by_origin_table, fit_by_origin
+
+    rng = np.random.default_rng(21)
+    rows = []
+    for c in range(30):
+        origin = ORIGINS[c % 2]
+        for year in range(2014, 2014 + 1 + c % 4):
+            fee, margin = float(rng.uniform(0.01, 0.1)), float(rng.uniform(0.5, 5.0))
+            account, stock = float(rng.uniform(10, 90)), float(rng.uniform(0, 5000))
+            slope = 2.0 if origin == ORIGINS[0] else -1.0
+            amount = math.expm1(3.0 + slope * fee * 10 + 0.1 * margin + 0.01 * account + rng.normal(0, 0.3))
+            rows.append((f"C{c:02d}", origin, year, amount, stock, fee, margin, account))
+    # A row with a missing term leaves the sample.
+    rows.append(("C00", ORIGINS[0], 2020, 5.0, 1.0, None, 1.0, 1.0))
+    df = spark.createDataFrame(
+        rows,
+        "corridor_id string, origin string, year int, amount double, migrant_stock double, "
+        "fee_ratio double, fx_margin double, account_ownership_sender double",
+    )
+    fits = fit_by_origin(df)
+    for origin in ORIGINS:
+        part = [r for r in rows if r[1] == origin and r[5] is not None]
+        X = np.array([[r[5], r[6], r[7], math.log1p(r[4])] for r in part])
+        y = np.array([math.log1p(r[3]) for r in part])
+        beta, se, _ = dummy_variable_fit([r[0] for r in part], X, y)
+        fit = fits[origin]
+        assert fit.n_obs == len(part)
+        for term, b, e in zip(fit.terms, beta, se):
+            assert math.isclose(term.estimate, b, rel_tol=1e-7, abs_tol=1e-9)
+            assert math.isclose(term.std_error, e, rel_tol=1e-6)
+    table = by_origin_table(spark, fits)
+    assert table.count() == 8
+    assert set(table.columns) >= {"origin", "term", "estimate", "std_error", "stars", "df_resid"}
