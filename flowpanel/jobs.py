@@ -22,7 +22,7 @@ from flowpanel.plans import quotes as quo
 from flowpanel.plans import reports as rep
 from flowpanel.plans.study import Study
 from flowpanel.session import join_path, new_run_folder, storage_root
-from flowpanel.sources.sinks import write_table
+from flowpanel.sources.sinks import write_table, write_tables
 from flowpanel.streaming import quote_rollup
 
 
@@ -121,12 +121,9 @@ def build_and_store_panel(spark: SparkSession, data_dir: str, folder: str) -> di
     """Store flows, stock, indicators and annual costs, then the panel built
     from the stored tables, partitioned by year. Returns the stored tables."""
     study = Study(spark, data_dir)
-    stored = {
-        "flows": write_table(study.flows, join_path(folder, "flows")),
-        "stock": write_table(study.stock, join_path(folder, "stock")),
-        "indicators": write_table(study.indicators, join_path(folder, "indicators")),
-        "annual_costs": write_table(study.costs, join_path(folder, "annual_costs")),
-    }
+    inputs = {"flows": study.flows, "stock": study.stock, "indicators": study.indicators,
+              "annual_costs": study.costs}
+    stored = write_tables({name: (df, join_path(folder, name)) for name, df in inputs.items()})
     panel = pan.regional_panel(
         stored["flows"], stored["stock"], stored["indicators"], stored["annual_costs"], study.region
     )

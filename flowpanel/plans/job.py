@@ -19,7 +19,7 @@ from flowpanel.plans import quotes as quo
 from flowpanel.plans import reports as rep
 from flowpanel.plans.study import Study
 from flowpanel.session import join_path
-from flowpanel.sources.sinks import write_table
+from flowpanel.sources.sinks import write_table, write_tables
 
 SUMMARY_SCHEMA = "output string, path string, rows bigint"
 
@@ -35,40 +35,54 @@ def run_study(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
         outputs[name] = stored
         return stored
 
-    store("edges", study.edges)
-    store("matrix_cell_audit", mat.matrix_cell_audit(study.cells))
-    store("quotes", study.clean_quotes)
-    store("quote_quarantine", quo.quote_validation(study.quotes, study.access_groups))
-    flows = store("flows", study.flows)
-    stock = store("stock", study.stock)
-    indicators = store("indicators", study.indicators)
-    costs = store("annual_costs", quo.annual_corridor_costs(outputs["quotes"]))
-    marked = pan.regional_panel(flows, stock, indicators, costs, study.region, keep_cost_marker=True)
+    def store_all(items: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store independent outputs as concurrent jobs."""
+        stored = write_tables({name: (df, join_path(folder, name)) for name, df in items.items()})
+        outputs.update(stored)
+        return stored
+
+    ingested = store_all({
+        "edges": study.edges,
+        "matrix_cell_audit": mat.matrix_cell_audit(study.cells),
+        "quotes": study.clean_quotes,
+        "quote_quarantine": quo.quote_validation(study.quotes, study.access_groups),
+        "flows": study.flows,
+        "stock": study.stock,
+        "indicators": study.indicators,
+    })
+    costs = store("annual_costs", quo.annual_corridor_costs(ingested["quotes"]))
+    marked = pan.regional_panel(
+        ingested["flows"], ingested["stock"], ingested["indicators"], costs, study.region,
+        keep_cost_marker=True,
+    )
     stored_marked = write_table(marked, join_path(folder, "panel_marked"), partition_by=["year"])
     panel = stored_marked.select(*pan.PANEL_COLUMNS)
     outputs["panel"] = panel
-    store("cost_coverage", pan.cost_coverage(stored_marked))
 
-    store("received_by_origin", rep.received_by_origin_by_year(panel))
-    store("received_share_of_gdp", rep.received_share_of_gdp_by_year(panel))
-    store("inflow_trend", rep.inflow_trend(panel))
-    store("mobile_share_trend", rep.mobile_share_trend(panel))
-    store("cost_by_access_trend", rep.cost_by_access_trend(panel))
-    store("main_source", rep.main_source_by_year(panel))
-    store("missing_profile", missing_profile(panel))
-    store("describe_numeric", describe_numeric(panel))
+    store_all({
+        "cost_coverage": pan.cost_coverage(stored_marked),
+        "received_by_origin": rep.received_by_origin_by_year(panel),
+        "received_share_of_gdp": rep.received_share_of_gdp_by_year(panel),
+        "inflow_trend": rep.inflow_trend(panel),
+        "mobile_share_trend": rep.mobile_share_trend(panel),
+        "cost_by_access_trend": rep.cost_by_access_trend(panel),
+        "main_source": rep.main_source_by_year(panel),
+        "missing_profile": missing_profile(panel),
+        "describe_numeric": describe_numeric(panel),
+    })
 
     model_panel = store("model_panel", pan.model_panel(panel))
-    store("panel_index_audit", panel_index_audit(model_panel, "corridor_id", "year"))
-    store("panel_dimensions", panel_dimensions(model_panel, "corridor_id", "year"))
     fits = mod.fit_models(model_panel, list(mod.MODELS), require_df=False)
-    for name, fit in fits.items():
-        store(name, fit.coefficients(spark))
-    store("model_fit_summary", mod.fit_summary(spark, list(fits.values())))
-    store("compare_models_basic", mod.compare_models(spark, [fits[n] for n in mod.BASIC_MODELS]))
-    store(
-        "compare_models_controls", mod.compare_models(spark, [fits[n] for n in mod.CONTROL_MODELS])
-    )
+    store_all({
+        "panel_index_audit": panel_index_audit(model_panel, "corridor_id", "year"),
+        "panel_dimensions": panel_dimensions(model_panel, "corridor_id", "year"),
+        **{name: fit.coefficients(spark) for name, fit in fits.items()},
+        "model_fit_summary": mod.fit_summary(spark, list(fits.values())),
+        "compare_models_basic": mod.compare_models(spark, [fits[n] for n in mod.BASIC_MODELS]),
+        "compare_models_controls": mod.compare_models(
+            spark, [fits[n] for n in mod.CONTROL_MODELS]
+        ),
+    })
 
     rows = [(name, join_path(folder, name), df.count()) for name, df in outputs.items()]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)

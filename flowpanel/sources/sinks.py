@@ -8,10 +8,15 @@ executor only costs the tasks of the step that was running.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
+# Independent tables written at the same time: enough to fill the slots a
+# small table's stages leave idle, few enough not to crowd the scheduler.
+PARALLEL_WRITES = 4
+
 
 def write_table(
     df: DataFrame,
@@ -33,6 +38,23 @@ def write_table(
     return stored.select(*df.columns)
 
 
+def write_tables(
+    tables: Mapping[str, tuple[DataFrame, str]], parallel: int = PARALLEL_WRITES
+) -> dict[str, DataFrame]:
+    """Write independent tables, each ``name -> (df, path)``, as concurrent
+    Spark jobs; returns the stored tables by name.
+
+    Each job is submitted from its own thread, so the scheduler runs the
+    stages of a small table beside those of a large one instead of after
+    them. The first failure is raised once every write has ended.
+    """
+    if not tables:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
     """Save a small report table as CSV with a header (or another format)."""
     writer = df.write.mode("errorifexists").format(fmt)

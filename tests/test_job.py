@@ -5,7 +5,9 @@ import os
 from compare import duckdb_rows
 from flowpanel.plans.job import run_study
 from flowpanel.plans.duckdb_sql import job_sql
-from flowpanel.sources.sinks import write_report
+import pytest
+
+from flowpanel.sources.sinks import write_report, write_table, write_tables
 
 
 def count_sql(data_dir, name):
@@ -33,3 +35,19 @@ def test_write_report_round_trip(spark, scratch):
     write_report(df, path)
     back = spark.read.option("header", True).schema(df.schema).csv(path)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_write_tables_concurrently(spark, scratch):
+    frames = {
+        f"t{i}": spark.range(100 * (i + 1)).selectExpr("id", f"id * {i} AS v")
+        for i in range(5)
+    }
+    stored = write_tables({name: (df, os.path.join(scratch, name)) for name, df in frames.items()})
+    assert list(stored) == list(frames)
+    for name, df in frames.items():
+        assert sorted(stored[name].collect()) == sorted(df.collect())
+    # A table whose folder exists already is not overwritten; the error surfaces.
+    taken = os.path.join(scratch, "taken")
+    write_table(frames["t0"], taken)
+    with pytest.raises(Exception):
+        write_tables({"ok": (frames["t1"], os.path.join(scratch, "ok")), "taken": (frames["t2"], taken)})
