@@ -174,12 +174,27 @@ def describe_numeric_by(
             F.col("__q")[1].cast("double").alias("p75"),
         )
     else:
-        q = exact_quantiles(longer.where(usable), "__group", "value", [0.25, 0.75])
+        # One row per group and column (groups are the few values of ``by``):
+        # the statistics and the quantile search's starting figures come
+        # from one pass and pass through the driver.
+        found = longer.groupBy(*keys).agg(
+            *aggregates, F.approx_count_distinct(value).alias("distinct")
+        ).collect()
+        q = exact_quantiles(
+            longer.where(usable), "__group", "value", [0.25, 0.75],
+            key_stats=[(r["__group"], r["n"], r["min"], r["max"], r["distinct"]) for r in found],
+        )
         wide = q.groupBy("__group").agg(
             F.max(F.when(F.col("probability") == 0.25, F.col("quantile"))).alias("p25"),
             F.max(F.when(F.col("probability") == 0.75, F.col("quantile"))).alias("p75"),
         )
-        stats = longer.groupBy(*keys).agg(*aggregates).join(wide, "__group", "left")
+        by_type = df.schema[by].dataType.simpleString()
+        computed = spark.createDataFrame(
+            [(r[by], r["column_name"], r["__group"], *[r[c] for c in STAT_COLUMNS[1:]]) for r in found],
+            f"`{by}` {by_type}, column_name string, __group string, n bigint, mean double, "
+            "sd double, min double, max double",
+        )
+        stats = broadcast_known_size(computed, len(found)).join(wide, "__group", "left")
     columns = spark.createDataFrame(
         [(n, i) for i, n in enumerate(names)], "column_name string, column_order int"
     )
