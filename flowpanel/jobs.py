@@ -199,6 +199,11 @@ def cost_by_firm_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return quo.cost_by_firm_type_trend(Study(spark, data_dir).clean_quotes)
 
 
+def corridor_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of quoted total costs per corridor and year."""
+    return quo.corridor_price_dispersion(Study(spark, data_dir).clean_quotes)
+
+
 def corridor_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean total cost per corridor and its change from the first to the
     last priced year."""

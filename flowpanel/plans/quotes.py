@@ -238,3 +238,37 @@ def cost_by_firm_type_trend(clean: DataFrame) -> DataFrame:
         F.avg("total_cost_pct").alias("total_cost_pct"),
         F.avg("fx_margin").alias("fx_margin"),
     )
+
+
+def corridor_price_dispersion(clean: DataFrame) -> DataFrame:
+    """Per year and corridor: how far the quoted total costs spread.
+
+    Over the quotes with a total cost: their number, the lowest and highest
+    cost, the mean, the sample standard deviation (NULL below two quotes)
+    and the coefficient of variation (standard deviation over mean, NULL
+    when either is NULL or the mean is 0). A narrow spread suggests
+    providers compete on price in that corridor.
+
+    Every statistic is a partial aggregate of a few numbers, so the busiest
+    corridor is reduced map-side like any other before the one shuffle.
+    """
+    priced = clean.where(F.col("total_cost_pct").isNotNull())
+    cost = F.col("total_cost_pct")
+    spread = priced.groupBy(*COST_KEYS).agg(
+        F.count(F.lit(1)).alias("priced_quotes"),
+        F.min(cost).alias("min_total_cost_pct"),
+        F.max(cost).alias("max_total_cost_pct"),
+        F.avg(cost).alias("mean_total_cost_pct"),
+        F.stddev_samp(cost).alias("__sd"),
+    )
+    sd = F.when(F.col("priced_quotes") >= 2, F.col("__sd"))
+    mean = F.col("mean_total_cost_pct")
+    return spread.select(
+        *COST_KEYS,
+        "priced_quotes",
+        "min_total_cost_pct",
+        "max_total_cost_pct",
+        "mean_total_cost_pct",
+        sd.alias("sd_total_cost_pct"),
+        F.when(mean != 0, sd / mean).alias("cv_total_cost_pct"),
+    )

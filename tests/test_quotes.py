@@ -95,3 +95,25 @@ def test_model_panel_guards_division_and_log(spark):
     assert rows[0]["fee_ratio"] is None and rows[0]["fx_premium"] is None
     assert rows[1]["fee_ratio"] == 0.25 and rows[1]["fx_premium"] is None
     assert math.isclose(rows[2]["fx_premium"], math.log(2.0))
+
+
+def test_price_dispersion_single_zero_and_nan_costs(spark, groups):
+    specs = [
+        # Kenya -> Uganda 2017: three priced quotes and one NaN cost, which is missing.
+        dict(line_no=1, cost=4.0), dict(line_no=2, cost=6.0), dict(line_no=3, cost=8.0),
+        dict(line_no=4, cost=float("nan")),
+        # Kenya -> Uganda 2018: one quote, so no standard deviation.
+        dict(line_no=5, period="2018_1Q", cost=5.0),
+        # Kenya -> Rwanda 2017: two free transfers, so no coefficient of variation.
+        dict(line_no=6, destination_code="RWA", cost=0.0), dict(line_no=7, destination_code="RWA", cost=0.0),
+    ]
+    clean = quo.clean_quotes(quote_rows(spark, specs), groups)
+    got = {(r["year"], r["receiver_code"]): r for r in quo.corridor_price_dispersion(clean).collect()}
+    main = got[(2017, "UGA")]
+    assert (main["priced_quotes"], main["min_total_cost_pct"], main["max_total_cost_pct"]) == (3, 4.0, 8.0)
+    assert math.isclose(main["mean_total_cost_pct"], 6.0) and math.isclose(main["sd_total_cost_pct"], 2.0)
+    assert math.isclose(main["cv_total_cost_pct"], 2.0 / 6.0)
+    single = got[(2018, "UGA")]
+    assert single["priced_quotes"] == 1 and single["sd_total_cost_pct"] is None
+    free = got[(2017, "RWA")]
+    assert free["sd_total_cost_pct"] == 0.0 and free["cv_total_cost_pct"] is None
