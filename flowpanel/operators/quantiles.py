@@ -106,8 +106,11 @@ def _refine(values: DataFrame, targets: dict, open_keys: list) -> None:
         below = p["below"] + row["__skipped"]
         old = targets[key]
         if (p["new_lo"], p["new_hi"]) == (old["lo"], old["hi"]):
-            # The grid cannot cut further: the interval's rows sit on a few
-            # repeated values, which the final grouping collapses.
+            # The grid cannot cut further: its points around the target are
+            # the interval's own ends, so many rows repeat those values, and
+            # the final grouping collapses repeats. (After repeated misses the
+            # widened cut also lands here; the final window then takes the
+            # whole interval.)
             targets[key] = {**old, "done": True}
         elif below < key[1] <= below + row["__rows"]:
             targets[key] = {
