@@ -204,6 +204,11 @@ def corridor_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return quo.corridor_price_dispersion(Study(spark, data_dir).clean_quotes)
 
 
+def corridor_cost_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles and median of quoted total cost per corridor and year."""
+    return quo.corridor_cost_quartiles(Study(spark, data_dir).clean_quotes)
+
+
 def corridor_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean total cost per corridor and its change from the first to the
     last priced year."""

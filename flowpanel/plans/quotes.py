@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowpanel.functions.columns import membership_flag, nan_to_null, year_of_period
 from flowpanel.operators.aggregate import first_values, last_values
+from flowpanel.operators.quantiles import group_quantiles
 
 # Access point labels flagged as mobile-only, and as several channels
 # including a mobile phone.
@@ -272,3 +273,21 @@ def corridor_price_dispersion(clean: DataFrame) -> DataFrame:
         sd.alias("sd_total_cost_pct"),
         F.when(mean != 0, sd / mean).alias("cv_total_cost_pct"),
     )
+
+
+def corridor_cost_quartiles(clean: DataFrame) -> DataFrame:
+    """Per year and corridor: the exact 25th, 50th and 75th percentile of
+    the quoted total cost (linear interpolation between order statistics),
+    over the quotes that have one.
+
+    The busiest corridor holds a large share of all quotes, so the ranks
+    come from a distributed rank over range partitions (``group_quantiles``)
+    rather than from a per-group percentile that would gather it in one
+    task.
+    """
+    q = group_quantiles(clean, list(COST_KEYS), "total_cost_pct", [0.25, 0.5, 0.75])
+    at = {0.25: "p25", 0.5: "median", 0.75: "p75"}
+    return q.groupBy(*COST_KEYS).agg(
+        *[F.max(F.when(F.col("probability") == p, F.col("quantile"))).alias(f"{name}_total_cost_pct")
+          for p, name in at.items()]
+    )

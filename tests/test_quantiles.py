@@ -1,11 +1,12 @@
-"""Exact quantiles by interval narrowing, against NumPy's linear quantiles."""
+"""Exact quantiles (interval narrowing for few keys, a distributed rank for many
+groups) against NumPy's linear quantiles."""
 
 import math
 
 import numpy as np
 import pytest
 
-from flowpanel.operators.quantiles import exact_quantiles
+from flowpanel.operators.quantiles import exact_quantiles, group_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -43,3 +44,23 @@ def test_exact_quantiles_skip_keys_without_values(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "column_name string, value double")
     got = exact_quantiles(df.where("value > 5"), "column_name", "value", [0.5]).collect()
     assert got == []
+
+
+def test_group_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    groups = {
+        ("hot", 1): rng.normal(size=20000),
+        ("ties", 1): rng.integers(0, 5, size=300).astype(float),
+        ("one", 2): np.array([3.5]),
+        (None, 2): rng.lognormal(size=50),
+    }
+    rows = [(a, b, float(v)) for (a, b), vs in groups.items() for v in vs]
+    rows += [("one", 2, None), ("one", 2, float("nan")), ("empty", 3, None)]
+    df = spark.createDataFrame(rows, "name string, part int, value double")
+    got = group_quantiles(df, ["name", "part"], "value", PROBS, partitions=8).collect()
+    result = {(r["name"], r["part"], r["probability"]): r["quantile"] for r in got}
+    assert len(result) == len(groups) * len(PROBS)
+    for (a, b), vs in groups.items():
+        for p in PROBS:
+            expected = float(np.quantile(vs, p))
+            assert math.isclose(result[(a, b, p)], expected, rel_tol=1e-12, abs_tol=1e-12), (a, b, p)
