@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -267,11 +268,17 @@ def fit_within_many(
             fields.append((f"{k}_g_{i}", total(f"{centred(t)} * {yw}")))
             for j in range(i, len(s.terms)):
                 fields.append((f"{k}_G_{i}_{j}", total(f"{centred(t)} * {centred(s.terms[j])}")))
-    stats = joined.agg(_struct_of(fields).alias("__stats")).first()["__stats"].asDict()
+    cross = joined.agg(_struct_of(fields).alias("__stats"))
     # One row per entity: the entities of each sample come from the means.
-    counts = means.agg(
+    entities = means.agg(
         *[F.count_if(F.col(f"__n_{k}") > 0).alias(f"{k}") for k in range(len(specs))]
-    ).first()
+    )
+    # The two aggregates do not depend on each other: run them as
+    # concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cross_row, counts_row = pool.submit(cross.first), pool.submit(entities.first)
+        stats = cross_row.result()["__stats"].asDict()
+        counts = counts_row.result()
     return [
         _solve(s, {key.split("_", 1)[1]: v for key, v in stats.items() if key.startswith(f"{k}_")},
                int(counts[f"{k}"]), require_df)
