@@ -64,3 +64,15 @@ def test_group_quantiles_match_numpy(spark):
         for p in PROBS:
             expected = float(np.quantile(vs, p))
             assert math.isclose(result[(a, b, p)], expected, rel_tol=1e-12, abs_tol=1e-12), (a, b, p)
+
+
+def test_group_quantiles_one_group_holding_every_row(spark):
+    # Every row in one group: the range partitioning splits it into chunks,
+    # and the chunk offsets must still give exact ranks.
+    rng = np.random.default_rng(9)
+    vs = np.concatenate([rng.normal(size=6000), np.full(3000, 0.5)])
+    df = spark.createDataFrame([("all", float(v)) for v in vs], "name string, value double")
+    got = group_quantiles(df, ["name"], "value", PROBS, partitions=8)
+    result = {r["probability"]: r["quantile"] for r in got.collect()}
+    for p in PROBS:
+        assert math.isclose(result[p], float(np.quantile(vs, p)), rel_tol=1e-12, abs_tol=1e-12), p
