@@ -2,12 +2,14 @@
 
 Texts are sketched by SetSketch registers over their shingle sets. Texts with
 equal sets form one class, and only one of each class goes on. Classes that
-agree on a whole band of registers meet in a bucket. A bucket never lists all
-its pairs: first every class is compared with the least class it met, which
-joins most copies; then only classes of a bucket that are still in different
-groups are compared with each other. A pair is first judged by the joint
-likelihood of its registers, then confirmed on the full shingle sets. Groups
-are the connected components of the confirmed links.
+agree on a whole band of registers meet in a bucket.
+
+The pairs of a small bucket are judged by the joint likelihood of their
+registers and then confirmed on the full shingle sets. Crowded buckets hold
+families of many similar texts, whose pairs are never listed: a family is cut
+into blocks, every two blocks are compared as a whole on the full sets, and
+only the links that join something come out. Groups are the connected
+components of all confirmed links.
 """
 
 from __future__ import annotations
@@ -30,6 +32,12 @@ from flowpanel.sources.sinks import write_table
 BANDS = 36
 BAND_REGISTERS = 7
 
+# Classes in a bucket up to which its pairs are listed; larger ones are compared in blocks.
+SMALL_BUCKET = 8
+BLOCK_TEXTS = 128
+
+_COLUMNS = 8192
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,9 +86,9 @@ def _buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(buckets: DataFrame) -> DataFrame:
-    """Rows of buckets that hold several classes, with the least class of the bucket."""
-    least = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
-    return buckets.join(least.where("least < greatest").drop("greatest"), "bucket")
+    """Rows of buckets that hold several classes, with the least class of the bucket and their number."""
+    shared = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    return buckets.join(shared, "bucket")
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
@@ -120,6 +128,69 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     return pairs.where(F.pandas_udf(confirm, "boolean")("text_a", "text_b")).select("a", "b")
 
 
+def _block_links(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Similar pairs between two lists of sets, as positions in the joint list.
+
+    Of the links within what is already joined, none comes out, so there are
+    fewer links than sets.
+    """
+    sets = left + right
+    sizes = np.array([len(x) for x in sets])
+    columns = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(columns, kind="stable")
+    columns, owners = columns[order], owners[order]
+    common = np.zeros((len(left), len(right)), np.float64)
+    for start in range(0, int(columns[-1]) + 1, _COLUMNS):
+        own = slice(*np.searchsorted(columns, (start, start + _COLUMNS)))
+        holds = np.zeros((len(sets), _COLUMNS), np.float32)
+        holds[owners[own], columns[own] - start] = 1
+        common += holds[: len(left)] @ holds[len(left) :].T
+    union = sizes[: len(left), None] + sizes[None, len(left) :] - common
+
+    parents = list(range(len(sets)))
+
+    def root(x: int) -> int:
+        while parents[x] != x:
+            parents[x] = x = parents[parents[x]]
+        return x
+
+    links = []
+    for x, y in np.argwhere(100 * common >= percent * union).tolist():
+        a, b = root(x), root(len(left) + y)
+        if a != b:
+            parents[a] = b
+            links.append((x, len(left) + y))
+    return links
+
+
+def _family_links(families: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links within every family (``id``, ``family``), found block by block."""
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("own")
+    dealt = families.join(sizes, "family").select("id", "family", own, other)
+    dealt = dealt.join(texts, "id").select(
+        "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "own", "text"
+    )
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, i, j = key
+        sets = [shingle_set(text, shingle_words) for text in rows["text"]]
+        first, second = (np.flatnonzero(rows["own"].to_numpy() == k) for k in (i, j))
+        links = []
+        if len(first) and len(second):
+            place = np.concatenate([first, second])
+            links = _block_links([sets[k] for k in first], [sets[k] for k in second], percent)
+        ids = rows["id"].tolist()
+        return pd.DataFrame(
+            [(ids[place[x]], ids[place[y]]) for x, y in links if place[x] != place[y]], columns=["a", "b"]
+        )
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return dealt.groupBy("family", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicate_groups(
     texts: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     shingle_words: int = 5, percent: int = 80,
@@ -150,30 +221,25 @@ def near_duplicate_groups(
     )
     met_sketches = with_words.join(met, "id", "left_semi").dropDuplicates(["id"])
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        plausible = write_table(
-            _plausible(pairs, met_sketches, percent / 100), join_path(folder, f"{name}-plausible")
-        )
-        confirmed = _confirmed(plausible, met_texts, shingle_words, percent)
-        return write_table(confirmed, join_path(folder, name))
-
-    to_least = shared.groupBy("id").agg(F.min("least").alias("b")).where("b < id")
-    first = links(to_least.select(F.col("id").alias("a"), "b"), "first-links")
-    grouped = connected_components(first, join_path(folder, "first-groups"))
-
-    # What is left: classes that met in a bucket but are not in one group yet.
-    group = F.coalesce("component", "id").alias("group")
-    members = shared.join(grouped.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", group)
-    mixed = members.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
-    members = write_table(
-        members.join(mixed.select("bucket"), "bucket", "left_semi"), join_path(folder, "open-buckets")
+    to_least = shared.where(F.col("n") > SMALL_BUCKET).select(F.col("id").alias("a"), F.col("least").alias("b"))
+    families = connected_components(to_least, join_path(folder, "families")).select(
+        F.col("node").alias("id"), F.col("component").alias("family")
+    )
+    family_links = write_table(
+        _family_links(families, met_texts, shingle_words, percent), join_path(folder, "family-links")
+    )
+
+    members = shared.where(F.col("n") <= SMALL_BUCKET).join(families, "id", "left").select("bucket", "id", "family")
+    others = members.select("bucket", F.col("id").alias("b"), F.col("family").alias("other_family"))
+    met_pairs = members.join(others, "bucket").where("id > b and (family = other_family) is not true")
+    plausible = write_table(
+        _plausible(met_pairs.select(F.col("id").alias("a"), "b").distinct(), met_sketches, percent / 100),
+        join_path(folder, "plausible"),
     )
-    others = members.select("bucket", F.col("id").alias("b"), F.col("group").alias("other"))
-    apart = members.join(others, "bucket").where("group < other")
-    second = links(
-        apart.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct(), "second-links"
+    pair_links = write_table(
+        _confirmed(plausible, met_texts, shingle_words, percent), join_path(folder, "pair-links")
     )
-    groups = connected_components(first.unionAll(second), join_path(folder, "groups"))
+    groups = connected_components(family_links.unionAll(pair_links), join_path(folder, "groups"))
 
     of_class = classed.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "id", F.coalesce("component", "class").alias("component")
