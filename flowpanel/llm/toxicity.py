@@ -141,7 +141,7 @@ def score_texts(model: ToxicityModel, texts: pd.Series) -> np.ndarray:
     ]
     owner, buckets = subword_buckets(list(vocabulary), model.bits)
     word_scores = np.bincount(owner, model.bucket_scores[buckets], len(vocabulary))
-    word_scores /= np.bincount(owner, minlength=len(vocabulary))
+    word_scores = word_scores / np.bincount(owner, minlength=len(vocabulary))
     out = np.empty(len(coded))
     for i, words in enumerate(coded):
         passage = np.zeros(1)
