@@ -22,6 +22,16 @@ from flowpanel.sources.sinks import write_table
 TOXIC_FROM = 0.5
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``ids``.
+
+    The ids are stored first: Spark then knows their size when it plans the
+    join, and moves no text if they are few.
+    """
+    ids = write_table(ids.distinct(), new_run_folder(docs.sparkSession, "removed"))
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a toxicity below one half, by a model of the folder's labels."""
     model = queries.fit_toxicity(docs, queries.read_table(spark, data_dir, "labels"))
@@ -37,14 +47,13 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the least id."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    copies = groups.where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, groups.where("id <> component_id").select(F.col("id").alias("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     leaks = decontamination.leaked_items(docs, queries.read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, leaks.select("doc_id"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -137,21 +137,22 @@ def fit(
     labelled: DataFrame, text: str = "text", language: str = "lang", id_column: str = "doc_id",
     sample_texts: int = SAMPLE_TEXTS, sample_text_chars: int = SAMPLE_TEXT_CHARS,
 ) -> LanguageProfiles:
-    """Learn profiles from at most ``sample_texts`` rows of at most ``sample_text_chars``.
+    """Learn profiles from at most ``sample_texts`` rows.
 
     The sample takes rows in the order of a hash of their id, which is random
-    with respect to the texts and the same in every run. Rows with a null text
-    or language are left out.
+    with respect to the texts and the same in every run. The hash up to which
+    rows belong to it is found from the ids alone, so no other text leaves its
+    task. Rows with a null text or language, and texts over
+    ``sample_text_chars``, are left out.
     """
-    rows = (
-        labelled.select(
-            F.col(id_column).alias("id"), F.col(text).alias("text"), F.col(language).alias("language")
-        )
-        .where(F.col("text").isNotNull() & F.col("language").isNotNull())
-        .where(F.length("text") <= sample_text_chars)
-        .orderBy(F.xxhash64("id"), "text")
+    rows = labelled.select(
+        F.xxhash64(id_column).alias("place"), F.col(text).alias("text"), F.col(language).alias("language")
+    ).where(F.col("language").isNotNull())
+    last = rows.select("place").orderBy("place").limit(sample_texts).agg(F.max("place")).first()[0]
+    sample = (
+        rows.where((F.col("place") <= last) & (F.length("text") <= sample_text_chars))
         .limit(sample_texts)
         .select("text", "language")
         .toPandas()
     )
-    return learn_profiles(rows["text"].tolist(), rows["language"].tolist())
+    return learn_profiles(sample["text"].tolist(), sample["language"].tolist())

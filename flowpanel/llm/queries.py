@@ -91,7 +91,7 @@ TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A toxicity model of labelled documents, trained outside the held-out fold."""
     labels = labels.select("doc_id", "toxic").where(_fold("doc_id", TOXICITY_FOLDS) != TOXICITY_HELD_OUT)
-    return toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(documents, labels)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,8 @@ def train(
 ) -> ToxicityModel:
     """Fit embeddings and softmax to texts labelled 0 or 1.
 
-    Texts without a word are skipped. Without any usable text the model
-    scores every text by an even prior of one half.
+    Texts without a word are skipped. Without any usable text the model calls
+    nothing toxic.
     """
     vocabulary: dict[str, int] = {}
     coded, targets = [], []
@@ -81,7 +81,7 @@ def train(
             coded.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words]))
             targets.append(label)
     if not coded:
-        return ToxicityModel(np.zeros(1 << bits, np.float32), 0.0, passage_words)
+        return ToxicityModel(np.zeros(1 << bits, np.float32), -30.0, passage_words)
 
     owner, buckets = subword_buckets(list(vocabulary), bits)
     buckets = buckets[np.argsort(owner, kind="stable")]
@@ -168,22 +168,28 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 
 
 def fit(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", id_column: str = "doc_id",
+    texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
     sample_texts: int = SAMPLE_TEXTS, sample_text_chars: int = SAMPLE_TEXT_CHARS,
 ) -> ToxicityModel:
-    """Train on at most ``sample_texts`` labelled rows of at most ``sample_text_chars``.
+    """Train on the texts of at most ``sample_texts`` labelled rows.
 
-    The sample takes rows in the order of a hash of their id, which is random
-    with respect to the texts and the same in every run. Rows with a null text
-    or label are left out.
+    The sample takes labels in the order of a hash of their key, which is
+    random with respect to the texts and the same in every run. Only these
+    few labels are sent to the texts, so the texts are read but not shuffled.
+    Null labels and texts, and texts over ``sample_text_chars``, are left out.
     """
+    sample = (
+        labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+        .where("key is not null and label is not null")
+        .orderBy(F.xxhash64("key"), "key")
+        .limit(sample_texts)
+    )
     rows = (
-        labelled.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.col(label).alias("label"))
-        .where(F.col("text").isNotNull() & F.col("label").isNotNull())
+        texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
         .where(F.length("text") <= sample_text_chars)
-        .orderBy(F.xxhash64("id"), "text")
-        .limit(sample_texts)
+        .join(F.broadcast(sample), "key")
+        .orderBy("key", "text")
         .select("text", "label")
         .toPandas()
     )
-    return train(rows["text"].tolist(), rows["label"].astype(int).tolist())
+    return train(rows["text"].tolist(), rows["label"].tolist())
