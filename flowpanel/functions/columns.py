@@ -17,7 +17,7 @@ MISSING_TOKENS = ("-", " ", "", "NULL")
 
 # A plain decimal number: optional sign, digits, optional fraction, optional
 # exponent. Thousands separators, hexadecimal and words such as "Inf" fail.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: Column | str) -> Column:

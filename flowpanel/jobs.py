@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowpanel.functions.columns import corridor_id
 from flowpanel.operators.panel_stats import panel_dimensions as _panel_dimensions
 from flowpanel.operators.panel_stats import panel_index_audit as _panel_index_audit
 from flowpanel.operators.profiling import describe_numeric, describe_numeric_by, missing_profile
@@ -156,27 +157,27 @@ def cost_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def received_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """2017 inflow per receiver and origin, strict about missing amounts."""
-    return rep.received_by_origin(Study(spark, data_dir).panel())
+    return rep.received_by_origin(Study(spark, data_dir).panel_without_costs)
 
 
 def received_by_origin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inflow per receiver and origin for every year, ranked per year."""
-    return rep.received_by_origin_by_year(Study(spark, data_dir).panel())
+    return rep.received_by_origin_by_year(Study(spark, data_dir).panel_without_costs)
 
 
 def received_share_of_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """2017 inflow as a share of receiver GDP, per receiver and origin."""
-    return rep.received_share_of_gdp(Study(spark, data_dir).panel())
+    return rep.received_share_of_gdp(Study(spark, data_dir).panel_without_costs)
 
 
 def received_share_of_gdp_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inflow as a share of receiver GDP for every year."""
-    return rep.received_share_of_gdp_by_year(Study(spark, data_dir).panel())
+    return rep.received_share_of_gdp_by_year(Study(spark, data_dir).panel_without_costs)
 
 
 def inflow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total inflow per origin and year."""
-    return rep.inflow_trend(Study(spark, data_dir).panel())
+    return rep.inflow_trend(Study(spark, data_dir).panel_without_costs)
 
 
 def mobile_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,12 +218,12 @@ def corridor_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """2017 inflow from each origin per receiver and the larger origin."""
-    return rep.main_source(Study(spark, data_dir).panel())
+    return rep.main_source(Study(spark, data_dir).panel_without_costs)
 
 
 def main_source_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main source table for every panel year."""
-    return rep.main_source_by_year(Study(spark, data_dir).panel())
+    return rep.main_source_by_year(Study(spark, data_dir).panel_without_costs)
 
 
 # --- profiles ---------------------------------------------------------------
@@ -259,14 +260,19 @@ def panel_describe_numeric_by_year(spark: SparkSession, data_dir: str) -> DataFr
     return write_table(stats, join_path(folder, "describe_numeric_by_year"))
 
 
+def _corridor_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel = Study(spark, data_dir).panel_without_costs
+    return panel.select(corridor_id("sender_code", "receiver_code").alias("corridor_id"), "year")
+
+
 def panel_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corridor-year pairs that repeat or have a NULL part."""
-    return _panel_index_audit(Study(spark, data_dir).model_panel, "corridor_id", "year")
+    return _panel_index_audit(_corridor_years(spark, data_dir), "corridor_id", "year")
 
 
 def panel_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities, periods per entity, rows, years and balance of the panel."""
-    return _panel_dimensions(Study(spark, data_dir).model_panel, "corridor_id", "year")
+    return _panel_dimensions(_corridor_years(spark, data_dir), "corridor_id", "year")
 
 
 # --- models -----------------------------------------------------------------
@@ -381,11 +387,12 @@ def matrix_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_refresh_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the panel by year, then refresh the years present in the flows."""
+    """Bring a new panel store up to date: every year whose inputs differ from
+    what is stored is rebuilt, here all of them; returns the stored panel."""
     study = Study(spark, data_dir)
-    store = inc.PanelStore(spark, join_path(new_run_folder(spark, "panel-store"), "panel"))
-    store.refresh(study, None)
-    return store.current()
+    store = inc.PanelStore(spark, join_path(new_run_folder(spark, "panel-store"), "store"))
+    store.refresh(study)
+    return store.current(study.panel().schema)
 
 
 def quote_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ Three stores, each owning one folder:
   corridor-years it touches.
 - ``EdgeStore``: matrix workbooks arrive over time; each new workbook's
   edges are appended once.
-- ``PanelStore``: the regional panel stored by year; changed years are
-  rebuilt and only their partitions replaced.
+- ``PanelStore``: the regional panel stored by year; years whose inputs
+  changed are rebuilt and only they are replaced.
 
-The cost and edge stores never modify a written file. Every attempt writes
+The stores never modify a written file. Every attempt writes
 into a fresh folder, and a batch counts as applied only once a row naming
 that folder is appended to the store's ledger. A stop in the middle of a
 batch therefore leaves an unreferenced folder and no half-applied batch; a
@@ -20,9 +20,11 @@ rerun of an applied batch finds it in the ledger and does nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +38,8 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("batch", T.StringType()),
         T.StructField("data_path", T.StringType()),
-        T.StructField("state_path", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("years", T.ArrayType(T.IntegerType())),
     ]
 )
 
@@ -66,9 +69,9 @@ class _Ledger:
     def applied(self) -> set[str]:
         return {r["batch"] for r in self.rows()}
 
-    def append(self, entries: list[tuple[str, str, str | None]]) -> None:
+    def append(self, entries: list[tuple[str, str, str | None, list[int | None] | None]]) -> None:
         start = len(self.rows())
-        rows = [(start + i + 1, b, d, s) for i, (b, d, s) in enumerate(entries)]
+        rows = [(start + i + 1, *entry) for i, entry in enumerate(entries)]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path
         )
@@ -89,31 +92,64 @@ def _keys_match(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
     return left.join(renamed, cond, how)
 
 
+def _in_years(years: Iterable[int | None]) -> Column:
+    """Rows of one of the years; None stands for rows without a year."""
+    years = set(years)
+    known = F.col("year").isin(sorted(years - {None}))
+    return F.coalesce(known, F.lit(False)) | F.col("year").isNull() if None in years else known
+
+
+class _YearlyRows:
+    """Rows stored as ``batch=<attempt>/year=<year>`` under one folder.
+
+    Every attempt adds a batch folder. Readers name the attempts that count,
+    and the years they want of each, so only those partitions are read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def write(self, rows: DataFrame, attempt: str) -> None:
+        folder = join_path(self.path, f"batch={attempt}")
+        rows.write.mode("errorifexists").partitionBy("year").parquet(folder)
+
+    def read(self, schema: T.StructType, wanted: Column) -> DataFrame:
+        stored = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+        return self.spark.read.schema(stored).parquet(self.path).where(wanted).select(*schema.names)
+
+
+def _latest(ledger_rows: list) -> Column:
+    """The rows of each year's latest batch."""
+    latest = {year: row["data_path"] for row in ledger_rows for year in row["years"]}
+    wanted = [
+        (F.col("batch") == attempt) & _in_years(y for y, a in latest.items() if a == attempt)
+        for attempt in sorted(set(latest.values()))
+    ]
+    return reduce(or_, wanted, F.lit(False))
+
+
 class AnnualCostStore:
     """Stored annual corridor costs, updated one survey file at a time.
 
-    The store keeps the typed quotes of every applied file (they are needed
-    to recompute a touched group's means and its first and last quote) and
-    the current cost table.
+    The store keeps the typed quotes of every applied file, since a touched
+    group's means and its first and last quote need them all, and the costs
+    by year. A file rewrites the costs of the years it touches and leaves
+    other years as they are.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
         self.ledger = _Ledger(spark, join_path(path, "applied_files"))
-
-    def _quotes(self, rows) -> DataFrame | None:
-        paths = [r["data_path"] for r in rows]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+        self.quotes = _YearlyRows(spark, join_path(path, "quotes"))
+        self.costs = _YearlyRows(spark, join_path(path, "costs"))
 
     def current(self) -> DataFrame:
         """The stored annual costs (empty before the first batch)."""
         rows = self.ledger.rows()
         if not rows:
             return self.spark.createDataFrame([], self._cost_schema())
-        return self.spark.read.parquet(rows[-1]["state_path"]).select(*quo.COST_COLUMNS)
+        return self.costs.read(self._cost_schema(), _latest(rows))
 
     def _cost_schema(self) -> T.StructType:
         fields = []
@@ -129,28 +165,22 @@ class AnnualCostStore:
         rows = self.ledger.rows()
         if name in {r["batch"] for r in rows}:
             return False
-        attempt = uuid.uuid4().hex
-        quotes_path = join_path(self.path, "quotes", attempt)
-        costs_path = join_path(self.path, "costs", attempt)
-
-        # Quotes are stored by year, so recomputing the touched groups reads
-        # only the touched years (dynamic partition pruning on the semi-join).
+        attempt = f"file-{uuid.uuid4().hex}"
         clean = quo.clean_quotes(raw, access_groups)
-        clean.write.mode("errorifexists").partitionBy("year").parquet(quotes_path)
-        new_quotes = self.spark.read.parquet(quotes_path)
+        self.quotes.write(clean, attempt)
+        new = self.quotes.read(clean.schema, F.col("batch") == attempt)
+        years = [r[0] for r in new.select("year").distinct().collect()]  # one row per year
 
-        earlier = self._quotes(rows)
-        everything = new_quotes if earlier is None else earlier.unionByName(new_quotes)
         keys = list(quo.COST_KEYS)
-        touched = new_quotes.select(*keys)
-        recomputed = quo.annual_corridor_costs(_keys_match(everything, touched, keys, "left_semi"))
+        touched = new.select(*keys)
+        attempts = [attempt, *(r["data_path"] for r in rows)]
+        everything = self.quotes.read(clean.schema, F.col("batch").isin(attempts) & _in_years(years))
+        merged = quo.annual_corridor_costs(_keys_match(everything, touched, keys, "left_semi"))
         if rows:
-            kept = _keys_match(self.current(), touched, keys, "left_anti")
-            merged = kept.unionByName(recomputed)
-        else:
-            merged = recomputed
-        merged.write.mode("errorifexists").parquet(costs_path)
-        self.ledger.append([(name, quotes_path, costs_path)])
+            kept = _keys_match(self.current().where(_in_years(years)), touched, keys, "left_anti")
+            merged = kept.unionByName(merged)
+        self.costs.write(merged, attempt)
+        self.ledger.append([(name, attempt, None, years)])
         return True
 
 
@@ -184,7 +214,7 @@ class EdgeStore:
         folder = join_path(self.path, "edges", uuid.uuid4().hex)
         edges = mat.matrix_edges(pending)
         edges.write.mode("errorifexists").partitionBy("file_name").parquet(folder)
-        self.ledger.append([(f, folder, None) for f in files])
+        self.ledger.append([(f, folder, None, None) for f in files])
         return files
 
     def current(self) -> DataFrame:
@@ -216,38 +246,55 @@ class EdgeStore:
 
 
 class PanelStore:
-    """The regional panel stored partitioned by year.
+    """The regional panel stored by year.
 
-    ``refresh`` rebuilds the given years from the current inputs and
-    replaces exactly those year partitions (dynamic partition overwrite);
-    other years keep their stored rows. The store's folder belongs to the
-    store: only its own year partitions are ever replaced.
+    ``refresh`` compares a fingerprint of every year's inputs with the one
+    recorded when the year was stored, rebuilds the years that differ and
+    leaves the files of other years alone. A year that has no rows any more
+    is recorded as such, so its old rows are gone too.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-        self._schema: T.StructType | None = None
+        self.ledger = _Ledger(spark, join_path(path, "refreshed_years"))
+        self.rows = _YearlyRows(spark, join_path(path, "panel"))
 
-    def current(self) -> DataFrame:
-        from flowpanel.plans.panel import PANEL_COLUMNS
-
-        reader = self.spark.read
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(self.path).select(*PANEL_COLUMNS)
-
-    def refresh(self, study, years: list[int] | None) -> list[int]:
-        """Rebuild ``years`` (all years of the current panel when None)."""
-        panel = study.panel()
-        self._schema = panel.schema
-        if years is None:
-            years = sorted(r[0] for r in panel.select("year").distinct().collect() if r[0] is not None)
-        rows = panel.where(F.col("year").isin(list(years)))
-        writer = rows.write.partitionBy("year")
-        if _exists(self.spark, self.path):
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.mode("errorifexists")
-        writer.parquet(self.path)
-        return list(years)
+    def current(self, schema: T.StructType) -> DataFrame:
+        """The stored panel, in the columns and types of ``schema``."""
+        rows = self.ledger.rows()
+        if not rows:
+            return self.spark.createDataFrame([], schema)
+        return self.rows.read(schema, _latest(rows))
+
+    def refresh(self, study) -> list[int | None]:
+        """Rebuild the years whose inputs changed since they were stored; returns them."""
+        found = input_fingerprints(study)
+        stored = {r["years"][0]: r["state"] for r in self.ledger.rows()}
+        changed = [y for y in {**stored, **found} if stored.get(y) != found.get(y)]
+        if changed:
+            attempt = f"refresh-{uuid.uuid4().hex}"
+            self.rows.write(study.panel().where(_in_years(changed)), attempt)
+            self.ledger.append([(str(y), attempt, found.get(y), [y]) for y in changed])
+        return changed
+
+
+def input_fingerprints(study) -> dict[int | None, str]:
+    """A digest of everything the panel of each year is built from.
+
+    Covers the years that have flows. Row order does not matter; repeated
+    rows do.
+    """
+    def digest(of: Column) -> Column:
+        parts = F.count("*"), F.bit_xor(of), F.sum(F.pmod(of, F.lit(1 << 31)))
+        return F.concat_ws(" ", *parts)
+
+    region = study.region.agg(digest(F.xxhash64(*study.region.columns))).first()[0]
+    inputs = {"flows": study.flows, "stock": study.stock, "indicators": study.indicators, "costs": study.costs}
+    hashed = [
+        df.select("year", F.lit(name).alias("input"), F.xxhash64(F.lit(name), *df.columns).alias("hash"))
+        for name, df in inputs.items()
+    ]
+    by_year = reduce(DataFrame.unionAll, hashed).groupBy("year").agg(
+        digest(F.col("hash")).alias("digest"), F.bool_or(F.col("input") == "flows").alias("has_flows")
+    )
+    return {r["year"]: f"{region} {r['digest']}" for r in by_year.where("has_flows").collect()}

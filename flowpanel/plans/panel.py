@@ -61,7 +61,7 @@ def regional_panel(
     flows: DataFrame,
     stock: DataFrame,
     indicators: DataFrame,
-    costs: DataFrame,
+    costs: DataFrame | None,
     region: DataFrame,
     keep_cost_marker: bool = False,
 ) -> DataFrame:
@@ -69,7 +69,8 @@ def regional_panel(
 
     Keys compare exactly with NULL equal to NULL. Unmatched parts are NULL.
     With ``keep_cost_marker`` a boolean column tells whether the row found
-    an annual cost row.
+    an annual cost row. Without ``costs`` the panel has the same rows, since
+    costs have one row per key, but no cost columns.
     """
     members = region.select("country_code").distinct()
     panel = semi_join_values(flows.select(*FLOW_COLUMNS), "receiver_code", members, "country_code")
@@ -92,12 +93,13 @@ def regional_panel(
         panel, receiver_side, [("receiver_code", "country_code"), ("year", "year")]
     )
 
-    cost_side = costs.select(*COST_COLUMNS).withColumn(COST_MARKER, F.lit(True))
-    panel = left_join_null_safe(
-        panel,
-        cost_side,
-        [("sender_code", "sender_code"), ("receiver_code", "receiver_code"), ("year", "year")],
-    )
+    if costs is not None:
+        cost_side = costs.select(*COST_COLUMNS).withColumn(COST_MARKER, F.lit(True))
+        panel = left_join_null_safe(
+            panel,
+            cost_side,
+            [("sender_code", "sender_code"), ("receiver_code", "receiver_code"), ("year", "year")],
+        )
 
     member_codes = members.select(F.col("country_code").alias("__origin_code"))
     panel = panel.join(member_codes, panel["sender_code"] == member_codes["__origin_code"], "left")
@@ -106,7 +108,9 @@ def regional_panel(
         F.when(F.col("__origin_code").isNotNull(), F.lit(REGION_ORIGIN)).otherwise(F.lit(REST_ORIGIN)),
     ).drop("__origin_code")
 
-    columns = [*PANEL_COLUMNS, COST_MARKER] if keep_cost_marker else list(PANEL_COLUMNS)
+    columns = [c for c in PANEL_COLUMNS if costs is not None or c not in COST_VALUE_COLUMNS]
+    if keep_cost_marker:
+        columns.append(COST_MARKER)
     if keep_cost_marker:
         panel = panel.withColumn(COST_MARKER, F.coalesce(F.col(COST_MARKER), F.lit(False)))
     return panel.select(*columns)

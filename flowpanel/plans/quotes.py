@@ -59,7 +59,7 @@ COST_COLUMNS = (
 )
 
 # A well-formed area code: three upper-case letters, then optional digits.
-CODE_PATTERN = r"^[A-Z]{3}[0-9]*$"
+CODE_PATTERN = r"^[A-Z]{3}[0-9]*\z"
 
 
 def quote_order() -> Column:

@@ -83,6 +83,12 @@ class Study:
             keep_cost_marker=keep_cost_marker,
         )
 
+    @property
+    def panel_without_costs(self) -> DataFrame:
+        """The panel's rows without its cost columns, for jobs that need no
+        prices: the quotes, by far the largest input, are then never read."""
+        return pan.regional_panel(self.flows, self.stock, self.indicators, None, self.region)
+
     @property
     def model_panel(self) -> DataFrame:
         return pan.model_panel(self.panel())

@@ -279,8 +279,8 @@ SURVEY_NUMBER_COLUMNS = (
     "cc2_lcu_amount", "cc2_denomination_amount", "cc2_lcu_fee", "cc2_lcu_fx_rate",
     "cc2_fx_margin", "cc2_total_cost_pct", "inter_lcu_bank_fx",
 )
-# Rows a split may hold: the position key keeps this many values per split.
-POSITION_BITS = 26
+# Positions that one file may use: more than a file of 16 TiB has bytes.
+FILE_POSITIONS = 1 << 44
 
 
 def snake_case(header: str) -> str:
@@ -290,10 +290,9 @@ def snake_case(header: str) -> str:
 
 
 def _missing_to_null(name: str):
-    """Empty and ``NA`` fields are missing; other text is kept as written,
-    spaces included."""
-    text = F.col(f"`{name}`")
-    return F.when(~F.trim(text).isin("", "NA"), text)
+    """The field without outer spaces; empty and ``NA`` fields are missing."""
+    text = F.trim(F.col(f"`{name}`"))
+    return F.when(~text.isin("", "NA"), text)
 
 
 def read_survey_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -301,13 +300,14 @@ def read_survey_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     Each file is read on its own, since files may order their columns
     differently, then the files are stacked by column name. ``line_no`` is
-    a position key that increases with the row's place in its file: the
-    split's byte offset in the file, then the row's place in the split
-    (a split holds fewer than 2**26 rows). Quotes of one file therefore sort
-    in file order without any shuffle.
+    unique over all files and increases with the file's place in ``paths`` and
+    the row's place in its file: a row's place in its split is added to the
+    byte at which the split starts, and since every row has a byte or more,
+    no later split can reach the same position. Quotes sort in file order by
+    it without any shuffle.
     """
     parts = []
-    for path in paths:
+    for ordinal, path in enumerate(paths):
         raw = (
             spark.read.option("header", True)
             .option("inferSchema", False)
@@ -319,8 +319,10 @@ def read_survey_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             *[_missing_to_null(c).alias(snake_case(c)) for c in raw.columns],
             F.col("_metadata.file_name").alias("file_name"),
             (
-                F.shiftleft(F.col("_metadata.file_block_start"), POSITION_BITS)
-                + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+                F.lit(ordinal * FILE_POSITIONS)
+                + F.col("_metadata.file_block_start")
+                # The row's place in its partition, which is one split of the file.
+                + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
             ).alias("line_no"),
         )
         parts.append(renamed)

@@ -1,9 +1,10 @@
 """Readers of the study's raw tables, stored as Parquet in one folder.
 
 Each table is ``<data_dir>/<name>.parquet``. Reads are lazy, so filters and
-column selections of later steps reach the Parquet scan. Every table is read
-with its declared schema: the reader then neither opens file footers to infer
-one nor lets a stray file change a column's type.
+column selections of later steps reach the Parquet scan. Tables are read with
+their declared schema: the reader then neither opens file footers to infer one
+nor lets a stray file change a column's type. Only the indicators, which gain
+a column every year, take their columns from the files, from all of them.
 """
 
 from __future__ import annotations
@@ -16,19 +17,11 @@ PRICE_QUOTES = "price_quotes"
 REGION_MEMBERS = "region_members"
 ACCESS_POINT_GROUPS = "access_point_groups"
 
-# First and last year of the indicator series; each year has a column yr_<year>.
-INDICATOR_FIRST_YEAR, INDICATOR_LAST_YEAR = 1960, 2019
-
 SCHEMAS = {
     MATRIX_CELLS: (
         "file_name string, sheet_row bigint, sheet_col int, sender_name string, "
         "sender_code string, receiver_header string, cell_text string"
     ),
-    INDICATOR_ROWS: ", ".join([
-        "country_name string, country_code string, indicator_name string, indicator_code string",
-        *[f"yr_{y} double" for y in range(INDICATOR_FIRST_YEAR, INDICATOR_LAST_YEAR + 1)],
-        "trailing_blank string",
-    ]),
     PRICE_QUOTES: (
         "line_no bigint, file_name string, period string, source_code string, source_name string, "
         "destination_code string, destination_name string, firm_name string, firm_type string, "
@@ -48,7 +41,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:

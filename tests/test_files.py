@@ -163,7 +163,11 @@ def test_survey_csv_round_trip(spark, data_root, scratch):
     assert len(got) == len(rows)
 
     def clean(r):
-        return tuple(None if isinstance(v, float) and math.isnan(v) else v for v in (r[c] for c in content))
+        values = [r[c].strip(" ") if isinstance(r[c], str) else r[c] for c in content]
+        return tuple(None if isinstance(v, float) and math.isnan(v) else v for v in values)
+
+    assert len({r["line_no"] for r in got}) == len(got)
+    assert all(v == v.strip(" ") for r in got for v in r if isinstance(v, str))
 
     expected_text = {(r["file_name"], clean(r)) for r in rows}
     assert {(r["file_name"], clean(r)) for r in got} <= expected_text

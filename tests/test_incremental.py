@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
+from flowpanel import jobs
 from flowpanel.plans import incremental as inc
 from flowpanel.plans import matrices as mat
 from flowpanel.plans import quotes as quo
@@ -58,40 +59,78 @@ def test_cost_store_resumes_after_stop(spark, small_dir, scratch):
     batches = inc.batches_by_file(study.quotes)
     store.apply(batches[0], study.access_groups)
     # The stopped attempt wrote its quotes but never reached the ledger.
-    half = os.path.join(scratch, "costs", "quotes", uuid.uuid4().hex)
-    quo.clean_quotes(batches[1][1], study.access_groups).write.partitionBy("year").parquet(half)
+    store.quotes.write(quo.clean_quotes(batches[1][1], study.access_groups), "stopped")
     store.apply(batches[1], study.access_groups)
     assert diff_rows(rows_of(store.current()), rows_of(study.costs)) is None
 
 
-def write_inputs(spark, source_dir, target_dir, change_year=None):
-    """Copy the five raw tables; optionally double the flows of one year."""
+def test_cost_store_takes_any_number_of_files(spark, small_dir, scratch):
+    """Four files: the first has no valid period, one attempt at the third stops midway."""
+    study = Study(spark, small_dir)
+    part = F.pmod(F.col("line_no"), F.lit(3)).cast("string")
+    quotes = study.quotes.where("line_no % 5 = 0").withColumn("file_name", F.concat(F.lit("survey_"), part))
+    undated = quotes.where("line_no % 7 = 0").withColumns({"file_name": F.lit("a"), "period": F.lit("unknown")})
+    quotes = quotes.unionAll(undated.withColumn("line_no", -F.col("line_no") - 1))
+    store = inc.AnnualCostStore(spark, os.path.join(scratch, "costs"))
+    batches = inc.batches_by_file(quotes)
+    assert [name for name, _ in batches] == ["a", "survey_0", "survey_1", "survey_2"]
+    for name, rows in batches:
+        if name == "survey_1":
+            store.quotes.write(quo.clean_quotes(rows, study.access_groups), "stopped")
+        assert store.apply((name, rows), study.access_groups)
+    expected = quo.annual_corridor_costs(quo.clean_quotes(quotes, study.access_groups))
+    assert diff_rows(rows_of(store.current()), rows_of(expected)) is None
+
+
+def test_cost_store_rewrites_only_touched_years(spark, small_dir, scratch):
+    study = Study(spark, small_dir)
+    store = inc.AnnualCostStore(spark, os.path.join(scratch, "costs"))
+    of_2015 = F.col("period").startswith("2015")
+    store.apply(("all others", study.quotes.where(~of_2015)), study.access_groups)
+    store.apply(("2015", study.quotes.where(of_2015)), study.access_groups)
+    # Malformed periods have no year and are kept under None.
+    assert set(store.ledger.rows()[-1]["years"]) - {None} == {2015}
+    assert diff_rows(rows_of(store.current()), rows_of(study.costs)) is None
+
+
+def write_inputs(spark, source_dir, target_dir, change):
+    """Copy the five raw tables, the matrix cells after ``change``."""
     for name in ("matrix_cells", "indicator_rows", "price_quotes", "region_members", "access_point_groups"):
         df = tables.read_table(spark, source_dir, name)
-        if name == "matrix_cells" and change_year is not None:
-            year = mat.matrix_year(F.col("file_name"))
-            doubled = F.when(
-                F.col("file_name").startswith(mat.REMITTANCE_PREFIX) & (year == change_year),
-                (mat.parse_decimal("cell_text") * 2).cast("string"),
-            ).otherwise(F.col("cell_text"))
-            df = df.withColumn("cell_text", doubled)
-        df.write.parquet(tables.table_path(target_dir, name))
-
-
-def test_panel_refresh_replaces_only_changed_years(spark, small_dir, scratch):
-    old_dir, new_dir = os.path.join(scratch, "old"), os.path.join(scratch, "new")
-    write_inputs(spark, small_dir, old_dir)
-    write_inputs(spark, small_dir, new_dir, change_year=2016)
+        (change(df) if name == "matrix_cells" else df).write.parquet(tables.table_path(target_dir, name))
+
+
+def test_panel_refresh_finds_the_changed_years(spark, small_dir, scratch):
+    def flows_of(year):
+        return F.col("file_name").startswith(f"{mat.REMITTANCE_PREFIX}{year}")
+
+    doubled = F.when(flows_of(2016), (mat.parse_decimal("cell_text") * 2).cast("string")).otherwise(F.col("cell_text"))
+    changes = {
+        "old": lambda cells: cells,
+        "doubled": lambda cells: cells.withColumn("cell_text", doubled),
+        "emptied": lambda cells: cells.where(~flows_of(2016)),
+        "undated": lambda cells: cells.where(~flows_of(2016)).unionAll(cells.where(flows_of(2015)).withColumn(
+            "file_name", F.lit(f"{mat.REMITTANCE_PREFIX}draft.xlsx"))),
+    }
+    expected = {"old": {2014, 2015, 2016, 2017}, "undated": {None}}
     store = inc.PanelStore(spark, os.path.join(scratch, "panel"))
-    store.refresh(Study(spark, old_dir), None)
-    before = store.current()
-    kept_2015 = rows_of(before.where("year = 2015"))
-    store.refresh(Study(spark, new_dir), [2016])
-    after = store.current()
-    assert diff_rows(rows_of(after.where("year = 2015")), kept_2015) is None
-    assert diff_rows(rows_of(after), rows_of(Study(spark, new_dir).panel())) is None
-    store.refresh(Study(spark, new_dir), [2016])
-    assert diff_rows(rows_of(store.current()), rows_of(Study(spark, new_dir).panel())) is None
+    for name, change in changes.items():
+        folder = os.path.join(scratch, name)
+        write_inputs(spark, small_dir, folder, change)
+        study = Study(spark, folder)
+        assert set(store.refresh(study)) == expected.get(name, {2016})
+        panel = study.panel()
+        assert diff_rows(rows_of(store.current(panel.schema)), rows_of(panel)) is None
+        assert store.refresh(study) == []
+
+
+@pytest.mark.parametrize("job", [
+    "inflow_trend", "received_by_origin", "received_by_origin_by_year", "received_share_of_gdp",
+    "received_share_of_gdp_by_year", "main_source", "main_source_by_year", "panel_index_audit",
+])
+def test_jobs_without_costs_read_no_quotes(spark, small_dir, job):
+    files = getattr(jobs, job)(spark, small_dir).inputFiles()
+    assert files and not any("price_quotes" in f for f in files)
 
 
 def test_stream_rollup_with_restart_counts_each_quote_once(spark, small_dir, scratch):

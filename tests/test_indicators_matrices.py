@@ -2,9 +2,11 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from flowpanel.plans import indicators as ind
 from flowpanel.plans import matrices as mat
+from flowpanel.sources import tables
 
 YEARS = [f"yr_{y}" for y in range(1999, 2020)]
 SCHEMA = "country_name string, country_code string, indicator_name string, indicator_code string, " + ", ".join(
@@ -80,3 +82,12 @@ def test_edges_flows_and_lookup(spark):
     audit = {r["file_name"][:30]: r for r in mat.matrix_cell_audit(cells).collect()}
     a = audit["bilateralremittancematrix2017A"]
     assert (a["cells"], a["numeric_cells"], a["token_cells"], a["bad_cells"], a["rows_without_code"]) == (4, 2, 1, 1, 1)
+
+
+def test_later_years_of_the_indicators_are_read(spark, data_root, scratch):
+    rows = tables.indicator_rows(spark, f"{data_root}/sf0.001")
+    rows.write.parquet(tables.table_path(scratch, "indicator_rows"))
+    later = rows.withColumn("yr_2020", F.lit(7.5))
+    later.write.mode("append").parquet(tables.table_path(scratch, "indicator_rows"))
+    found = ind.indicator_rows_long(tables.indicator_rows(spark, scratch)).where("year = 2020 and value = 7.5")
+    assert found.count() == ind.kept_indicator_rows(later).count()
