@@ -215,7 +215,8 @@ def near_duplicate_groups(
     )
     leaders = with_words.join(classed.where("id = class").select("id").distinct(), "id", "left_semi")
     shared = write_table(_shared_buckets(_buckets(leaders)), join_path(folder, "buckets"))
-    met = shared.select("id").distinct()
+    # Stored, so that Spark knows the size of the ids when it plans their joins with the texts.
+    met = write_table(shared.select("id").distinct(), join_path(folder, "met"))
     met_texts = write_table(
         texts.join(met, "id", "left_semi").dropDuplicates(["id"]), join_path(folder, "texts")
     )
