@@ -14,12 +14,15 @@ from flowpanel.functions.columns import corridor_id
 from flowpanel.operators.panel_stats import panel_dimensions as _panel_dimensions
 from flowpanel.operators.panel_stats import panel_index_audit as _panel_index_audit
 from flowpanel.operators.profiling import describe_numeric, describe_numeric_by, missing_profile
+from flowpanel.plans import flow_costs
 from flowpanel.plans import incremental as inc
 from flowpanel.plans import indicators as ind
 from flowpanel.plans import matrices as mat
 from flowpanel.plans import models as mod
 from flowpanel.plans import panel as pan
+from flowpanel.plans import quarterly
 from flowpanel.plans import quotes as quo
+from flowpanel.plans import repairs
 from flowpanel.plans import reports as rep
 from flowpanel.plans.study import Study
 from flowpanel.session import join_path, new_run_folder, storage_root
@@ -116,6 +119,37 @@ def annual_corridor_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(Study(spark, data_dir).costs, join_path(folder, "annual_costs"))
 
 
+def cheapest_firms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corridor, quarter and amount: the cheapest firms against the average."""
+    return quarterly.cheapest_firms(Study(spark, data_dir).quotes)
+
+
+def matched_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly cost index over services priced in two quarters in a row."""
+    return quarterly.matched_cost_index(Study(spark, data_dir).quotes)
+
+
+def key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs for codes and names that match nothing; stores them."""
+    study = Study(spark, data_dir)
+    folder = new_run_folder(spark, "key-repairs")
+    return write_table(
+        repairs.key_repairs(study.cells, study.quotes, study.lookup), join_path(folder, "repairs")
+    )
+
+
+def remittance_cost_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receiver and year: what senders paid, weighted by the money sent."""
+    study = Study(spark, data_dir)
+    return flow_costs.remittance_cost_burden(study.flows, study.costs, study.region)
+
+
+def panel_filled_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional flows with stock and ownership filled between survey years."""
+    study = Study(spark, data_dir)
+    return flow_costs.panel_filled_years(study.flows, study.stock, study.indicators, study.region)
+
+
 # --- panel ------------------------------------------------------------------
 
 def build_and_store_panel(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
