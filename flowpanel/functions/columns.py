@@ -79,14 +79,6 @@ def membership_flag(c: Column | str, values: Iterable[str]) -> Column:
     return F.when(col_of(c).isin(list(values)), F.lit(1)).otherwise(F.lit(0))
 
 
-def label_by_membership(
-    c: Column | str, values_or_column, inside: str, outside: str
-) -> Column:
-    """``inside`` when the value is in the set, ``outside`` otherwise."""
-    cond = col_of(c).isin(list(values_or_column)) if not isinstance(values_or_column, Column) else values_or_column
-    return F.when(cond, F.lit(inside)).otherwise(F.lit(outside))
-
-
 def map_labels(c: Column | str, mapping: Mapping[str, str], keep_unlisted: bool = True) -> Column:
     """Replace values by their label; unlisted values stay (or become NULL)."""
     c = col_of(c)

@@ -110,7 +110,7 @@ def quote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_quotes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes repeated under a later line number, with the first line."""
-    return quo.duplicate_quotes(Study(spark, data_dir).quotes)
+    return quo.duplicate_quotes(Study(spark, data_dir).quotes, new_run_folder(spark, "duplicate-quotes"))
 
 
 def annual_corridor_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,12 +27,6 @@ def sum_or_zero(c: Column | str) -> Column:
     return F.coalesce(F.sum(col_of(c)), F.lit(0.0))
 
 
-def strict_mean(c: Column | str) -> Column:
-    """Mean that is NULL as soon as one input is NULL."""
-    c = col_of(c)
-    return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
-
-
 def complete_case_groups(
     df: DataFrame, keys: Sequence[str], measure: str, agg: str = "sum"
 ) -> DataFrame:

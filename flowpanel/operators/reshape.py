@@ -1,5 +1,4 @@
-"""Reshaping: long to wide without silent aggregation, and one-row tables
-to rows."""
+"""Reshaping from long to wide without silent aggregation."""
 
 from __future__ import annotations
 
@@ -46,8 +45,3 @@ def pivot_unique(
             f"THEN CAST(raise_error({message}) AS DOUBLE) ELSE {hi} END"
         ).alias(target))
     return df.groupBy(*ids).agg(*exprs)
-
-
-def rows_of_struct_columns(df: DataFrame, structs: Sequence[Column]) -> DataFrame:
-    """Turn a one-row table into one row per struct (``inline``)."""
-    return df.select(F.inline(F.array(*structs)))

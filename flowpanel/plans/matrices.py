@@ -94,23 +94,26 @@ def receiver_lookup(cells: DataFrame, year: int = LOOKUP_YEAR) -> DataFrame:
     )
 
 
+def header_lookup(edges: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The lookup cut to the names that occur as receiver headers, so that it
+    has as many names as the matrices have columns, however many senders
+    there are."""
+    headers = edges.where(F.col("kind") == REMITTANCE).select(F.col("receiver_name").alias("__header")).distinct()
+    return lookup.join(headers, lookup["receiver_name"] == headers["__header"], "left_semi")
+
+
 def remittance_flows(edges: DataFrame, lookup: DataFrame) -> DataFrame:
     """Remittance edges with their receiver code.
 
-    The lookup has one row per sending area, so it grows with the senders,
-    while the join key, the receiver header, takes only as many values as
-    the matrices have columns. A sort-merge join on so few keys would put
-    each receiver's rows in one task. Instead the lookup is first cut to
-    the names that occur as receiver headers, which bounds it by the number
-    of receiving countries; Spark then broadcasts it by its measured size
-    and the flows stream through a hash join without a shuffle.
+    The join key takes only as many values as the matrices have columns, so
+    a sort-merge join would put each receiver's rows in one task. Pass the
+    stored ``header_lookup``: Spark knows the size of a stored table when it
+    plans the join, broadcasts it, and the flows are not shuffled.
     """
     flows = edges.where(F.col("kind") == REMITTANCE).select(
         "sender_name", "sender_code", "receiver_name", "year", F.col("value").alias("amount")
     )
-    headers = flows.select(F.col("receiver_name").alias("__header")).distinct()
     codes = lookup.withColumnRenamed("receiver_name", "__name")
-    codes = codes.join(headers, codes["__name"] == headers["__header"], "left_semi")
     joined = flows.join(codes, flows["receiver_name"] == codes["__name"], "left")
     return joined.select(
         "sender_name", "sender_code", "receiver_name", "receiver_code", "year", "amount"

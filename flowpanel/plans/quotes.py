@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from flowpanel.functions.columns import membership_flag, nan_to_null, year_of_period
 from flowpanel.operators.aggregate import first_values, last_values
 from flowpanel.operators.quantiles import group_quantiles
+from flowpanel.session import join_path
+from flowpanel.sources.sinks import write_table
 
 # Access point labels flagged as mobile-only, and as several channels
 # including a mobile phone.
@@ -157,7 +159,7 @@ def _content_hash(df: DataFrame, columns: list[str]) -> Column:
     return F.xxhash64(*parts)
 
 
-def duplicate_quotes(quotes: DataFrame) -> DataFrame:
+def duplicate_quotes(quotes: DataFrame, folder: str) -> DataFrame:
     """Quotes equal to an earlier one in every column but the line number.
 
     Most quotes are unique, so the wide comparison runs only where it can
@@ -168,9 +170,11 @@ def duplicate_quotes(quotes: DataFrame) -> DataFrame:
     NULL equals NULL and Spark normalises NaN), and the candidates are
     joined back to it on the same two keys. The hash only narrows the
     search: equality of the content decides, so a hash collision cannot
-    report a false copy. A large set of copies is combined map-side in both
-    aggregates and split by adaptive skew-join handling in the join, never
-    gathered in one task.
+    report a false copy.
+
+    The candidates and the first lines are stored in ``folder``, so the
+    search runs once, and the last join reads two plain tables, which lets
+    adaptive execution split a large set of copies over several tasks.
     """
     content = [c for c in quotes.columns if c != "line_no"]
     keyed = quotes.select(
@@ -181,13 +185,14 @@ def duplicate_quotes(quotes: DataFrame) -> DataFrame:
     repeated = (
         keyed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2).select("__h")
     )
-    candidates = keyed.join(repeated, "__h", "left_semi")
+    candidates = write_table(keyed.join(repeated, "__h", "left_semi"), join_path(folder, "candidates"))
     firsts = (
         candidates.groupBy("__h", "__content")
         .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("__copies"))
         .where(F.col("__copies") >= 2)
         .drop("__copies")
     )
+    firsts = write_table(firsts, join_path(folder, "firsts"))
     joined = candidates.join(firsts, ["__h", "__content"], "inner")
     return joined.where(F.col("line_no") != F.col("first_line_no")).select("line_no", "first_line_no")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flowpanel.plans.matrices import REMITTANCE, matrix_kind
 
 # Spaces, tabs, line breaks and no-break spaces at either end of a text.
-OUTER_SPACE = r"^[ \t\r\n ]+|[ \t\r\n ]+\z"
+OUTER_SPACE = r"^[ \t\r\n\xA0]+|[ \t\r\n\xA0]+\z"
 
 
 def _folded(text: Column) -> Column:

@@ -1,10 +1,11 @@
-"""The study's tables as lazy plans over the raw tables of one folder.
+"""The study's tables as plans over the raw tables of one folder.
 
 ``Study`` reads the five raw tables once per session object and composes
-the plans of ``matrices``, ``indicators``, ``quotes`` and ``panel``. Nothing
-runs until an action; each property returns a fresh lazy DataFrame, so
-Catalyst prunes columns and pushes filters down to the Parquet scans of
-whichever job uses it.
+the plans of ``matrices``, ``indicators``, ``quotes`` and ``panel``. Only
+the small table of receiver codes is stored, when the flows are first used;
+nothing else runs until an action. Each property returns a fresh lazy
+DataFrame, so Catalyst prunes columns and pushes filters down to the Parquet
+scans of whichever job uses it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from flowpanel.plans import indicators as ind
 from flowpanel.plans import matrices as mat
 from flowpanel.plans import panel as pan
 from flowpanel.plans import quotes as quo
+from flowpanel.session import new_run_folder
 from flowpanel.sources import tables
+from flowpanel.sources.sinks import write_table
 
 
 class Study:
@@ -57,9 +60,15 @@ class Study:
     def lookup(self) -> DataFrame:
         return mat.receiver_lookup(self.cells)
 
+    @cached_property
+    def header_lookup(self) -> DataFrame:
+        """The receiver codes the flows need, stored once per study."""
+        folder = new_run_folder(self.spark, "receiver-codes")
+        return write_table(mat.header_lookup(self.edges, self.lookup), folder)
+
     @property
     def flows(self) -> DataFrame:
-        return mat.remittance_flows(self.edges, self.lookup)
+        return mat.remittance_flows(self.edges, self.header_lookup)
 
     @property
     def stock(self) -> DataFrame:

@@ -1,11 +1,14 @@
 """Indicator reshaping and matrix edges on hand-built rows."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowpanel.plans import indicators as ind
 from flowpanel.plans import matrices as mat
+from flowpanel.plans.study import Study
 from flowpanel.sources import tables
 
 YEARS = [f"yr_{y}" for y in range(1999, 2020)]
@@ -91,3 +94,16 @@ def test_later_years_of_the_indicators_are_read(spark, data_root, scratch):
     later.write.mode("append").parquet(tables.table_path(scratch, "indicator_rows"))
     found = ind.indicator_rows_long(tables.indicator_rows(spark, scratch)).where("year = 2020 and value = 7.5")
     assert found.count() == ind.kept_indicator_rows(later).count()
+
+
+def test_flows_are_not_shuffled_for_their_receiver_codes(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Far below the size of the matrix table.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        plan = Study(spark, data_dir).flows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan

@@ -74,13 +74,13 @@ def test_quote_validation_reasons(spark, groups):
     ]
 
 
-def test_duplicate_quotes_with_nulls_and_nan(spark):
+def test_duplicate_quotes_with_nulls_and_nan(spark, scratch):
     base = dict(period="2017_1Q", firm_type=None, fee=float("nan"))
     quotes = quote_rows(spark, [
         dict(line_no=5, **base), dict(line_no=3, **base), dict(line_no=9, **base),
         dict(line_no=4, period="2017_2Q"),
     ])
-    got = sorted(tuple(r) for r in quo.duplicate_quotes(quotes).collect())
+    got = sorted(tuple(r) for r in quo.duplicate_quotes(quotes, scratch).collect())
     assert got == [(5, 3), (9, 3)]
 
 

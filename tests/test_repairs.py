@@ -12,7 +12,7 @@ def test_outer_space_and_case_are_repaired_unless_ambiguous(spark):
     )
     file = "bilateralremittancematrix2017.xlsx"
     cells = spark.createDataFrame(
-        [(file, "A", "mali"), (file, None, "kenya"), ("other.xlsx", "A", "kenya"), (file, "A", "KENYA\t")],
+        [(file, "A", "mali"), (file, None, "kenya"), ("other.xlsx", "A", "kenya"), (file, "A", "KENYA\u00a0\t")],
         "file_name string, sender_code string, receiver_header string",
     )
     rows = {tuple(r) for r in key_repairs(cells, quotes, lookup).collect()}
@@ -20,5 +20,5 @@ def test_outer_space_and_case_are_repaired_unless_ambiguous(spark):
         ("source_code", " ken\n", 2, "KEN"),
         ("destination_code", "K EN", 1, None),
         ("receiver_header", "mali", 1, None),
-        ("receiver_header", "KENYA\t", 1, "Kenya"),
+        ("receiver_header", "KENYA\u00a0\t", 1, "Kenya"),
     }
