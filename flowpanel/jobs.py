@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from flowpanel.functions.columns import corridor_id
 from flowpanel.operators.panel_stats import panel_dimensions as _panel_dimensions
 from flowpanel.operators.panel_stats import panel_index_audit as _panel_index_audit
-from flowpanel.operators.profiling import describe_numeric, describe_numeric_by, missing_profile
+from flowpanel.operators.profiling import (
+    describe_numeric,
+    describe_numeric_by,
+    missing_profile,
+    numeric_columns,
+)
 from flowpanel.plans import flow_costs
 from flowpanel.plans import incremental as inc
 from flowpanel.plans import indicators as ind
@@ -119,6 +124,11 @@ def annual_corridor_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(Study(spark, data_dir).costs, join_path(folder, "annual_costs"))
 
 
+def cost_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each survey file changes the annual corridor costs known before it."""
+    return quo.cost_revisions(Study(spark, data_dir).clean_quotes)
+
+
 def cheapest_firms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corridor, quarter and amount: the cheapest firms against the average."""
     return quarterly.cheapest_firms(Study(spark, data_dir).quotes)
@@ -274,10 +284,18 @@ def quotes_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_profile(Study(spark, data_dir).quotes)
 
 
+def _numeric_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric panel columns, computed once and stored."""
+    panel = Study(spark, data_dir).panel()
+    return write_table(
+        panel.select(*numeric_columns(panel)), join_path(new_run_folder(spark, "numeric-panel"), "panel")
+    )
+
+
 def panel_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of the numeric panel columns; stores them."""
     folder = new_run_folder(spark, "describe")
-    stats = describe_numeric(Study(spark, data_dir).panel())
+    stats = describe_numeric(_numeric_panel(spark, data_dir))
     return write_table(stats, join_path(folder, "describe_numeric"))
 
 
@@ -290,7 +308,7 @@ def panel_describe_numeric_by_year(spark: SparkSession, data_dir: str) -> DataFr
     """Descriptive statistics of the numeric panel columns per panel year,
     to see whether prices and flows drift over the period; stores them."""
     folder = new_run_folder(spark, "describe-by-year")
-    stats = describe_numeric_by(Study(spark, data_dir).panel(), "year")
+    stats = describe_numeric_by(_numeric_panel(spark, data_dir), "year")
     return write_table(stats, join_path(folder, "describe_numeric_by_year"))
 
 
@@ -360,6 +378,20 @@ def model_fee_margin_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return mod.by_origin_table(spark, mod.fit_by_origin(panel, "model_fee_margin"))
 
 
+def model_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic models with corridor-clustered errors and with year effects."""
+    return mod.robustness(_model_panel_once(spark, data_dir))
+
+
+def model_leave_out_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic models without each receiving country in turn, to see
+    whether one country drives the result."""
+    panel = _materialized(
+        Study(spark, data_dir).model_panel.select(*mod.MODEL_INPUT_COLUMNS, "receiver_code")
+    )
+    return mod.leave_out_receivers(panel)
+
+
 def model_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics of all six models over one materialised model panel.
 

@@ -1,12 +1,11 @@
-"""Join helpers: null-safe equi-joins, role suffixes and broadcasts.
+"""Join helpers: null-safe equi-joins and role suffixes.
 
 Joins carry no broadcast hint by default. Spark broadcasts a side only when
 its size is below ``spark.sql.autoBroadcastJoinThreshold``: statically from
 the plan's size estimate (an upper bound for scans, filters and
 aggregates), and again at run time under adaptive execution, from the
 measured size of the side's shuffle output. A side above the threshold is
-sort-merge joined, with adaptive skew splitting. An explicit hint is only
-given to tables built on the driver from a list whose length is known.
+sort-merge joined, with adaptive skew splitting.
 """
 
 from __future__ import annotations
@@ -17,15 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a driver-built table that gets an explicit hint.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_known_size(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast for a table whose row count ``rows`` is known
-    (built on the driver from a list); larger tables get no hint."""
-    return F.broadcast(df) if rows <= max_rows else df
-
 
 def null_safe_condition(
     left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]

@@ -1,11 +1,9 @@
 """Column profiles: missing values and descriptive statistics.
 
-Both read their input once. The missing-value profile is one global
-aggregate whose single result row is turned into one row per column. The
-descriptive statistics unpivot the numeric columns into (column, value)
-rows and aggregate per column, so each column's statistics are combined in
-its own task after map-side partial aggregation. Exact quartiles come from
-``operators.quantiles``, which never gathers a column in one task.
+Each profile is one wide aggregate whose result row is turned into one row
+per column, so every column is combined map-side in the same pass. Exact
+quartiles come from ``operators.quantiles``, which never gathers a column in
+one task.
 """
 
 from __future__ import annotations
@@ -16,13 +14,10 @@ from pyspark.sql import types as T
 
 from flowpanel.functions.columns import round_half_even
 from flowpanel.operators.aggregate import null_counts
-from flowpanel.operators.joins import broadcast_known_size
-from flowpanel.operators.quantiles import exact_quantiles
+from flowpanel.operators.joins import left_join_null_safe
+from flowpanel.operators.quantiles import group_quantiles
 from flowpanel.operators.ranking import position_by
-from flowpanel.session import storage_root
 
-STAT_COLUMNS = ("column_name", "n", "mean", "sd", "min", "max")
-STAT_SCHEMA = "column_name string, n bigint, mean double, sd double, min double, max double"
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 # Relative rank error of approximate quartiles: accuracy 10,000 gives at most
 # n / 10,000 ranks of error, well inside 1% of n.
@@ -63,73 +58,15 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe_numeric(df: DataFrame, approx: bool = False, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Per numeric column, over its non-NULL, non-NaN values: n, mean,
     sample standard deviation (NULL when n < 2), min, 25th and 75th
-    percentile and max.
+    percentile and max, in column order.
 
     Exact quartiles interpolate linearly between order statistics
-    (position 1 + q * (n - 1)); the unpivoted values are checkpointed once
-    and narrowed in a few passes (``exact_quantiles``). ``approx`` uses
-    ``percentile_approx`` in the same single aggregate instead, whose memory
-    is bounded by ``accuracy`` and whose rank error is at most n / ``accuracy``.
+    (position 1 + q * (n - 1)) and read ``df`` a second time, so pass a
+    stored table. ``approx`` takes ``percentile_approx`` in the same single
+    aggregate instead, whose memory is bounded by ``accuracy`` and whose rank
+    error is at most n / ``accuracy``.
     """
-    spark = df.sparkSession
-    names = numeric_columns(df)
-    order = {name: i for i, name in enumerate(names)}
-    longer = df.select(
-        *[F.col(f"`{n}`").cast("double").alias(n) for n in names]
-    ).unpivot([], names, "column_name", "value")
-    values = longer.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    value = F.col("value")
-    aggregates = [
-        F.count(F.lit(1)).alias("n"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("sd"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-    ]
-    if approx:
-        quartiles = F.percentile_approx(value, [0.25, 0.75], accuracy)
-        stats = values.groupBy("column_name").agg(*aggregates, quartiles.alias("__q")).select(
-            "column_name", "n", "mean", "sd", "min", "max",
-            F.col("__q")[0].cast("double").alias("p25"),
-            F.col("__q")[1].cast("double").alias("p75"),
-        )
-    else:
-        storage_root(spark)
-        values = values.checkpoint(eager=True)
-        # One row per column: the statistics and the figures the quantile
-        # search starts from come from one pass and pass through the driver.
-        found = values.groupBy("column_name").agg(
-            *aggregates, F.approx_count_distinct(value).alias("distinct")
-        ).collect()
-        q = exact_quantiles(
-            values, "column_name", "value", [0.25, 0.75],
-            key_stats=[(r["column_name"], r["n"], r["min"], r["max"], r["distinct"]) for r in found],
-        )
-        wide = q.groupBy("column_name").agg(
-            F.max(F.when(F.col("probability") == 0.25, F.col("quantile"))).alias("p25"),
-            F.max(F.when(F.col("probability") == 0.75, F.col("quantile"))).alias("p75"),
-        )
-        computed = spark.createDataFrame(
-            [tuple(r[c] for c in STAT_COLUMNS) for r in found], STAT_SCHEMA
-        )
-        stats = broadcast_known_size(computed, len(found)).join(wide, "column_name", "left")
-    # Columns without any value still get a row: the column list (from the
-    # schema, one row per column) is joined to the statistics.
-    columns = spark.createDataFrame(
-        [(n, i) for n, i in order.items()], "column_name string, column_order int"
-    )
-    result = broadcast_known_size(columns, len(names)).join(stats, "column_name", "left")
-    return result.select(
-        "column_name",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        "mean",
-        F.when(F.col("n") >= 2, F.col("sd")).alias("sd"),
-        "min",
-        "p25",
-        "p75",
-        "max",
-        "column_order",
-    ).orderBy("column_order").drop("column_order")
+    return _describe(df, [], approx, accuracy).orderBy("column_order").drop("column_order")
 
 
 def describe_numeric_by(
@@ -138,76 +75,43 @@ def describe_numeric_by(
     """``describe_numeric`` per value of ``by`` (NULL is its own group), for
     every numeric column but ``by``, ordered by ``by`` then column order.
 
-    Every group gets a row for every column, with n = 0 where the column
-    has no value in that group: the statistics aggregate all unpivoted rows
-    and only count the usable ones. Exact quartiles key each (group, column)
-    pair with one string, so ``exact_quantiles`` narrows all pairs together.
+    Every group gets a row for every column, with n = 0 where the column has
+    no value in that group.
     """
-    spark = df.sparkSession
-    names = [n for n in numeric_columns(df) if n != by]
-    longer = (
-        df.select(F.col(by), *[F.col(f"`{n}`").cast("double").alias(n) for n in names])
-        .unpivot([by], names, "column_name", "value")
-        .withColumn(
-            "__group",
-            F.concat_ws("\u001f", F.col("column_name"), F.coalesce(F.col(by).cast("string"), F.lit(""))),
-        )
+    stats = _describe(df, [by], approx, accuracy)
+    return stats.orderBy(F.col(by).asc_nulls_last(), "column_order").drop("column_order")
+
+
+def _describe(df: DataFrame, groups: list[str], approx: bool, accuracy: int) -> DataFrame:
+    """The statistics of every group and numeric column, with the column's position."""
+    names = [n for n in numeric_columns(df) if n not in groups]
+    no_value = F.lit(None).cast("double")
+    values = df.select(
+        *groups, *[F.nanvl(F.col(f"`{n}`").cast("double"), no_value).alias(n) for n in names]
+    )
+    # Written as SQL text, so that the plan of many columns is built in one call.
+    quartiles = ", 'quartiles', percentile_approx({0}, array(0.25, 0.75), {2})" if approx else ""
+    statistics = (
+        "named_struct('column_order', {1}, 'n', count({0}), 'mean', avg({0}), 'sd', stddev_samp({0}), "
+        "'min', min({0}), 'max', max({0})" + quartiles + ")"
+    )
+    per_column = ", ".join(statistics.format(f"`{n}`", i, accuracy) for i, n in enumerate(names))
+    stats = (
+        values.groupBy(*groups)
+        .agg(F.expr(f"array({per_column})").alias("__columns"))
+        .select(*groups, F.inline("__columns"))
+        .withColumn("column_name", F.lit(names)[F.col("column_order")])
     )
-    if not approx:
-        storage_root(spark)
-        longer = longer.checkpoint(eager=True)
-    usable = F.col("value").isNotNull() & ~F.isnan("value")
-    value = F.when(usable, F.col("value"))
-    aggregates = [
-        F.count_if(usable).alias("n"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("sd"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-    ]
-    keys = [by, "column_name", "__group"]
     if approx:
-        quartiles = F.percentile_approx(value, [0.25, 0.75], accuracy)
-        stats = longer.groupBy(*keys).agg(*aggregates, quartiles.alias("__q")).select(
-            *keys, "n", "mean", "sd", "min", "max",
-            F.col("__q")[0].cast("double").alias("p25"),
-            F.col("__q")[1].cast("double").alias("p75"),
-        )
+        stats = stats.withColumns({"p25": F.col("quartiles")[0], "p75": F.col("quartiles")[1]})
     else:
-        # One row per group and column (groups are the few values of ``by``):
-        # the statistics and the quantile search's starting figures come
-        # from one pass and pass through the driver.
-        found = longer.groupBy(*keys).agg(
-            *aggregates, F.approx_count_distinct(value).alias("distinct")
-        ).collect()
-        q = exact_quantiles(
-            longer.where(usable), "__group", "value", [0.25, 0.75],
-            key_stats=[(r["__group"], r["n"], r["min"], r["max"], r["distinct"]) for r in found],
-        )
-        wide = q.groupBy("__group").agg(
-            F.max(F.when(F.col("probability") == 0.25, F.col("quantile"))).alias("p25"),
-            F.max(F.when(F.col("probability") == 0.75, F.col("quantile"))).alias("p75"),
+        keys = [*groups, "column_name"]
+        found = group_quantiles(
+            values.unpivot(groups, names, "column_name", "value"), keys, "value", [0.25, 0.75]
         )
-        by_type = df.schema[by].dataType.simpleString()
-        computed = spark.createDataFrame(
-            [(r[by], r["column_name"], r["__group"], *[r[c] for c in STAT_COLUMNS[1:]]) for r in found],
-            f"`{by}` {by_type}, column_name string, __group string, n bigint, mean double, "
-            "sd double, min double, max double",
-        )
-        stats = broadcast_known_size(computed, len(found)).join(wide, "__group", "left")
-    columns = spark.createDataFrame(
-        [(n, i) for i, n in enumerate(names)], "column_name string, column_order int"
-    )
-    result = stats.join(broadcast_known_size(columns, len(names)), "column_name")
-    return result.select(
-        by,
-        "column_name",
-        F.col("n").cast("long").alias("n"),
-        "mean",
-        F.when(F.col("n") >= 2, F.col("sd")).alias("sd"),
-        "min",
-        "p25",
-        "p75",
-        "max",
-        "column_order",
-    ).orderBy(F.col(by).asc_nulls_last(), "column_order").drop("column_order")
+        wide = found.groupBy(*keys).agg(*[
+            F.max(F.when(F.col("probability") == p, F.col("quantile"))).alias(name)
+            for p, name in ((0.25, "p25"), (0.75, "p75"))
+        ])
+        stats = left_join_null_safe(stats, wide, [(k, k) for k in keys])
+    return stats.select(*groups, "column_name", "n", "mean", "sd", "min", "p25", "p75", "max", "column_order")

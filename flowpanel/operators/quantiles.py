@@ -1,207 +1,19 @@
-"""Exact quantiles of many columns, computed without gathering a column.
+"""Exact quantiles of many groups, computed without gathering a group.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in the
-task that finishes the group, so a column of billions of values would end
-in one task. Here each wanted order statistic (the value at rank k of one
-column) is found by narrowing a value interval that is known to hold it:
-
-1. One aggregate per column gives n, min, max and an approximate distinct
-   count. Every target rank starts with the interval [min, max].
-2. While an interval still holds more than ``max_distinct`` distinct values,
-   one pass computes a grid of approximate quantiles of the rows inside it
-   (bounded memory per group, map-side combined) and a second pass counts
-   the rows below and inside the narrower interval cut from that grid. Each
-   round shrinks an interval's rank range about ``grid`` times.
-3. A last pass collapses the rows of each interval to (value, count) pairs,
-   whose running count over a window per target gives every value its exact
-   rank range; the window holds at most ``max_distinct`` values.
-
-Only the targets (a handful per column) reach the driver between passes.
-A value that holds a large share of a column is collapsed by the grouping
-before any window sees it.
+task that finishes the group, so a group of billions of values would end in
+one task. Here the values are ranked over range partitions instead.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowpanel.operators.joins import broadcast_known_size
 from flowpanel.session import storage_root
 
-# Largest number of distinct values one target's final window may hold.
-MAX_DISTINCT = 100_000
-# Approximate quantiles per refinement round, and their accuracy: the rank
-# error of each grid point is at most 1 / (10 * GRID) of the rows inside.
-GRID = 1_000
-GRID_ACCURACY = 10 * GRID
-
-TARGET_SCHEMA = "__key string, __rank long, __lo double, __hi double, __below long"
-
-
-def _targets_frame(spark, targets: dict) -> DataFrame:
-    rows = [(k, r, t["lo"], t["hi"], t["below"]) for (k, r), t in targets.items()]
-    return broadcast_known_size(spark.createDataFrame(rows, TARGET_SCHEMA), len(rows))
-
-
-def _inside(values: DataFrame, targets: DataFrame) -> DataFrame:
-    """Rows of each target's column that lie in its current interval; a row
-    appears once per target whose interval holds it."""
-    return values.join(targets, "__key").where(
-        (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
-    )
-
-
-def _refine(values: DataFrame, targets: dict, open_keys: list) -> None:
-    """One narrowing round for the targets in ``open_keys``."""
-    spark = values.sparkSession
-    current = {k: targets[k] for k in open_keys}
-    fractions = [i / GRID for i in range(1, GRID)]
-    grids = (
-        _inside(values, _targets_frame(spark, current))
-        .groupBy("__key", "__rank")
-        .agg(F.percentile_approx("__v", fractions, GRID_ACCURACY).alias("__grid"))
-        .collect()
-    )
-    proposed = {}
-    for row in grids:
-        key = (row["__key"], row["__rank"])
-        t = current[key]
-        grid = row["__grid"]
-        # Position of the target among the rows inside, as a fraction, and
-        # the grid points one step beyond it on each side.
-        f = (key[1] - t["below"]) / t["rows"]
-        i_lo = math.floor(f * GRID) - t["margin"]
-        i_hi = math.ceil(f * GRID) + t["margin"]
-        lo = grid[i_lo - 1] if i_lo >= 1 else t["lo"]
-        hi = grid[i_hi - 1] if i_hi <= GRID - 1 else t["hi"]
-        proposed[key] = {**t, "new_lo": max(lo, t["lo"]), "new_hi": min(hi, t["hi"])}
-    counted = (
-        _inside(values, _targets_frame(spark, current))
-        .join(
-            broadcast_known_size(
-                spark.createDataFrame(
-                    [(k, r, p["new_lo"], p["new_hi"]) for (k, r), p in proposed.items()],
-                    "__key string, __rank long, __new_lo double, __new_hi double",
-                ),
-                len(proposed),
-            ),
-            ["__key", "__rank"],
-        )
-        .groupBy("__key", "__rank")
-        .agg(
-            F.count_if(F.col("__v") < F.col("__new_lo")).alias("__skipped"),
-            F.count_if(F.col("__v").between(F.col("__new_lo"), F.col("__new_hi"))).alias("__rows"),
-            F.approx_count_distinct(
-                F.when(F.col("__v").between(F.col("__new_lo"), F.col("__new_hi")), F.col("__v"))
-            ).alias("__distinct"),
-        )
-        .collect()
-    )
-    for row in counted:
-        key = (row["__key"], row["__rank"])
-        p = proposed[key]
-        below = p["below"] + row["__skipped"]
-        old = targets[key]
-        if (p["new_lo"], p["new_hi"]) == (old["lo"], old["hi"]):
-            # The grid cannot cut further: its points around the target are
-            # the interval's own ends, so many rows repeat those values, and
-            # the final grouping collapses repeats. (After repeated misses the
-            # widened cut also lands here; the final window then takes the
-            # whole interval.)
-            targets[key] = {**old, "done": True}
-        elif below < key[1] <= below + row["__rows"]:
-            targets[key] = {
-                "lo": p["new_lo"], "hi": p["new_hi"], "below": below,
-                "rows": row["__rows"], "distinct": row["__distinct"], "margin": 1, "done": False,
-            }
-        else:
-            # The grid missed by more than its error bound: keep the interval
-            # and cut wider next round, up to the whole interval.
-            targets[key] = {**old, "margin": old["margin"] * 4}
-
-
-def exact_quantiles(
-    values: DataFrame,
-    key: str,
-    value: str,
-    probabilities: Sequence[float],
-    max_distinct: int = MAX_DISTINCT,
-    key_stats: Sequence[tuple] | None = None,
-) -> DataFrame:
-    """Quantiles of ``value`` per ``key``, exact, with linear interpolation
-    between order statistics: position 1 + p * (n - 1) in the sorted values.
-
-    ``values`` holds non-NULL, non-NaN values; it is scanned several times,
-    so pass a materialized table. Keys are few (one per profiled column);
-    their targets travel through the driver between passes. Returns
-    (key, probability, quantile) for every key with at least one value.
-
-    ``key_stats`` may give, per key, (key, n, min, max, approximate distinct
-    count) from an aggregate the caller runs anyway; it saves one pass.
-    """
-    spark = values.sparkSession
-    values = values.select(F.col(key).cast("string").alias("__key"), F.col(value).cast("double").alias("__v"))
-    if key_stats is None:
-        key_stats = [tuple(r) for r in values.groupBy("__key").agg(
-            F.count(F.lit(1)),
-            F.min("__v"),
-            F.max("__v"),
-            F.approx_count_distinct("__v"),
-        ).collect()]
-    targets: dict = {}
-    wanted = []
-    for k, n, lo, hi, distinct in key_stats:
-        if not n:
-            continue
-        for p in probabilities:
-            pos = 1 + p * (n - 1)
-            r_lo, r_hi = math.floor(pos), math.ceil(pos)
-            # The quantile is a weighted sum of the one or two order
-            # statistics around its position.
-            frac = pos - r_lo
-            if r_lo == r_hi:
-                wanted.append((k, float(p), r_lo, 1.0))
-            else:
-                wanted.extend([(k, float(p), r_lo, 1.0 - frac), (k, float(p), r_hi, frac)])
-            for r in (r_lo, r_hi):
-                targets[(k, r)] = {
-                    "lo": lo, "hi": hi, "below": 0, "rows": n,
-                    "distinct": distinct, "margin": 1, "done": False,
-                }
-    while True:
-        open_keys = [
-            k for k, t in targets.items()
-            if t["distinct"] > max_distinct and t["lo"] < t["hi"] and not t["done"]
-        ]
-        if not open_keys:
-            break
-        _refine(values, targets, open_keys)
-
-    frame = _targets_frame(spark, targets)
-    counts = _inside(values, frame).groupBy("__key", "__rank", "__below", "__v").agg(
-        F.count(F.lit(1)).alias("__count")
-    )
-    per_target = Window.partitionBy("__key", "__rank").orderBy("__v")
-    ranked = counts.withColumn("__upto", F.col("__below") + F.sum("__count").over(per_target))
-    at_rank = ranked.where(
-        (F.col("__upto") - F.col("__count") < F.col("__rank")) & (F.col("__rank") <= F.col("__upto"))
-    ).select("__key", "__rank", "__v")
-
-    weights = broadcast_known_size(
-        spark.createDataFrame(wanted, "__key string, probability double, __rank long, __weight double"),
-        len(wanted),
-    )
-    return (
-        weights.join(at_rank, ["__key", "__rank"])
-        .groupBy("__key", "probability")
-        .agg(F.sum(F.col("__v") * F.col("__weight")).alias("quantile"))
-        .select(F.col("__key").alias(key), "probability", "quantile")
-    )
-
 
 def group_quantiles(
     values: DataFrame,

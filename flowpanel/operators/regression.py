@@ -8,7 +8,7 @@ Spark:
 1. One grouped aggregate gives each entity's row count and means (partial
    aggregation first, so a hot entity is combined map-side).
 2. The rows are joined back to their entity's means (an equi-join on the
-   entity; adaptive execution splits a skewed entity) and demeaned.
+   entity) and demeaned.
 3. One global aggregate gives N, the K x K cross-product matrix, the
    cross-products with the response, the response's sum of squares and
    each regressor's raw sum of squares; counting the entity means gives n.
@@ -235,70 +235,148 @@ def fit_within_many(
     and one global aggregate gives every model's cross-products, so the
     table is read the same number of times for six models as for one.
     """
+    stats = _cross_products(rows, entity, specs)[()]
+    return [_solve(s, k, stats, require_df) for k, s in enumerate(specs)]
+
+
+def fit_leaving_out(
+    rows: DataFrame, entity: str, specs: Sequence[WithinSpec], part: str
+) -> dict[object, list[FixedEffectsFit]]:
+    """Fit every model once per value of ``part``, on the rows with another value.
+
+    Every entity must lie in one part. Its cross-products then belong to that
+    part too, and a fit without a part adds up those of all others, so the
+    rows are read as often as for one fit. The parts should be few: each
+    sends one row of sums to the driver. Fits without residual degrees of
+    freedom keep their estimates, without tests.
+    """
+    stats = _cross_products(rows, entity, specs, [part])
+    fits = {}
+    for (left_out,) in stats:
+        others: dict[str, float] = {}
+        for (value,), sums in stats.items():
+            if value != left_out:
+                for name, total in sums.items():
+                    others[name] = others.get(name, 0) + (total or 0)
+        fits[left_out] = [_solve(s, k, others, require_df=False) for k, s in enumerate(specs)]
+    return fits
+
+
+def fit_clustered(rows: DataFrame, entity: str, specs: Sequence[WithinSpec]) -> list[FixedEffectsFit]:
+    """``fit_within_many`` with standard errors that allow errors to correlate
+    within an entity.
+
+    The estimates' covariance is inv(A) B inv(A): A holds the within
+    cross-products, B sums the outer products of every entity's score, which
+    is the sum of its demeaned terms times the residual. A second pass over
+    the rows, with the estimates known, gives the scores. There is no
+    small-sample factor and no p-value. A fit without residual degrees of
+    freedom has neither estimates nor errors.
+    """
+    stats = _cross_products(rows, entity, specs)[()]
+    fits = [_solve(s, k, stats, require_df=False) for k, s in enumerate(specs)]
+    kept = [[i for i, t in enumerate(f.terms) if t.estimate is not None and f.df_resid > 0] for f in fits]
+    scores, products = [("none", "0")], [("none", "0")]
+    for k, (s, fit) in enumerate(zip(specs, fits, strict=True)):
+        fitted = [f"({fit.terms[i].estimate!r}D) * {_centred(s.terms[i], k)}" for i in kept[k]]
+        residual = " - ".join([_centred(s.response, k), *fitted])
+        for i in kept[k]:
+            scores.append((f"{k}_{i}", _sum_in(f"{_centred(s.terms[i], k)} * ({residual})", k)))
+            products += [(f"{k}_{i}_{j}", f"sum(`{k}_{i}` * `{k}_{j}`)") for j in kept[k]]
+    joined, _ = _with_means(rows, entity, specs)
+    by_entity = joined.groupBy(entity).agg(_struct_of(scores).alias("__scores")).select("__scores.*")
+    outer = by_entity.agg(_struct_of(products).alias("__products")).first()["__products"]
+    for k, fit in enumerate(fits):
+        own = kept[k]
+        errors = {}
+        if own:
+            inverse = np.linalg.inv([[stats[f"{k}_G_{min(i, j)}_{max(i, j)}"] for j in own] for i in own])
+            middle = np.array([[outer[f"{k}_{i}_{j}"] for j in own] for i in own])
+            errors = dict(zip(own, np.sqrt(np.diag(inverse @ middle @ inverse)).tolist(), strict=True))
+        for i, term in enumerate(fit.terms):
+            error = errors.get(i)
+            estimate = term.estimate if i in errors else None
+            fit.terms[i] = TermResult(term.term, estimate, error, estimate / error if error else None)
+    return fits
+
+
+def _centred(column: str, k: int) -> str:
+    """SQL of a column minus its entity's mean in the sample of model ``k``."""
+    return f"({_quoted(column)} - {_quoted(f'__m_{k}_{column}')})"
+
+
+def _sum_in(sql: str, k: int) -> str:
+    """SQL of a sum over the sample of model ``k``."""
+    return f"sum(CASE WHEN __in_{k} THEN {sql} END)"
+
+
+def _with_means(
+    rows: DataFrame, entity: str, specs: Sequence[WithinSpec], parts: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their entity's means in every model's sample, and the means alone."""
     masks = [F.lit(True) if s.mask is None else s.mask for s in specs]
     columns = sorted({c for s in specs for c in (s.response, *s.terms)})
     prepared = rows.select(
-        entity, *columns, *[m.alias(f"__in_{k}") for k, m in enumerate(masks)]
+        entity, *parts, *columns, *[m.alias(f"__in_{k}") for k, m in enumerate(masks)]
     )
     # Hundreds of aggregates: each pass is written as SQL text inside one
     # named_struct, so the plan is built with a few calls into the JVM.
-    means_fields = []
+    fields = []
     for k, s in enumerate(specs):
-        means_fields.append((f"__n_{k}", f"count_if(__in_{k})"))
+        fields.append((f"__n_{k}", f"count_if(__in_{k})"))
         for c in (s.response, *s.terms):
-            means_fields.append((f"__m_{k}_{c}", f"avg(CASE WHEN __in_{k} THEN {_quoted(c)} END)"))
-    means = prepared.groupBy(entity).agg(_struct_of(means_fields).alias("__means")).select(
-        entity, "__means.*"
+            fields.append((f"__m_{k}_{c}", f"avg(CASE WHEN __in_{k} THEN {_quoted(c)} END)"))
+    means = prepared.groupBy(entity, *parts).agg(_struct_of(fields).alias("__means")).select(
+        entity, *parts, "__means.*"
     )
-    joined = prepared.join(means, entity, "inner")
+    return prepared.join(means, [entity, *parts], "inner"), means
 
+
+def _cross_products(
+    rows: DataFrame, entity: str, specs: Sequence[WithinSpec], parts: Sequence[str] = ()
+) -> dict[tuple, dict]:
+    """Row and entity counts and within cross-products of every model, for each
+    combination of ``parts``; without parts, one entry for all rows."""
+    joined, means = _with_means(rows, entity, specs, parts)
     fields = []
     for k, s in enumerate(specs):
-
-        def centred(c: str, k: int = k) -> str:
-            return f"({_quoted(c)} - {_quoted(f'__m_{k}_{c}')})"
-
-        def total(e: str, k: int = k) -> str:
-            return f"sum(CASE WHEN __in_{k} THEN {e} END)"
-
-        yw = centred(s.response)
-        fields += [(f"{k}_n_obs", f"count_if(__in_{k})"), (f"{k}_tss", total(f"{yw} * {yw}"))]
+        yw = _centred(s.response, k)
+        fields += [(f"{k}_n_obs", f"count_if(__in_{k})"), (f"{k}_tss", _sum_in(f"{yw} * {yw}", k))]
         for i, t in enumerate(s.terms):
-            fields.append((f"{k}_raw_{i}", total(f"{_quoted(t)} * {_quoted(t)}")))
-            fields.append((f"{k}_g_{i}", total(f"{centred(t)} * {yw}")))
+            fields.append((f"{k}_raw_{i}", _sum_in(f"{_quoted(t)} * {_quoted(t)}", k)))
+            fields.append((f"{k}_g_{i}", _sum_in(f"{_centred(t, k)} * {yw}", k)))
             for j in range(i, len(s.terms)):
-                fields.append((f"{k}_G_{i}_{j}", total(f"{centred(t)} * {centred(s.terms[j])}")))
-    cross = joined.agg(_struct_of(fields).alias("__stats"))
+                fields.append((f"{k}_G_{i}_{j}", _sum_in(f"{_centred(t, k)} * {_centred(s.terms[j], k)}", k)))
+    cross = joined.groupBy(*parts).agg(_struct_of(fields).alias("__stats"))
     # One row per entity: the entities of each sample come from the means.
-    entities = means.agg(
-        *[F.count_if(F.col(f"__n_{k}") > 0).alias(f"{k}") for k in range(len(specs))]
+    entities = means.groupBy(*parts).agg(
+        _struct_of([(f"{k}_n_entities", f"count_if(__n_{k} > 0)") for k in range(len(specs))]).alias("__stats")
     )
     # The two aggregates do not depend on each other: run them as
     # concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        cross_row, counts_row = pool.submit(cross.first), pool.submit(entities.first)
-        stats = cross_row.result()["__stats"].asDict()
-        counts = counts_row.result()
-    return [
-        _solve(s, {key.split("_", 1)[1]: v for key, v in stats.items() if key.startswith(f"{k}_")},
-               int(counts[f"{k}"]), require_df)
-        for k, s in enumerate(specs)
-    ]
+        found = [pool.submit(table.collect) for table in (cross, entities)]
+        sums: dict[tuple, dict] = {}
+        for row in (row for rows in found for row in rows.result()):
+            sums.setdefault(tuple(row[p] for p in parts), {}).update(row["__stats"].asDict())
+    return sums
 
 
-def _solve(spec: WithinSpec, stats: dict, n_entities: int, require_df: bool) -> FixedEffectsFit:
-    """Least squares on one model's within cross-products (K x K)."""
+def _solve(spec: WithinSpec, position: int, sums: dict, require_df: bool) -> FixedEffectsFit:
+    """Least squares on the within cross-products (K x K) of the model at ``position``."""
+    prefix = f"{position}_"
+    stats = {name.removeprefix(prefix): v for name, v in sums.items() if name.startswith(prefix)}
     model, labels, k = spec.model, spec.labels, len(spec.terms)
-    n_obs = int(stats["n_obs"])
-    tss = float(stats["tss"] or 0.0)
+    n_obs, n_entities = int(stats.get("n_obs", 0)), int(stats.get("n_entities", 0))
+    tss = float(stats.get("tss") or 0.0)
     G = np.zeros((k, k))
     g = np.zeros(k)
     raw_ss = np.zeros(k)
     for i in range(k):
-        g[i] = float(stats[f"g_{i}"] or 0.0)
-        raw_ss[i] = float(stats[f"raw_{i}"] or 0.0)
+        g[i] = float(stats.get(f"g_{i}") or 0.0)
+        raw_ss[i] = float(stats.get(f"raw_{i}") or 0.0)
         for j in range(i, k):
-            G[i, j] = G[j, i] = float(stats[f"G_{i}_{j}"] or 0.0)
+            G[i, j] = G[j, i] = float(stats.get(f"G_{i}_{j}") or 0.0)
 
     kept: list[int] = []
     dropped: list[int] = []

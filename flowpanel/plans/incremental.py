@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowpanel.operators.joins import broadcast_known_size, null_safe_condition
+from flowpanel.operators.joins import null_safe_condition
 from flowpanel.plans import matrices as mat
 from flowpanel.plans import quotes as quo
 from flowpanel.session import join_path
@@ -206,7 +206,8 @@ class EdgeStore:
         pending = cells
         if done:
             names = self.spark.createDataFrame([(n,) for n in sorted(done)], "__done string")
-            names = broadcast_known_size(names, len(done))
+            # One name per loaded workbook, all of which this list holds already.
+            names = F.broadcast(names)
             pending = cells.join(names, cells["file_name"] == names["__done"], "left_anti")
         files = sorted(r[0] for r in pending.select("file_name").distinct().collect())
         if not files:

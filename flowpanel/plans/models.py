@@ -21,6 +21,8 @@ from flowpanel.functions.columns import log_one_plus
 from flowpanel.operators.regression import (
     FixedEffectsFit,
     WithinSpec,
+    fit_clustered,
+    fit_leaving_out,
     fit_within_many,
     within_frame,
 )
@@ -99,8 +101,8 @@ def complete_rows(model_panel: DataFrame, spec: ModelSpec) -> DataFrame:
     return selected.dropna(subset=needed)
 
 
-def _model_columns(model_panel: DataFrame) -> DataFrame:
-    """Entity, year, response and every term any model uses."""
+def _model_columns(model_panel: DataFrame, *others: str) -> DataFrame:
+    """Entity, year, response, every term any model uses and the ``others``."""
     terms = dict.fromkeys(t for spec in MODELS.values() for t in spec.numeric_terms)
     return model_panel.select(
         F.col(ENTITY),
@@ -108,6 +110,7 @@ def _model_columns(model_panel: DataFrame) -> DataFrame:
         log_one_plus("amount").alias(RESPONSE),
         *[_term_column(t).alias(t) for t in terms],
         F.col(CATEGORY),
+        *others,
     )
 
 
@@ -251,6 +254,83 @@ def by_origin_table(spark: SparkSession, fits: dict[str, FixedEffectsFit]) -> Da
     return spark.createDataFrame(rows, BY_ORIGIN_SCHEMA)
 
 
+LEAVE_OUT_SCHEMA = (
+    "model string, receiver_code string, term string, estimate double, full_estimate double, "
+    "n_obs bigint, n_entities bigint"
+)
+
+
+def leave_out_receivers(model_panel: DataFrame) -> DataFrame:
+    """The basic models fitted without each receiving country in turn.
+
+    One row per model, receiver in its sample and term: the estimate without
+    that receiver beside the one on the whole sample. Either is NULL where
+    its fit drops the term or has no residual degrees of freedom. A corridor
+    has one receiver, so all fits come from one pass over the panel.
+    """
+    receiver = "receiver_code"
+    rows = _model_columns(model_panel, receiver)
+    specs = []
+    for name in BASIC_MODELS:
+        terms = list(MODELS[name].numeric_terms)
+        specs.append(WithinSpec(name, _in_sample(MODELS[name]), RESPONSE, terms, terms))
+    rows = rows.where(reduce(lambda a, b: a | b, [s.mask for s in specs]))
+    whole = fit_within_many(rows, ENTITY, specs, require_df=False)
+    table = []
+    for code, fits in fit_leaving_out(rows, ENTITY, specs, receiver).items():
+        for full, fit in zip(whole, fits, strict=True):
+            if fit.n_obs == full.n_obs:  # the receiver is not in this model's sample
+                continue
+            for of_all, term in zip(full.terms, fit.terms, strict=True):
+                table.append((
+                    fit.model, code, term.term,
+                    term.estimate if fit.df_resid > 0 else None,
+                    of_all.estimate if full.df_resid > 0 else None,
+                    fit.n_obs, fit.n_entities,
+                ))
+    return model_panel.sparkSession.createDataFrame(table, LEAVE_OUT_SCHEMA)
+
+
+ROBUSTNESS_SCHEMA = (
+    "model string, check string, term string, estimate double, std_error double, t_value double, "
+    "n_obs bigint, n_entities bigint, df_resid bigint"
+)
+
+
+def robustness(model_panel: DataFrame) -> DataFrame:
+    """The basic models with errors that may correlate within a corridor:
+    as they are (``clustered``), and with an effect for every sample year
+    but the first (``year_effects``).
+
+    One row per model, check and term; the year effects have no rows of
+    their own. Dropped terms, and models without residual degrees of
+    freedom, have NULL figures.
+    """
+    rows = _model_columns(model_panel)
+    samples = {name: _in_sample(MODELS[name]) for name in BASIC_MODELS}
+    years = rows.agg(*[
+        F.array_sort(F.collect_set(F.when(mask, F.col("year")))).alias(name) for name, mask in samples.items()
+    ]).first()
+    effects = {y: f"__year_{y}" for name in BASIC_MODELS for y in years[name]}
+    rows = rows.select(
+        "*", *[F.col("year").eqNullSafe(y).cast("double").alias(c) for y, c in effects.items()]
+    )
+    checks, specs = [], []
+    for name, mask in samples.items():
+        terms = list(MODELS[name].numeric_terms)
+        with_years = terms + [effects[y] for y in years[name][1:]]
+        for check, used in (("clustered", terms), ("year_effects", with_years)):
+            checks.append((check, len(terms)))
+            specs.append(WithinSpec(name, mask, RESPONSE, used, used))
+    fits = fit_clustered(rows.where(reduce(lambda a, b: a | b, samples.values())), ENTITY, specs)
+    table = [
+        (f.model, check, t.term, t.estimate, t.std_error, t.t_value, f.n_obs, f.n_entities, f.df_resid)
+        for (check, n_terms), f in zip(checks, fits, strict=True)
+        for t in f.terms[:n_terms]
+    ]
+    return model_panel.sparkSession.createDataFrame(table, ROBUSTNESS_SCHEMA)
+
+
 FIT_SUMMARY_SCHEMA = (
     "model string, n_obs bigint, n_entities bigint, n_terms int, df_resid bigint, "
     "r2 double, adj_r2 double, f_stat double, dropped_terms array<string>"

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowpanel.functions.columns import membership_flag, nan_to_null, year_of_period
@@ -229,6 +229,37 @@ def corridor_cost_trend(costs: DataFrame) -> DataFrame:
     )
 
 
+def cost_revisions(clean: DataFrame) -> DataFrame:
+    """Per survey file, year and corridor: the mean total cost over all quotes
+    known before the file and over those known with it, and the change.
+
+    Files arrive in the order of their names. A file without a quote for a
+    year and corridor gives no row for it; a mean without a priced quote is
+    NULL, and so is the change. The quotes are summed up per file first, so
+    the running sums read one row per file, however busy the corridor is.
+    """
+    cost = F.col("total_cost_pct")
+    per_file = clean.groupBy("file_name", *COST_KEYS).agg(
+        F.count(F.lit(1)).alias("quotes"), F.count(cost).alias("priced"), F.sum(cost).alias("total")
+    )
+    arrival = Window.partitionBy(*COST_KEYS).orderBy("file_name")
+    before = arrival.rowsBetween(Window.unboundedPreceding, -1)
+    after = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def mean(files: WindowSpec) -> Column:
+        # The total is NULL, not zero, where no quote has a cost.
+        return F.try_divide(F.sum("total").over(files), F.sum("priced").over(files))
+
+    return per_file.select(
+        "file_name",
+        *COST_KEYS,
+        F.coalesce(F.sum("quotes").over(before), F.lit(0)).alias("quotes_before"),
+        F.sum("quotes").over(after).alias("quotes_after"),
+        mean(before).alias("cost_before"),
+        mean(after).alias("cost_after"),
+    ).withColumn("change", F.col("cost_after") - F.col("cost_before"))
+
+
 def cost_by_firm_type_trend(clean: DataFrame) -> DataFrame:
     """Per year and kind of provider (firm type): quotes, quotes with a
     total cost, and the unweighted means of total cost percent and FX

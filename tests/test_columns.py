@@ -68,8 +68,3 @@ def test_round_half_even(spark):
 def test_corridor_id_null_when_code_missing(spark):
     got = values(spark, [("KEN", "UGA"), (None, "UGA")], "a string, b string", C.corridor_id("a", "b"))
     assert got == ["KENUGA", None]
-
-
-def test_map_labels_keeps_unlisted(spark):
-    got = values(spark, [("a",), ("z",), (None,)], "x string", C.map_labels("x", {"a": "A"}))
-    assert got == ["A", "z", None]

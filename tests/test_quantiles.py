@@ -1,12 +1,11 @@
-"""Exact quantiles (interval narrowing for few keys, a distributed rank for many
-groups) against NumPy's linear quantiles."""
+"""Exact quantiles by a distributed rank against NumPy's linear quantiles."""
 
 import math
 
 import numpy as np
 import pytest
 
-from flowpanel.operators.quantiles import exact_quantiles, group_quantiles
+from flowpanel.operators.quantiles import group_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -28,10 +27,10 @@ def _long(spark, columns):
     return spark.createDataFrame(rows, "column_name string, value double")
 
 
-@pytest.mark.parametrize("max_distinct", [100_000, 40, 1])
-def test_exact_quantiles_match_numpy(spark, max_distinct):
+@pytest.mark.parametrize("partitions", [1, 8, 40])
+def test_column_quantiles_match_numpy(spark, partitions):
     columns = _columns(np.random.default_rng(11))
-    got = exact_quantiles(_long(spark, columns), "column_name", "value", PROBS, max_distinct=max_distinct)
+    got = group_quantiles(_long(spark, columns), ["column_name"], "value", PROBS, partitions)
     result = {(r["column_name"], r["probability"]): r["quantile"] for r in got.collect()}
     assert len(result) == len(columns) * len(PROBS)
     for name, vs in columns.items():
@@ -40,9 +39,9 @@ def test_exact_quantiles_match_numpy(spark, max_distinct):
             assert math.isclose(result[(name, p)], expected, rel_tol=1e-12, abs_tol=1e-12), (name, p)
 
 
-def test_exact_quantiles_skip_keys_without_values(spark):
+def test_quantiles_skip_keys_without_values(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "column_name string, value double")
-    got = exact_quantiles(df.where("value > 5"), "column_name", "value", [0.5]).collect()
+    got = group_quantiles(df.where("value > 5"), ["column_name"], "value", [0.5]).collect()
     assert got == []
 
 

@@ -7,6 +7,9 @@ import numpy as np
 import pytest
 
 from flowpanel.operators.regression import (
+    WithinSpec,
+    fit_clustered,
+    fit_leaving_out,
     fit_within,
     regularized_incomplete_beta,
     significance_stars,
@@ -170,3 +173,57 @@ def test_fit_by_origin_matches_dummy_fits(spark):
     table = by_origin_table(spark, fits)
     assert table.count() == 8
     assert set(table.columns) >= {"origin", "term", "estimate", "std_error", "stars", "df_resid"}
+
+
+def test_fits_without_one_part_match_fits_on_the_other_rows(spark):
+    rng = np.random.default_rng(12)
+    rows = []
+    for e in range(24):
+        level = rng.normal(0, 5)
+        for _ in range(3):
+            x1, x2 = rng.normal(), rng.normal()
+            # x2 varies in part "c" only, so it is dropped where that part is left out.
+            x2 = x2 if e % 3 == 2 else float(e)
+            rows.append((f"e{e}", "abc"[e % 3], x1, x2, 2 * x1 - x2 + level + rng.normal()))
+    df = spark.createDataFrame(rows, "e string, part string, x1 double, x2 double, y double")
+    fits = fit_leaving_out(df, "e", [WithinSpec("m", None, "y", ["x1", "x2"], ["x1", "x2"])], "part")
+    assert sorted(fits) == ["a", "b", "c"]
+    for part, (fit,) in fits.items():
+        alone = fit_within(df.where(df["part"] != part), "e", "y", ["x1", "x2"])
+        assert (fit.n_obs, fit.n_entities, fit.df_resid) == (48, 16, alone.df_resid)
+        assert fit.dropped_terms == alone.dropped_terms == (["x2"] if part == "c" else [])
+        for a, b in zip(fit.terms, alone.terms, strict=True):
+            assert (a.estimate is None) == (b.estimate is None)
+            if a.estimate is not None:
+                assert math.isclose(a.estimate, b.estimate, rel_tol=1e-9)
+                assert math.isclose(a.std_error, b.std_error, rel_tol=1e-9)
+
+
+def test_leaving_out_the_only_part_leaves_no_rows(spark):
+    df = spark.createDataFrame([("a", "p", 1.0, 2.0), ("a", "p", 2.0, 3.0)], "e string, part string, x double, y double")
+    (fit,) = fit_leaving_out(df, "e", [WithinSpec("m", None, "y", ["x"], ["x"])], "part")["p"]
+    assert (fit.n_obs, fit.n_entities, fit.terms[0].estimate) == (0, 0, None)
+
+
+def test_clustered_errors_match_numpy(spark):
+    rng = np.random.default_rng(21)
+    entities = np.repeat(np.arange(20), rng.integers(1, 6, 20))
+    X = rng.normal(size=(len(entities), 2))
+    y = X @ [1.0, -2.0] + entities + rng.normal(size=20)[entities] * X[:, 0]
+    rows = [(int(e), float(a), float(b), 3.0, float(v)) for e, (a, b), v in zip(entities, X, y, strict=True)]
+    df = spark.createDataFrame(rows, "e int, a double, b double, constant double, y double")
+    terms = ["a", "constant", "b"]
+    (fit,) = fit_clustered(df, "e", [WithinSpec("m", None, "y", terms, terms)])
+
+    own = entities[:, None] == np.arange(20)
+    centre = lambda v: v - (own @ (own.T @ v / own.sum(0).reshape(-1, *[1] * (v.ndim - 1))))
+    Xw, yw = centre(X), centre(y)
+    beta = np.linalg.solve(Xw.T @ Xw, Xw.T @ yw)
+    scores = own.T @ (Xw * (yw - Xw @ beta)[:, None])
+    inverse = np.linalg.inv(Xw.T @ Xw)
+    errors = np.sqrt(np.diag(inverse @ scores.T @ scores @ inverse))
+    assert fit.terms[1].estimate is None and fit.terms[1].std_error is None
+    for term, b, e in zip((fit.terms[0], fit.terms[2]), beta, errors, strict=True):
+        assert math.isclose(term.estimate, b, rel_tol=1e-9)
+        assert math.isclose(term.std_error, e, rel_tol=1e-9)
+        assert math.isclose(term.t_value, b / e, rel_tol=1e-9)
