@@ -227,3 +227,39 @@ def test_clustered_errors_match_numpy(spark):
         assert math.isclose(term.estimate, b, rel_tol=1e-9)
         assert math.isclose(term.std_error, e, rel_tol=1e-9)
         assert math.isclose(term.t_value, b / e, rel_tol=1e-9)
+
+
+def test_control_model_matches_dummy_variable_fit(spark):
+    from flowpanel.plans import models as mod
+
+    rng = np.random.default_rng(33)
+    categories = ["Others", "Mobile Phone", "Agent"]
+    rows, used = [], []
+    for c in range(40):
+        for year in range(2014, 2018):
+            category = None if (c + year) % 13 == 0 else categories[int(rng.integers(3))]
+            cost, account, stock, *macro = rng.uniform(1, 9, 9).tolist()
+            effect = {"Mobile Phone": -1.0, "Agent": 0.5}.get(category, 0.0)
+            y = 5 + c / 10 - 0.2 * cost + effect + 0.1 * macro[0] + float(rng.normal(0, 0.1))
+            row = dict.fromkeys(mod.MODEL_INPUT_COLUMNS, 1.0) | dict(zip(mod.MACRO_TERMS, macro, strict=True))
+            rows.append(row | {
+                "corridor_id": f"C{c:02d}", "year": year, "amount": math.expm1(y), "migrant_stock": stock,
+                "total_cost_pct": cost, "account_ownership_sender": account, "access_category": category,
+            })
+            if category is not None:  # rows without a category leave the sample
+                dummies = [float(category == "Agent"), float(category == "Mobile Phone")]
+                used.append((f"C{c:02d}", y, [cost, account, math.log1p(stock), *dummies, *macro]))
+    kinds = {"corridor_id": "string", "access_category": "string", "year": "int"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'double')}" for c in mod.MODEL_INPUT_COLUMNS)
+    df = spark.createDataFrame([tuple(r[c] for c in mod.MODEL_INPUT_COLUMNS) for r in rows], schema)
+    fit = mod.fit_model(df, "model_total_cost_controls")
+    assert [t.term for t in fit.terms] == [
+        "total_cost_pct", "account_ownership_sender", "log1p_migrant_stock",
+        "access_category=Agent", "access_category=Mobile Phone", *mod.MACRO_TERMS,
+    ]
+    entities, y, X = zip(*used, strict=True)
+    beta, errors, df_resid = dummy_variable_fit(entities, np.array(X), np.array(y))
+    assert (fit.n_obs, fit.df_resid) == (len(used), df_resid)
+    for term, b, e in zip(fit.terms, beta, errors, strict=True):
+        assert math.isclose(term.estimate, b, rel_tol=1e-7, abs_tol=1e-10)
+        assert math.isclose(term.std_error, e, rel_tol=1e-6)
