@@ -4,8 +4,9 @@ Every word is the mean of the embeddings of its character n-grams, so an
 unseen misspelling shares most of its vector with the word it hides. Words
 are averaged over passages of ``passage_words`` words (one by default), a
 linear softmax turns each passage into the odds of being toxic, and a text's
-odds are the sum over its passages: one toxic passage is enough, however long
-the text. Only the first use of a word
+odds are the mean over its passages. Odds grow exponentially with a passage's
+score, so a few toxic words among hundreds are enough, while more words of the
+usual kind leave the mean where it is. Only the first use of a word
 counts, so repetition alone adds no odds. Embeddings and softmax are
 trained together in numpy on a bounded sample of labelled texts.
 """
@@ -30,9 +31,8 @@ def _bag(text: str | None) -> list[str]:
     return list(dict.fromkeys(WORDS.findall((text or "").lower())))
 
 
-# Bounds of the training sample: number of texts, and characters of one text.
+# Largest number of texts in the training sample.
 SAMPLE_TEXTS = 8_000
-SAMPLE_TEXT_CHARS = 20_000
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def train(
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (1 << bits, dimensions))
     weights = rng.normal(0, 1, dimensions)  # of class 1 minus those of class 0
-    bias = -6.0
+    bias = -3.0
     squares, weight_squares, bias_square = np.full(1 << bits, 1e-8), np.full(dimensions, 1e-8), 1e-8
     for _ in range(epochs):
         order = rng.permutation(len(coded))
@@ -116,7 +116,7 @@ def train(
             passage = np.add.reduceat(word_scores[words], starts) / lengths + bias
             odds = np.exp(np.clip(passage, -30, 30))
             total = np.bincount(text_of, odds, len(batch))
-            error = total / (1 + total) - target[batch]
+            error = total / (np.bincount(text_of) + total) - target[batch]
             by_passage = error[text_of] * odds / total[text_of]
 
             by_word = np.bincount(words, np.repeat(by_passage / lengths, lengths), len(used))
@@ -149,7 +149,7 @@ def score_texts(model: ToxicityModel, texts: pd.Series) -> np.ndarray:
             starts = _passages(len(words), model.passage_words)
             passage = np.add.reduceat(word_scores[words], starts)
             passage /= np.diff(np.append(starts, len(words)))
-        odds = np.exp(np.clip(passage + model.bias, -30, 30)).sum()
+        odds = np.exp(np.clip(passage + model.bias, -30, 30)).mean()
         out[i] = odds / (1 + odds)
     return out
 
@@ -169,15 +169,21 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 
 def fit(
     texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    sample_texts: int = SAMPLE_TEXTS, sample_text_chars: int = SAMPLE_TEXT_CHARS,
+    sample_texts: int = SAMPLE_TEXTS,
 ) -> ToxicityModel:
     """Train on the texts of at most ``sample_texts`` labelled rows.
 
     The sample takes labels in the order of a hash of their key, which is
     random with respect to the texts and the same in every run. Only these
     few labels are sent to the texts, so the texts are read but not shuffled.
-    Null labels and texts, and texts over ``sample_text_chars``, are left out.
+    Of each text only the distinct words are collected, which are few even in
+    very long texts. Null labels and texts are left out.
     """
+
+    @F.pandas_udf("string")
+    def distinct_words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: " ".join(_bag(text)))
+
     sample = (
         labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
         .where("key is not null and label is not null")
@@ -186,10 +192,11 @@ def fit(
     )
     rows = (
         texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .where(F.length("text") <= sample_text_chars)
+        .where("text is not null")
         .join(F.broadcast(sample), "key")
-        .orderBy("key", "text")
-        .select("text", "label")
+        .select("key", distinct_words("text").alias("words"), "label")
+        .orderBy("key", "words")
+        .select("words", "label")
         .toPandas()
     )
-    return train(rows["text"].tolist(), rows["label"].tolist())
+    return train(rows["words"].tolist(), rows["label"].tolist())
