@@ -39,9 +39,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages learned from them; texts without a letter go."""
+    """Documents in one of the languages learned from them.
+
+    Texts in other languages, letter noise and texts without a letter go.
+    """
     predicted = language_id.predicted_language(queries.fit_languages(docs), F.col("text"))
-    return docs.where(predicted["language"] != language_id.UNKNOWN)
+    return docs.where(predicted["accepted"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,13 @@ language bundles the unit vectors of its texts, and a text gets the language
 whose profile has the largest cosine with it. Nothing is stored per n-gram, so
 a profile has the same small size whatever was learned.
 
+The largest cosine can still be small, and it grows with a text's length in
+any language. The mean weight of a text's n-grams in the profile does not:
+it is the cosine times the length of the n-gram frequencies' vector. A text is
+accepted as being in its language if that mean is at least ``LEAST_FIT`` of
+what is usual for the texts the language was learned from. Few n-grams say
+little about their mean, so short texts need less.
+
 Letters are all Unicode letters in lower case; everything between two words
 counts as one blank, which has a vector of its own.
 """
@@ -31,6 +38,12 @@ NGRAM = 3
 SAMPLE_TEXTS = 4_000
 SAMPLE_TEXT_CHARS = 20_000
 
+# Share of the usual fit that a long text needs, and the number of n-grams at
+# which a text needs half of it. On labelled documents, texts of eight words and
+# more reach 0.42; sentences in related languages stay below 0.27.
+LEAST_FIT = 0.4
+FEW_NGRAMS = 20
+
 # Texts whose n-gram counts are multiplied with n-gram vectors at once.
 _CHUNK = 256
 _CODE_BITS = 21
@@ -38,10 +51,11 @@ _CODE_BITS = 21
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Names of the learned languages and their unit vectors, one row each."""
+    """Names of the learned languages, their unit vectors, one row each, and their texts' usual fit."""
 
     languages: tuple[str, ...]
     vectors: np.ndarray
+    fits: np.ndarray
 
 
 def _letter_vectors(codes: np.ndarray) -> np.ndarray:
@@ -74,11 +88,16 @@ def _ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(packed, return_counts=True)
 
 
-def text_vectors(texts: list[str | None]) -> np.ndarray:
-    """Unit vector of each text; a text without a letter gets zeros."""
+def text_vectors(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vector of each text, and the length of its n-gram frequencies' vector.
+
+    A text without a letter gets zeros.
+    """
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
+    spreads = np.zeros(len(texts))
     for at in range(0, len(texts), _CHUNK):
         counted = [_ngram_counts(t) for t in texts[at : at + _CHUNK]]
+        spreads[at : at + _CHUNK] = [np.linalg.norm(c) / max(1, c.sum()) for _, c in counted]
         ngrams, place = np.unique(np.concatenate([n for n, _ in counted]), return_inverse=True)
         if len(ngrams):
             counts = np.zeros((len(counted), len(ngrams)), np.float32)
@@ -86,51 +105,64 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
             counts[owner, place] = np.concatenate([c for _, c in counted])
             out[at : at + _CHUNK] = counts @ _ngram_vectors(ngrams).astype(np.float32)
     lengths = np.linalg.norm(out, axis=1, keepdims=True)
-    return out / np.where(lengths == 0, 1, lengths)
+    return out / np.where(lengths == 0, 1, lengths), spreads
+
+
+def _usual_fit(vectors: np.ndarray, spreads: np.ndarray) -> float:
+    """Median fit of a language's texts, each to the profile of the others; 0 for a single text."""
+    others = vectors.sum(axis=0) - vectors
+    lengths = np.linalg.norm(others, axis=1)
+    cosines = (others * vectors).sum(axis=1) / np.where(lengths < 1e-3, np.inf, lengths)
+    return float(np.median(cosines * spreads))
 
 
 def learn_profiles(texts: list[str | None], languages: list[str]) -> LanguageProfiles:
     """One profile per language; texts without a letter teach nothing."""
-    vectors = text_vectors(texts)
+    vectors, spreads = text_vectors(texts)
     names = sorted(set(languages))
     if not names:
-        return LanguageProfiles((), np.zeros((0, DIMENSIONS), np.float32))
+        return LanguageProfiles((), np.zeros((0, DIMENSIONS), np.float32), np.zeros(0))
     own = pd.Categorical(languages, categories=names).codes
     sums = np.zeros((len(names), DIMENSIONS), np.float32)
     np.add.at(sums, own, vectors)
     lengths = np.linalg.norm(sums, axis=1)
     learned = lengths > 0
+    lettered = vectors.any(axis=1)
+    fits = [_usual_fit(vectors[rows], spreads[rows]) for k in np.flatnonzero(learned) for rows in [lettered & (own == k)]]
     return LanguageProfiles(
         tuple(n for n, ok in zip(names, learned, strict=True) if ok),
         sums[learned] / lengths[learned, None],
+        np.array(fits),
     )
 
 
 def identify(profiles: LanguageProfiles, texts: list[str | None]) -> pd.DataFrame:
-    """Language and cosine (0 to 1) of each text.
+    """Language and cosine (0 to 1) of each text, and whether it is accepted as being in that language.
 
     Null texts and texts without a letter get ``und`` and 0, and so does every
     text if no language was learned. Equal cosines go to the first language in
-    alphabetical order.
+    alphabetical order. Texts with ``und`` are not accepted.
     """
-    vectors = text_vectors(texts)
-    out = pd.DataFrame({"language": [UNKNOWN] * len(texts), "score": np.zeros(len(texts))})
+    vectors, spreads = text_vectors(texts)
+    out = pd.DataFrame({"language": [UNKNOWN] * len(texts), "score": np.zeros(len(texts)), "accepted": False})
     known = np.flatnonzero(vectors.any(axis=1))
     if len(known) and profiles.languages:
         cosines = vectors[known] @ profiles.vectors.T
         best = cosines.argmax(axis=1)
         out.loc[known, "language"] = np.array(profiles.languages, object)[best]
         out.loc[known, "score"] = np.clip(cosines.max(axis=1), 0, 1).astype(float)
+        least = LEAST_FIT * profiles.fits[best] / (1 + FEW_NGRAMS * spreads[known] ** 2)
+        out.loc[known, "accepted"] = cosines.max(axis=1) * spreads[known] >= least
     return out
 
 
 def predicted_language(profiles: LanguageProfiles, text: Column) -> Column:
-    """Struct of ``language`` and ``score`` for a text column; never null."""
+    """Struct of ``language``, ``score`` and ``accepted`` for a text column; never null."""
 
     def predict(texts: pd.Series) -> pd.DataFrame:
         return identify(profiles, texts.tolist())
 
-    return F.pandas_udf(predict, "language string, score double")(text)
+    return F.pandas_udf(predict, "language string, score double, accepted boolean")(text)
 
 
 def fit(

@@ -1,5 +1,7 @@
 """The pipeline on the odd tables: filters keep columns and rows, the end has tokens."""
 
+import random
+
 import corpus_pipeline
 from flowpanel.llm import queries
 from flowpanel.sources.sinks import write_table
@@ -18,3 +20,21 @@ def test_stages(spark, data_root, scratch):
         docs, n = kept, kept.count()
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert tokens.count() == n
+
+
+def test_texts_in_unknown_languages_go(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs = queries.read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    # Made-up sentences in languages that no document has, and random letters.
+    letters = random.Random(3)
+    noise = " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(500))
+    foreign = [
+        "Rząd postanowił wczoraj obniżyć podatki od pracy w przyszłym roku, aby ludzie mieli więcej pieniędzy.",
+        "Hallitus päätti eilen alentaa työn verotusta ensi vuonna, jotta ihmisille jäisi enemmän rahaa käteen.",
+        "Правительство вчера решило снизить налоги на труд в следующем году, чтобы у людей было больше денег.",
+        noise,
+    ]
+    added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(foreign)], docs.schema)
+    kept = corpus_pipeline.drop_unknown_language(spark, docs.unionAll(added), folder)
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == docs.where(r"text rlike '\\p{L}'").count()
