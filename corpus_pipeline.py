@@ -41,7 +41,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the languages learned from them.
 
-    Texts in other languages, letter noise and texts without a letter go.
+    Texts in other languages, letter noise and texts without a letter go. If
+    no document names its language, none is learned and all texts with a
+    letter stay.
     """
     predicted = language_id.predicted_language(queries.fit_languages(docs), F.col("text"))
     return docs.where(predicted["accepted"])

@@ -141,11 +141,13 @@ def identify(profiles: LanguageProfiles, texts: list[str | None]) -> pd.DataFram
 
     Null texts and texts without a letter get ``und`` and 0, and so does every
     text if no language was learned. Equal cosines go to the first language in
-    alphabetical order. Texts with ``und`` are not accepted.
+    alphabetical order. Texts without a letter are not accepted; if no
+    language was learned, none can be ruled out and all others are.
     """
     vectors, spreads = text_vectors(texts)
     out = pd.DataFrame({"language": [UNKNOWN] * len(texts), "score": np.zeros(len(texts)), "accepted": False})
     known = np.flatnonzero(vectors.any(axis=1))
+    out.loc[known, "accepted"] = True
     if len(known) and profiles.languages:
         cosines = vectors[known] @ profiles.vectors.T
         best = cosines.argmax(axis=1)

@@ -38,3 +38,10 @@ def test_texts_in_unknown_languages_go(spark, data_root):
     kept = corpus_pipeline.drop_unknown_language(spark, docs.unionAll(added), folder)
     assert kept.where("doc_id < 0").count() == 0
     assert kept.count() == docs.where(r"text rlike '\\p{L}'").count()
+
+
+def test_texts_stay_if_no_language_is_named(spark):
+    rows = [(1, "some words", None), (2, "ein paar Worte", None), (3, "123 ...", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_unknown_language(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
