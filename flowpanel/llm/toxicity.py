@@ -177,7 +177,8 @@ def fit(
     random with respect to the texts and the same in every run. Only these
     few labels are sent to the texts, so the texts are read but not shuffled.
     Of each text only the distinct words are collected, which are few even in
-    very long texts. Null labels and texts are left out.
+    very long texts. Rows that repeat a key teach one text, the first in order.
+    Null labels and texts are left out.
     """
 
     @F.pandas_udf("string")
@@ -194,6 +195,8 @@ def fit(
         texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
         .where("text is not null")
         .join(F.broadcast(sample), "key")
+        .groupBy("key", "label")
+        .agg(F.min("text").alias("text"))
         .select("key", distinct_words("text").alias("words"), "label")
         .orderBy("key", "words")
         .select("words", "label")
