@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flowpanel.llm import (
     bpe,
+    centroids,
     decontamination,
     html_text,
     language_id,
@@ -24,8 +25,10 @@ from flowpanel.llm import (
     sharding,
     toxicity,
     warc,
+    whitening,
 )
 from flowpanel.session import join_path, new_run_folder
+from flowpanel.sources.sinks import write_table
 
 SHARDS = 24
 
@@ -157,3 +160,40 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     texts = html_text.main_texts(read_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened leading components of every embedding vector, one row per vector and component."""
+    vectors = whitening.whole_vectors(read_table(spark, data_dir, "embeddings"))
+    model, distinct = whitening.fit_whitening(vectors)
+    error = whitening.identity_error(model, distinct)
+    explained = F.lit((model.eigenvalues / (model.total_variance or 1)).tolist()).cast("array<double>")
+    components = whitening.whitened_components(vectors, model, "vec_id").select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened")
+    )
+    return components.select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("position")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding vector, with the spread of the clusters and digests of their centroids."""
+    clustered, found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    clustered = write_table(clustered, new_run_folder(spark, "clusters"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.tolist()]
+    spread = dict(clustered.groupBy("cluster").agg(F.sum("distance")).collect())  # one row per cluster
+    per_cluster = F.lit([spread.get(c, 0) for c in range(len(found))]).cast("array<long>")
+    return clustered.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.get(per_cluster, F.col("cluster")).alias("cluster_inertia"),
+        F.lit(sum(spread.values())).cast("long").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), F.col("cluster")).alias("centroid_sha256"),
+    )
