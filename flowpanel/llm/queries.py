@@ -22,6 +22,7 @@ from flowpanel.llm import (
     language_id,
     near_duplicates,
     quality_rules,
+    repeated_text,
     sharding,
     toxicity,
     warc,
@@ -162,6 +163,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    found = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.octet_length("data").cast("long").alias("n_bytes"),
+        (F.octet_length("data") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whitened leading components of every embedding vector, one row per vector and component."""
     vectors = whitening.whole_vectors(read_table(spark, data_dir, "embeddings"))
