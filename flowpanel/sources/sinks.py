@@ -23,6 +23,7 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
+    compression: str | None = None,
 ) -> DataFrame:
     """Write ``df`` to a new folder and return the stored table.
 
@@ -32,6 +33,8 @@ def write_table(
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if compression:
+        writer = writer.option("compression", compression)
     writer.save(path)
     spark = df.sparkSession
     stored = spark.read.schema(df.schema).format(fmt).load(path)
