@@ -30,6 +30,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowpanel.functions.tails import student_t_two_sided_p
+
 # A term whose within sum of squares is below this share of its raw sum of
 # squares has no within variation.
 WITHIN_VARIATION_TOL = 1e-10
@@ -44,58 +46,6 @@ COEFFICIENT_SCHEMA = (
 )
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_incomplete_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-        + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def student_t_two_sided_p(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t: I_x(df/2, 1/2), x = df / (df + t^2)."""
-    if math.isnan(t):
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return regularized_incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
-
-
 def significance_stars(p: float | None) -> str:
     """'***' below 0.01, '**' below 0.05, '*' below 0.1, else ''."""
     if p is None or math.isnan(p):
@@ -136,6 +86,7 @@ class FixedEffectsFit:
     adj_r2: float | None
     f_stat: float | None
     dropped_terms: list[str] = field(default_factory=list)
+    ssr: float = 0.0
 
     @property
     def n_terms(self) -> int:
@@ -362,6 +313,26 @@ def _cross_products(
     return sums
 
 
+def independent_terms(products: np.ndarray, raw_squares: np.ndarray) -> list[int]:
+    """Positions of the terms to keep, given the cross-products of the centred
+    terms and each term's sum of squares before centring.
+
+    A term without variation, or collinear with earlier ones, is left out.
+    """
+    kept: list[int] = []
+    for j in range(len(products)):
+        if products[j, j] <= WITHIN_VARIATION_TOL * max(raw_squares[j], 0.0) or products[j, j] <= 0.0:
+            continue
+        if kept:
+            d = np.sqrt(np.diag(products)[kept + [j]])
+            scaled = products[np.ix_(kept + [j], kept + [j])] / np.outer(d, d)
+            with_kept = scaled[:-1, -1]
+            if 1.0 - with_kept @ np.linalg.solve(scaled[:-1, :-1], with_kept) < COLLINEARITY_TOL:
+                continue
+        kept.append(j)
+    return kept
+
+
 def _solve(spec: WithinSpec, position: int, sums: dict, require_df: bool) -> FixedEffectsFit:
     """Least squares on the within cross-products (K x K) of the model at ``position``."""
     prefix = f"{position}_"
@@ -378,22 +349,8 @@ def _solve(spec: WithinSpec, position: int, sums: dict, require_df: bool) -> Fix
         for j in range(i, k):
             G[i, j] = G[j, i] = float(stats.get(f"G_{i}_{j}") or 0.0)
 
-    kept: list[int] = []
-    dropped: list[int] = []
-    for j in range(k):
-        if G[j, j] <= WITHIN_VARIATION_TOL * max(raw_ss[j], 0.0) or G[j, j] <= 0.0:
-            dropped.append(j)
-            continue
-        if kept:
-            d = np.sqrt(np.diag(G)[kept + [j]])
-            C = G[np.ix_(kept + [j], kept + [j])] / np.outer(d, d)
-            Ckk = C[:-1, :-1]
-            ckj = C[:-1, -1]
-            resid = 1.0 - ckj @ np.linalg.solve(Ckk, ckj)
-            if resid < COLLINEARITY_TOL:
-                dropped.append(j)
-                continue
-        kept.append(j)
+    kept = independent_terms(G, raw_ss)
+    dropped = [j for j in range(k) if j not in kept]
 
     K = len(kept)
     df_resid = n_obs - n_entities - K
@@ -441,4 +398,5 @@ def _solve(spec: WithinSpec, position: int, sums: dict, require_df: bool) -> Fix
         adj_r2=adj_r2,
         f_stat=f_stat,
         dropped_terms=[labels[j] for j in dropped],
+        ssr=ssr if has_df else 0.0,
     )

@@ -77,7 +77,7 @@ CONTROL_MODELS = (
 )
 
 
-def _term_column(name: str) -> Column:
+def term_column(name: str) -> Column:
     if name == LOG_STOCK:
         return log_one_plus("migrant_stock")
     return F.col(name)
@@ -94,7 +94,7 @@ def complete_rows(model_panel: DataFrame, spec: ModelSpec) -> DataFrame:
         F.col(ENTITY),
         F.col("year"),
         log_one_plus("amount").alias(RESPONSE),
-        *[_term_column(t).alias(t) for t in terms],
+        *[term_column(t).alias(t) for t in terms],
         *([F.col(CATEGORY)] if spec.controls else []),
     )
     needed = [ENTITY, RESPONSE, *terms, *([CATEGORY] if spec.controls else [])]
@@ -108,7 +108,7 @@ def _model_columns(model_panel: DataFrame, *others: str) -> DataFrame:
         F.col(ENTITY),
         F.col("year"),
         log_one_plus("amount").alias(RESPONSE),
-        *[_term_column(t).alias(t) for t in terms],
+        *[term_column(t).alias(t) for t in terms],
         F.col(CATEGORY),
         *others,
     )
@@ -177,7 +177,7 @@ def fit_model(model_panel: DataFrame, name: str, require_df: bool = True) -> Fix
 def sample_condition(spec: ModelSpec) -> Column:
     """True on the rows a model keeps: corridor, response and every term
     present (and, with controls, an access category)."""
-    needed = [F.col(ENTITY), log_one_plus("amount"), *[_term_column(t) for t in spec.numeric_terms]]
+    needed = [F.col(ENTITY), log_one_plus("amount"), *[term_column(t) for t in spec.numeric_terms]]
     if spec.controls:
         needed.append(F.col(CATEGORY))
     cond = needed[0].isNotNull()
@@ -238,7 +238,7 @@ def fit_by_origin(model_panel: DataFrame, name: str = "model_fee_margin") -> dic
         F.col(ENTITY),
         F.col(ORIGIN),
         log_one_plus("amount").alias(RESPONSE),
-        *[_term_column(t).alias(t) for t in terms],
+        *[term_column(t).alias(t) for t in terms],
     )
     specs = [
         WithinSpec(origin, _in_sample(spec) & (F.col(ORIGIN) == F.lit(origin)), RESPONSE, terms, terms)
@@ -358,6 +358,9 @@ COMPARISON_SCHEMA = (
 def compare_models(spark: SparkSession, fits: list[FixedEffectsFit]) -> DataFrame:
     """Line up three fits by term; blank where a model lacks the term.
 
+    A model without residual degrees of freedom reports no estimates: its terms
+    keep their places, and its columns are NULL.
+
     Terms are ordered by first appearance through the first model's terms,
     then the second's, then the third's. The fits are already small
     (one entry per term), so the table is assembled from them directly.
@@ -369,7 +372,7 @@ def compare_models(spark: SparkSession, fits: list[FixedEffectsFit]) -> DataFram
         for t in fit.terms:
             if t.term not in order:
                 order.append(t.term)
-    by_model = [{t.term: t for t in fit.terms} for fit in fits]
+    by_model = [{t.term: t for t in fit.terms} if fit.df_resid > 0 else {} for fit in fits]
     rows = []
     for pos, term in enumerate(order, start=1):
         row: list = [term, pos]

@@ -6,14 +6,13 @@ import math
 import numpy as np
 import pytest
 
+from flowpanel.functions.tails import f_upper_p, student_t_two_sided_p
 from flowpanel.operators.regression import (
     WithinSpec,
     fit_clustered,
     fit_leaving_out,
     fit_within,
-    regularized_incomplete_beta,
     significance_stars,
-    student_t_two_sided_p,
     within_frame,
 )
 
@@ -109,7 +108,11 @@ def test_student_t_p_values():
     # t = 2.228 with 10 degrees of freedom is the two-sided 5% point.
     assert math.isclose(student_t_two_sided_p(2.228138851986, 10), 0.05, rel_tol=1e-6)
     assert math.isclose(student_t_two_sided_p(0.0, 5), 1.0)
-    assert math.isclose(regularized_incomplete_beta(2.0, 3.0, 0.4), 0.5248, rel_tol=1e-9)
+    # With 1 and 2 degrees of freedom the probabilities have closed forms.
+    assert math.isclose(student_t_two_sided_p(3.0, 1), 1 - 2 * math.atan(3.0) / math.pi, rel_tol=1e-9)
+    assert math.isclose(student_t_two_sided_p(40.0, 2), 1 - 40 / math.sqrt(1602), rel_tol=1e-9)
+    assert math.isclose(f_upper_p(1.0, 6, 4), 0.5248, rel_tol=1e-9)
+    assert math.isclose(f_upper_p(3.0, 2, 10), (1 + 0.6) ** -5, rel_tol=1e-9)
     assert [significance_stars(p) for p in (0.001, 0.02, 0.07, 0.5, None)] == ["***", "**", "*", "", ""]
 
 
