@@ -290,16 +290,20 @@ def snake_case(header: str) -> str:
 
 
 def _missing_to_null(name: str):
-    """The field without outer spaces; empty and ``NA`` fields are missing."""
-    text = F.trim(F.col(f"`{name}`"))
+    """The field without outer spaces and tabs; empty and ``NA`` fields are missing."""
+    text = F.trim(F.col(f"`{name}`"), F.lit(" \t"))
     return F.when(~text.isin("", "NA"), text)
 
 
-def read_survey_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_survey_csv(spark: SparkSession, paths: Sequence[str], line_breaks: bool = False) -> DataFrame:
     """Price survey CSV files in the ``price_quotes`` layout.
 
     Each file is read on its own, since files may order their columns
-    differently, then the files are stacked by column name. ``line_no`` is
+    differently, then the files are stacked by column name. Quoted fields may
+    hold commas and doubled quotes, and line breaks too if ``line_breaks`` is
+    set; then every file is read by one task, since nothing else can tell where
+    a row starts. A file's own ``line_no`` and ``file_name`` columns are kept.
+    Files without them get both from where their rows lie. ``line_no`` is then
     unique over all files and increases with the file's place in ``paths`` and
     the row's place in its file: a row's place in its split is added to the
     byte at which the split starts, and since every row has a byte or more,
@@ -313,18 +317,23 @@ def read_survey_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             .option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')
+            .option("multiLine", line_breaks)
             .csv(path)
         )
-        renamed = raw.select(
-            *[_missing_to_null(c).alias(snake_case(c)) for c in raw.columns],
-            F.col("_metadata.file_name").alias("file_name"),
-            (
+        places = {
+            "file_name": F.col("_metadata.file_name"),
+            "line_no": (
                 F.lit(ordinal * FILE_POSITIONS)
                 + F.col("_metadata.file_block_start")
                 # The row's place in its partition, which is one split of the file.
                 + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-            ).alias("line_no"),
-        )
+            ),
+        }
+        fields = {snake_case(c): _missing_to_null(c) for c in raw.columns}
+        if "line_no" in fields:
+            fields["line_no"] = fields["line_no"].cast("long")
+        renamed = raw.select(*[value.alias(name) for name, value in (places | fields).items()])
         parts.append(renamed)
     stacked = parts[0]
     for part in parts[1:]:
