@@ -19,10 +19,12 @@ from flowpanel.operators.profiling import (
     missing_profile,
     numeric_columns,
 )
-from flowpanel.plans import flow_costs
+from flowpanel.plans import cost_cube as cube
+from flowpanel.plans import dependence, firm_names, flow_costs
 from flowpanel.plans import incremental as inc
 from flowpanel.plans import indicators as ind
 from flowpanel.plans import matrices as mat
+from flowpanel.plans import model_checks
 from flowpanel.plans import models as mod
 from flowpanel.plans import panel as pan
 from flowpanel.plans import quarterly
@@ -32,6 +34,7 @@ from flowpanel.plans import reports as rep
 from flowpanel.plans.study import Study
 from flowpanel.session import join_path, new_run_folder, storage_root
 from flowpanel.sources.sinks import write_table, write_tables
+from flowpanel.streaming import price_alerts as alerts
 from flowpanel.streaming import quote_rollup
 
 
@@ -139,6 +142,22 @@ def matched_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarterly.matched_cost_index(Study(spark, data_dir).quotes)
 
 
+def corridor_cost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long corridors stay dearer or cheaper than the others."""
+    return quarterly.corridor_cost_spells(Study(spark, data_dir).quotes)
+
+
+def cost_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes and mean cost by year, origin, access and firm type, with all subtotals."""
+    study = Study(spark, data_dir)
+    return cube.cost_cube(study.clean_quotes, study.region)
+
+
+def firm_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firm names that are probably spellings of one another."""
+    return firm_names.firm_name_variants(Study(spark, data_dir).quotes)
+
+
 def key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repairs for codes and names that match nothing; stores them."""
     study = Study(spark, data_dir)
@@ -154,6 +173,17 @@ def remittance_cost_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_costs.remittance_cost_burden(study.flows, study.costs, study.region)
 
 
+def latest_known_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every regional flow with the latest transfer cost known by its year."""
+    study = Study(spark, data_dir)
+    return flow_costs.latest_known_costs(study.flows, study.costs, study.region)
+
+
+def sender_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far countries' inflows depend on each sender, per year."""
+    return dependence.sender_importance(_materialized(Study(spark, data_dir).flows))
+
+
 def panel_filled_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional flows with stock and ownership filled between survey years."""
     study = Study(spark, data_dir)
@@ -392,6 +422,25 @@ def model_leave_out_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     return mod.leave_out_receivers(panel)
 
 
+def model_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic models refitted on unlogged amounts, since taking the log of
+    one plus the amount can distort estimates."""
+    return model_checks.poisson_models(_model_panel_once(spark, data_dir))
+
+
+def model_crossed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic models with sender-year and receiver-year effects, so that
+    nothing that happens in one country can pass for an effect of costs."""
+    panel = Study(spark, data_dir).model_panel.select(*mod.MODEL_INPUT_COLUMNS, "sender_code", "receiver_code")
+    return model_checks.crossed_effect_models(_materialized(panel))
+
+
+def model_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic models with intervals from redrawn corridors, as a check on
+    the errors that formulas give."""
+    return model_checks.bootstrap_models(_model_panel_once(spark, data_dir))
+
+
 def model_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics of all six models over one materialised model panel.
 
@@ -470,6 +519,14 @@ def quote_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.current()
 
 
+def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer services that became clearly dearer, from the quotes read as a stream."""
+    study = Study(spark, data_dir)
+    stream = alerts.PriceAlertStream(spark, new_run_folder(spark, "price-alerts"))
+    stream.run(quote_rollup.quote_stream(spark, study.quotes.schema, data_dir))
+    return stream.alerts()
+
+
 # --- whole study ------------------------------------------------------------
 
 def flow_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,29 @@ def remittance_cost_burden(flows: DataFrame, costs: DataFrame, region: DataFrame
     )
 
 
+def latest_known_costs(flows: DataFrame, costs: DataFrame, region: DataFrame) -> DataFrame:
+    """The region's flows with the latest total cost known by their year.
+
+    ``cost_year`` is the year of that cost and ``cost_age`` how many years it
+    is behind the flow. A later price is never used. All costs of a corridor
+    travel as one array, which is as long as there are survey years, so the
+    flows are joined once however many prices lie before them.
+    """
+    corridor = ["sender_code", "receiver_code"]
+    known = costs.where("year is not null and total_cost_pct is not null").groupBy(*corridor).agg(
+        F.collect_list(F.struct("year", "total_cost_pct")).alias("known")
+    )
+    flows = semi_join_values(flows.select(*FLOW_COLUMNS), "receiver_code", region, "country_code")
+    joined = left_join_null_safe(flows, known, [(k, k) for k in corridor])
+    latest = F.array_max(F.filter("known", lambda k: k["year"] <= F.col("year"))).alias("latest")
+    return joined.select(*FLOW_COLUMNS, latest).select(
+        *FLOW_COLUMNS,
+        F.col("latest.total_cost_pct").alias("total_cost_pct"),
+        F.col("latest.year").alias("cost_year"),
+        (F.col("year") - F.col("latest.year")).alias("cost_age"),
+    )
+
+
 def _known_values(table: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per key, the mean value of every year that has one, as ``known``: an
     array of (year, value), which is as long as there are survey years."""

@@ -1,4 +1,5 @@
-"""Transfer costs by quarter: the cheapest firms and a matched-service index."""
+"""Transfer costs by quarter: the cheapest firms, a matched-service index and
+how long corridors stay dear."""
 
 from __future__ import annotations
 
@@ -82,3 +83,38 @@ def matched_cost_index(quotes: DataFrame) -> DataFrame:
         "services", "mean_cost_pct", "matched", "matched_change",
         level.alias("matched_level"),
     )
+
+
+# Costs closer to the mean than this share of it count as equal to it.
+EQUAL_COST = 1e-12
+
+
+def corridor_cost_spells(quotes: DataFrame) -> DataFrame:
+    """Runs of consecutive quarters in which a corridor is dearer than the
+    others, or is not.
+
+    A corridor is dear in a quarter if its mean cost lies above the mean of all
+    corridors' costs. A quarter without a cost ends a spell. The windows see
+    one row per corridor and quarter, never the quotes themselves.
+    """
+    corridor = ["sender_code", "receiver_code"]
+    number = (F.col("year") * 4 + F.col("quarter") - 1).alias("number")
+    costs = quarterly_costs(quotes).groupBy(*corridor, number).agg(F.avg("cost").alias("cost"))
+    market = costs.groupBy("number").agg(F.avg("cost").alias("market"))
+    above = F.col("cost") - F.col("market") > EQUAL_COST * F.abs("market")
+    marked = costs.join(market, "number").select(*corridor, "number", "cost", above.alias("dear"))
+    # Within a run of consecutive quarters, the number grows as fast as the place.
+    place = F.row_number().over(Window.partitionBy(*corridor, "dear").orderBy("number"))
+    spells = marked.withColumn("run", F.col("number") - place).groupBy(*corridor, "dear", "run").agg(
+        F.min("number").alias("first"), F.max("number").alias("last"),
+        F.count("*").alias("quarters"), F.avg("cost").alias("mean_cost_pct"),
+    )
+    return spells.select(
+        *corridor,
+        *[
+            part.cast("int").alias(f"{end}_{name}")
+            for end in ("first", "last")
+            for name, part in (("year", F.floor(F.col(end) / 4)), ("quarter", F.col(end) % 4 + 1))
+        ],
+        "dear", "quarters", "mean_cost_pct",
+    )

@@ -18,6 +18,7 @@ the reader takes one folder per batch id, so no quote counts twice.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +56,16 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
-class QuoteStreamRollup:
-    """Streaming rollup of quotes into annual corridor costs under ``folder``."""
+class StreamRollup:
+    """A table under ``folder`` with one row per value of ``keys``, maintained
+    from a stream by the grouped aggregate ``rollup``."""
 
-    def __init__(self, spark: SparkSession, folder: str, access_groups: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], rollup: Callable[[DataFrame], DataFrame]
+    ):
         self.spark = spark
-        self.folder = folder
-        self.access_groups = access_groups
+        self.keys = list(keys)
+        self.rollup = rollup
         self.checkpoint = join_path(folder, "checkpoint")
         self.changes = join_path(folder, "changes")
         self.ledger = join_path(folder, "committed_batches")
@@ -77,10 +81,8 @@ class QuoteStreamRollup:
 
     def start(self, quotes: DataFrame, available_now: bool = True):
         """Start the streaming query; returns the ``StreamingQuery``."""
-        typed = quo.clean_quotes(quotes, self.access_groups)
-        rollup = quo.annual_corridor_costs(typed)
         writer = (
-            rollup.writeStream.outputMode("update")
+            self.rollup(quotes).writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._write_batch)
         )
@@ -94,14 +96,24 @@ class QuoteStreamRollup:
         query.awaitTermination()
 
     def current(self) -> DataFrame:
-        """The maintained annual costs: per group, its latest batch's row."""
+        """The maintained table: per key, its latest batch's row."""
         ledger = self.spark.read.schema(BATCH_LEDGER_SCHEMA).parquet(self.ledger)
         # One folder per batch id: a replayed batch wrote the same rows again.
         chosen = ledger.groupBy("batch_id").agg(F.min("path").alias("path")).collect()
         paths = [r["path"] for r in chosen]
         changes = self.spark.read.parquet(*paths)
-        values = [c for c in quo.COST_COLUMNS if c not in quo.COST_KEYS]
-        latest = changes.groupBy(*quo.COST_KEYS).agg(
+        values = [c for c in changes.columns if c not in (*self.keys, "__batch_id")]
+        latest = changes.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("__batch_id")).alias("__row")
         )
-        return latest.select(*quo.COST_KEYS, *[F.col("__row")[c].alias(c) for c in values])
+        return latest.select(*self.keys, *[F.col("__row")[c].alias(c) for c in values])
+
+
+class QuoteStreamRollup(StreamRollup):
+    """Streaming rollup of quotes into annual corridor costs under ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, access_groups: DataFrame):
+        super().__init__(
+            spark, folder, quo.COST_KEYS,
+            lambda quotes: quo.annual_corridor_costs(quo.clean_quotes(quotes, access_groups)),
+        )
