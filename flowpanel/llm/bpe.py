@@ -3,7 +3,8 @@
 The driver reads the rank file (under 1 MB) once and every task gets its
 bytes, so the executors need no copy of their own. Long texts are split
 before encoding, only at places where the split pattern always ends a piece,
-so the tokens are those of the whole text.
+so the tokens are those of the whole text. A very long run of white space is
+one piece of the pattern by rule and is encoded as such, without matching it.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ PART_CHARS = 1 << 16
 # a piece always ends between the two, whatever follows.
 _BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
 
+# Characters with the Unicode property White_Space, as the split pattern sees them.
+_WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_SPACE = re.compile(f"{_WHITE_SPACE}{{{PART_CHARS},}}")
+
 
 def read_ranks(path: str | None = None) -> bytes:
     """Bytes of a rank file; by default that of the 50k vocabulary in TOKENIZER_DIR."""
@@ -40,12 +45,12 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 @lru_cache(maxsize=4)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """Encoding of a rank file's bytes, built once per process; no special tokens."""
     table = {
         base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token
     }
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
 def split_long(text: str, part_chars: int = PART_CHARS) -> list[str]:
@@ -66,10 +71,16 @@ def split_long(text: str, part_chars: int = PART_CHARS) -> list[str]:
 
 def encode(ranks: bytes, text: str | None) -> np.ndarray:
     """Token ids of a text; None counts as the empty text."""
-    own = encoding(ranks)
-    return np.concatenate([
-        np.array(own.encode_ordinary(part), np.uint32) for part in split_long(text or "")
-    ])
+    own, text = encoding(ranks), text or ""
+    ids, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        # The last character of a run belongs to what follows, if anything does.
+        end = run.end() - (run.end() < len(text))
+        ids += [own.encode_ordinary(part) for part in split_long(text[start : run.start()])]
+        ids.append(encoding(ranks, r"(?s:.+)").encode_ordinary(text[run.start() : end]))
+        start = end
+    ids += [own.encode_ordinary(part) for part in split_long(text[start:])]
+    return np.concatenate([np.array(part, np.uint32) for part in ids])
 
 
 def decode(ranks: bytes, ids: np.ndarray) -> bytes:

@@ -46,6 +46,8 @@ FEW_NGRAMS = 20
 
 # Texts whose n-gram counts are multiplied with n-gram vectors at once.
 _CHUNK = 256
+# N-grams whose vectors are in memory at once.
+_NGRAM_CHUNK = 1 << 14
 _CODE_BITS = 21
 
 
@@ -65,21 +67,23 @@ def _letter_vectors(codes: np.ndarray) -> np.ndarray:
     ])
 
 
-def _ngram_vectors(ngrams: np.ndarray) -> np.ndarray:
-    """Bound vectors of packed letter n-grams, one row each."""
-    places = [(ngrams >> (_CODE_BITS * k)) & ((1 << _CODE_BITS) - 1) for k in range(NGRAM)]
-    letters, rows = np.unique(np.concatenate(places), return_inverse=True)
-    vectors = _letter_vectors(letters)
+def _letters_in(ngrams: np.ndarray) -> list[np.ndarray]:
+    """Character codes of packed n-grams, one array per place."""
+    return [(ngrams >> (_CODE_BITS * k)) & ((1 << _CODE_BITS) - 1) for k in range(NGRAM)]
+
+
+def _ngram_vectors(ngrams: np.ndarray, letters: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Bound vectors of packed n-grams, one row each, from the vectors of the sorted ``letters``."""
     bound = np.ones((len(ngrams), DIMENSIONS), np.int8)
-    for k, own in enumerate(np.split(rows, NGRAM)):
-        bound *= np.roll(vectors, k, axis=1)[own]
+    for k, codes in enumerate(_letters_in(ngrams)):
+        bound *= np.roll(vectors, k, axis=1)[np.searchsorted(letters, codes)]
     return bound
 
 
 def _ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text, packed into integers, and their counts."""
     letters = " ".join(WORDS.findall((text or "").lower()))
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # raised digits and fractions are no letters
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     packed = codes[: len(codes) - NGRAM + 1].copy()
@@ -99,11 +103,16 @@ def text_vectors(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         counted = [_ngram_counts(t) for t in texts[at : at + _CHUNK]]
         spreads[at : at + _CHUNK] = [np.linalg.norm(c) / max(1, c.sum()) for _, c in counted]
         ngrams, place = np.unique(np.concatenate([n for n, _ in counted]), return_inverse=True)
-        if len(ngrams):
-            counts = np.zeros((len(counted), len(ngrams)), np.float32)
-            owner = np.repeat(np.arange(len(counted)), [len(n) for n, _ in counted])
-            counts[owner, place] = np.concatenate([c for _, c in counted])
-            out[at : at + _CHUNK] = counts @ _ngram_vectors(ngrams).astype(np.float32)
+        owner = np.repeat(np.arange(len(counted)), [len(n) for n, _ in counted])
+        number = np.concatenate([c for _, c in counted])
+        letters = np.unique(np.concatenate(_letters_in(ngrams)))
+        vectors = _letter_vectors(letters) if len(letters) else None
+        for first in range(0, len(ngrams), _NGRAM_CHUNK):
+            own = ngrams[first : first + _NGRAM_CHUNK]
+            rows = np.flatnonzero((place >= first) & (place < first + len(own)))
+            counts = np.zeros((len(counted), len(own)), np.float32)
+            counts[owner[rows], place[rows] - first] = number[rows]
+            out[at : at + _CHUNK] += counts @ _ngram_vectors(own, letters, vectors).astype(np.float32)
     lengths = np.linalg.norm(out, axis=1, keepdims=True)
     return out / np.where(lengths == 0, 1, lengths), spreads
 

@@ -5,8 +5,9 @@ the prompt. What follows is rendered for each side as a list of pieces with a
 flag that says whether a piece is trained on: only the assistant's words are,
 while the role marks and the other speakers' turns are masked.
 
-Turns are gathered in parts of ``PART_TURNS`` turn numbers, so a very long
-conversation becomes several rows and no task holds it whole.
+Turns are sorted and compared in parts of ``PART_TURNS`` turn numbers, so that
+no large set of turns is ever compared at once. The parts of a pair are then put
+together, and every pair is one training example.
 """
 
 from __future__ import annotations
@@ -42,10 +43,10 @@ def _rendered(turns: Column) -> Column:
 def preference_pairs(
     chosen: DataFrame, rejected: DataFrame, id_column: str = "conv_id", part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """One row per pair of conversations with the same id and part.
+    """One row per pair of conversations with the same id.
 
     Both tables have the id, ``turn``, ``role`` and ``text``. Returns the id,
-    ``part``, ``n_prompt_turns``, ``prompt``, and ``chosen`` and ``rejected``:
+    ``n_prompt_turns``, ``prompt``, and ``chosen`` and ``rejected``:
     arrays of pieces (``text``, ``trained``). Turns follow their number, then
     role and text; rows without a number come first, and repeated rows count
     once. A conversation on one side only has an empty prompt and an empty
@@ -87,8 +88,17 @@ def preference_pairs(
         side: _pieces(F.slice(F.col(side), F.col("n_prompt_turns") + 1, F.size(side) + 1))
         for side in ("chosen", "rejected")
     }
-    return parts.select(
-        F.col("id").alias(id_column), "part", "n_prompt_turns",
+    rendered = parts.select("id", F.struct(
+        "part", "n_prompt_turns",
         _rendered(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt"),
         rest["chosen"].alias("chosen"), rest["rejected"].alias("rejected"),
+    ).alias("part"))
+    pairs = rendered.groupBy("id").agg(
+        F.sum("part.n_prompt_turns").cast("int").alias("n_prompt_turns"),
+        F.array_sort(F.collect_list("part")).alias("parts"),
+    )
+    return pairs.select(
+        F.col("id").alias(id_column), "n_prompt_turns",
+        F.array_join("parts.prompt", "").alias("prompt"),
+        F.flatten("parts.chosen").alias("chosen"), F.flatten("parts.rejected").alias("rejected"),
     )

@@ -119,7 +119,10 @@ def write_archive(records: Iterator[bytes], out, archive_bytes: int = ARCHIVE_BY
 
 
 def read_archive(file) -> Iterator[bytes]:
-    """The records of an open archive, one after the other."""
+    """The records of an open archive, one after the other.
+
+    Raises ``ValueError`` if the file ends inside a record.
+    """
     data = file.read(8)
     dictionary = None
     if len(data) == 8 and struct.unpack("<I", data[:4])[0] == DICTIONARY_FRAME:
@@ -129,7 +132,10 @@ def read_archive(file) -> Iterator[bytes]:
     while data := data or file.read(1 << 20):
         frame, parts = decompressor.decompressobj(), []
         while not frame.eof:
-            parts.append(frame.decompress(data or file.read(1 << 20)))
+            data = data or file.read(1 << 20)
+            if not data:
+                raise ValueError("the archive ends inside a record")
+            parts.append(frame.decompress(data))
             data = b""
         data = frame.unused_data
         yield b"".join(parts)

@@ -37,3 +37,15 @@ def test_part_of_a_character_decodes_to_its_bytes(ranks):
     ids = bpe.encode(ranks, "😀")
     assert len(ids) > 1
     assert bpe.decode(ranks, ids[:1]) == "😀".encode()[: len(bpe.decode(ranks, ids[:1]))]
+
+
+@pytest.mark.parametrize("run", [" " * 70_000, "\n" * 70_001, "　\t " * 30_000])
+def test_long_white_space_gives_the_tokens_of_the_whole_text(ranks, run):
+    for text in (run, f"a{run}", f"{run}b", f"one{run}two{run}\x1c{run}", f"{run}\n!", f"it's{run}12"):
+        assert bpe.encode(ranks, text).tolist() == bpe.encoding(ranks).encode_ordinary(text)
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_millions_of_blanks(ranks, blank):
+    text = f"a{blank * 2_000_000}b"
+    assert bpe.decode(ranks, bpe.encode(ranks, text)).decode() == text

@@ -14,7 +14,7 @@ def turns(spark):
 
 
 def by_id(df):
-    return {(r.conv_id, r.part): r for r in df.collect()}
+    return {r.conv_id: r for r in df.collect()}
 
 
 def trained(pieces):
@@ -25,7 +25,7 @@ def test_common_turns_become_the_prompt(turns):
     shared = [(1, 0, "user", "hello"), (1, 1, "assistant", "hi")]
     chosen = turns([*shared, (1, 2, "user", "why"), (1, 3, "assistant", "because")])
     rejected = turns([*shared, (1, 2, "user", "why"), (1, 3, "assistant", "no idea"), (1, 4, "user", "oh")])
-    row = by_id(preference_pairs(chosen, rejected))[1, 0]
+    row = by_id(preference_pairs(chosen, rejected))[1]
     assert row.n_prompt_turns == 3
     assert row.prompt == "<|user|>\nhello<|end|>\n<|assistant|>\nhi<|end|>\n<|user|>\nwhy<|end|>\n"
     assert [p.text for p in row.chosen] == ["<|assistant|>\n", "because<|end|>\n"]
@@ -38,17 +38,24 @@ def test_odd_rows(turns):
     chosen = turns([*same, (3, 0, None, "only here"), (None, 0, "user", "no id"), (4, None, "user", "no turn")])
     rejected = turns([*same, (None, 0, "user", "other")])
     rows = by_id(preference_pairs(chosen, rejected))
-    assert (rows[2, 0].n_prompt_turns, rows[2, 0].chosen, rows[2, 0].rejected) == (2, [], [])
-    assert (rows[3, 0].prompt, rows[3, 0].rejected) == ("", [])
-    assert rows[None, 0].n_prompt_turns == 0 and rows[None, 0].rejected[1].text == "other<|end|>\n"
-    assert rows[4, -1].n_prompt_turns == 0
+    assert (rows[2].n_prompt_turns, rows[2].chosen, rows[2].rejected) == (2, [], [])
+    assert (rows[3].prompt, rows[3].rejected) == ("", [])
+    assert rows[None].n_prompt_turns == 0 and rows[None].rejected[1].text == "other<|end|>\n"
+    assert rows[4].n_prompt_turns == 0
 
 
-def test_long_conversations_continue_in_parts(turns):
-    long = [(1, i, "assistant" if i % 2 else "user", str(i)) for i in range(10)]
-    rows = by_id(preference_pairs(turns(long), turns([*long[:6], (1, 6, "user", "x")]), part_turns=4))
-    assert [rows[1, p].n_prompt_turns for p in range(3)] == [4, 2, 0]
-    assert trained(rows[1, 1].chosen) + trained(rows[1, 2].chosen) == "7<|end|>\n9<|end|>\n"
+def test_long_conversations_are_one_example(turns):
+    long = [(1, i, "assistant" if i % 2 else "user", f"words {i}") for i in range(1000)]
+    other = [*long[:700], (1, 700, "user", "x"), (1, 1400, "assistant", "y")]
+    (row,) = preference_pairs(turns(long), turns(other)).collect()
+
+    def rendered(rows):
+        return "".join(f"<|{role}|>\n{text}<|end|>\n" for _, _, role, text in rows)
+
+    assert row.n_prompt_turns == 700 and row.prompt == rendered(long[:700])
+    assert "".join(p.text for p in row.chosen) == rendered(long[700:])
+    assert "".join(p.text for p in row.rejected) == rendered(other[700:])
+    assert trained(row.chosen) == "".join(f"words {i}<|end|>\n" for i in range(701, 1000, 2))
 
 
 def test_empty_tables(turns):

@@ -61,3 +61,11 @@ def test_damage_is_noticed():
 def test_empty_table(spark, scratch):
     manifest = warc.write_archives(pages(spark, []), f"{scratch}/new")
     assert warc.read_archives(manifest).count() == 0
+
+
+@pytest.mark.parametrize("cut", [1, 40])
+def test_cut_off_archive_raises_an_error(cut):
+    out = io.BytesIO()
+    warc.write_archive(iter([b"a record " * 50, b"another " * 50]), out, 10**9)
+    with pytest.raises(ValueError, match="ends inside a record"):
+        list(warc.read_archive(io.BytesIO(out.getvalue()[:-cut])))
