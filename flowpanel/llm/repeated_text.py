@@ -183,19 +183,25 @@ def _runs(source: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
                 for k, (i, j) in enumerate(zip(limits[:-1], limits[1:], strict=True)):
                     if i < j:
                         shared, rests = front_coded(strings[i:j])
-                        rows.append((k, shared.tobytes(), rests, whole[i:j].tobytes(), place[i:j].tobytes()))
+                        packed = pa.compress(rests, "zstd", asbytes=True)
+                        rows.append((k, shared.tobytes(), len(rests), packed, whole[i:j].tobytes(), place[i:j].tobytes()))
                 columns = [pa.array(c) for c in zip(*rows, strict=True)]
                 columns[0] = columns[0].cast(pa.int32())
-                yield pa.RecordBatch.from_arrays(columns, ["range", "shared", "rests", "wholes", "places"])
+                yield pa.RecordBatch.from_arrays(columns, ["range", "shared", "size", "rests", "wholes", "places"])
 
-    return source.mapInArrow(sort, "range int, shared binary, rests binary, wholes binary, places binary")
+    return source.mapInArrow(
+        sort, "range int, shared binary, size long, rests binary, wholes binary, places binary"
+    )
 
 
 def _repeated(runs: DataFrame, length: int) -> DataFrame:
     """Per fragment, a bit for every string in it that occurs more than once."""
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        coded = [(np.frombuffer(s, np.uint16), r) for s, r in zip(rows["shared"], rows["rests"], strict=True)]
+        coded = [
+            (np.frombuffer(shared, np.uint16), pa.decompress(rests, size, "zstd", asbytes=True))
+            for shared, size, rests in zip(rows["shared"], rows["size"], rows["rests"], strict=True)
+        ]
         order, prefixes = merge_runs(coded, length + 1)
         equal = np.append(prefixes, 0) == length + 1
         found = order[equal[:-1] | equal[1:]]
@@ -291,7 +297,7 @@ def remove_repeated_text(
     data = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
     # Stored, so that row numbers stay the same when a task runs again.
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), data.alias("data"))
-    numbered = write_table(numbered, join_path(folder, "texts"))
+    numbered = write_table(numbered, join_path(folder, "texts"), compression="zstd")
 
     located = _located(numbered, length)
     anchors = located.groupBy("anchor").count().where("count > 1").select("anchor")
