@@ -20,7 +20,9 @@ from flowpanel.operators.profiling import (
     numeric_columns,
 )
 from flowpanel.plans import cost_cube as cube
+from flowpanel.plans import cost_drivers as drivers
 from flowpanel.plans import dependence, firm_names, flow_costs
+from flowpanel.plans import expected_flows as expected
 from flowpanel.plans import incremental as inc
 from flowpanel.plans import indicators as ind
 from flowpanel.plans import matrices as mat
@@ -153,6 +155,11 @@ def cost_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.cost_cube(study.clean_quotes, study.region)
 
 
+def cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features that make a service dearer than others in the same corridor, year and amount."""
+    return drivers.cost_drivers(Study(spark, data_dir).clean_quotes)
+
+
 def firm_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firm names that are probably spellings of one another."""
     return firm_names.firm_name_variants(Study(spark, data_dir).quotes)
@@ -179,6 +186,12 @@ def latest_known_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_costs.latest_known_costs(study.flows, study.costs, study.region)
 
 
+def expected_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corridors that send more or less than migrant numbers and totals suggest."""
+    study = Study(spark, data_dir)
+    return expected.expected_flows(study.flows, study.stock, study.region)
+
+
 def sender_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far countries' inflows depend on each sender, per year."""
     return dependence.sender_importance(_materialized(Study(spark, data_dir).flows))
@@ -441,6 +454,13 @@ def model_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_checks.bootstrap_models(_model_panel_once(spark, data_dir))
 
 
+def model_specification_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the basic models need corridor effects, year effects or
+    separate slopes by origin."""
+    panel = Study(spark, data_dir).model_panel.select(*mod.MODEL_INPUT_COLUMNS, mod.ORIGIN)
+    return model_checks.specification_tests(_materialized(panel))
+
+
 def model_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics of all six models over one materialised model panel.
 

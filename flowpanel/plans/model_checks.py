@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowpanel.functions.columns import log_one_plus
+from flowpanel.functions.tails import f_upper_p
 from flowpanel.operators.grouped_fits import bootstrap_within, fit_crossed, fit_poisson
-from flowpanel.plans.models import BASIC_MODELS, ENTITY, MODELS, term_column
+from flowpanel.operators.regression import WithinSpec, fit_within_many
+from flowpanel.plans.models import BASIC_MODELS, ENTITY, MODELS, ORIGIN, ORIGINS, RESPONSE, term_column
 
 REPLICATES = 499
 
@@ -24,6 +26,10 @@ BOOTSTRAP_SCHEMA = (
     "model string, term string, estimate double, std_error double, lower double, upper double, "
     "replicates bigint"
 )
+SPECIFICATION_SCHEMA = (
+    "model string, test string, ssr_full double, ssr_restricted double, df_full bigint, "
+    "df_restricted bigint, f_stat double, p_value double"
+)
 
 
 def _basic_terms(without: Sequence[str] = ()) -> dict[str, list[str]]:
@@ -99,3 +105,63 @@ def bootstrap_models(model_panel: DataFrame, replicates: int = REPLICATES) -> Da
                 if fit else (model, term, None, None, None, None, 0)
             )
     return model_panel.sparkSession.createDataFrame(table, BOOTSTRAP_SCHEMA)
+
+
+def specification_tests(model_panel: DataFrame) -> DataFrame:
+    """F tests of the basic models against fits with fewer or more effects.
+
+    ``corridor_effects`` tests the model against one common intercept,
+    ``year_effects`` adds an effect per sample year to it, and
+    ``origin_slopes`` gives every term a coefficient of its own for senders
+    inside and outside the region. One row per model and test. The statistic
+    is NULL where a fit leaves no degrees of freedom, or where the two fits
+    differ in none.
+    """
+    terms = _basic_terms()
+    samples = {name: _complete(names) for name, names in terms.items()}
+    columns = dict.fromkeys(t for names in terms.values() for t in names)
+    rows = model_panel.select(
+        ENTITY, "year", ORIGIN, log_one_plus("amount").alias(RESPONSE), *[term_column(t).alias(t) for t in columns]
+    ).where(reduce(lambda a, b: a | b, samples.values()))
+    years = rows.agg(*[
+        F.array_sort(F.collect_set(F.when(mask, F.col("year")))).alias(name) for name, mask in samples.items()
+    ]).first()
+    effects = {year: f"__year_{year}" for name in terms for year in years[name]}
+    rows = rows.select(
+        "*", F.lit("all").alias("__all"), *[(F.col("year") == y).cast("double").alias(c) for y, c in effects.items()]
+    )
+    specs = []
+    for name, names in terms.items():
+        with_years = names + [effects[year] for year in years[name][1:]]
+        specs.append(WithinSpec(name, samples[name], RESPONSE, names, names))
+        specs.append(WithinSpec(name, samples[name], RESPONSE, with_years, with_years))
+        specs += [WithinSpec(name, samples[name] & (F.col(ORIGIN) == o), RESPONSE, names, names) for o in ORIGINS]
+    by_corridor = iter(fit_within_many(rows, ENTITY, specs, require_df=False))
+    pooled_specs = [WithinSpec(name, samples[name], RESPONSE, names, names) for name, names in terms.items()]
+    table = []
+    for pooled in fit_within_many(rows, "__all", pooled_specs, require_df=False):
+        model, with_years, *origins = (next(by_corridor) for _ in range(2 + len(ORIGINS)))
+        # The origin follows from the corridor, so the fits by origin are one fit with separate slopes.
+        by_origin = (sum(f.ssr for f in origins), sum(f.df_resid for f in origins))
+        own = (model.ssr, model.df_resid)
+        for test, full, restricted in (
+            ("corridor_effects", own, (pooled.ssr, pooled.df_resid)),
+            ("year_effects", (with_years.ssr, with_years.df_resid), own),
+            ("origin_slopes", by_origin, own),
+        ):
+            table.append((model.model, test, full[0], restricted[0], full[1], restricted[1], *_f_test(full, restricted)))
+    return model_panel.sparkSession.createDataFrame(table, SPECIFICATION_SCHEMA)
+
+
+def _complete(terms: Sequence[str]) -> Column:
+    """True on rows with a corridor, the response and all terms."""
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in (ENTITY, RESPONSE, *terms)])
+
+
+def _f_test(full: tuple[float, int], restricted: tuple[float, int]) -> tuple[float | None, float | None]:
+    """F statistic and its probability for two fits, each given by squared residuals and degrees of freedom."""
+    between = restricted[1] - full[1]
+    if full[1] <= 0 or between <= 0 or full[0] <= 0:
+        return None, None
+    f = (restricted[0] - full[0]) / between / (full[0] / full[1])
+    return f, f_upper_p(f, between, full[1])

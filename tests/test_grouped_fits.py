@@ -4,10 +4,11 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowpanel.operators.grouped_fits import bootstrap_within, fit_crossed, fit_poisson
 from flowpanel.plans import model_checks
-from flowpanel.plans.models import compare_models, fit_models
+from flowpanel.plans.models import ORIGINS, compare_models, fit_models
 
 
 def _panel(rng, n=160, entities=30, counts=False):
@@ -160,3 +161,34 @@ def test_comparison_hides_estimates_without_degrees_of_freedom(spark):
     rows = compare_models(spark, [fits[n] for n in names]).collect()
     assert [r.term for r in rows][:2] == ["fee_ratio", "fx_margin"]
     assert all(v is None for r in rows for v in r[2:])
+
+
+def _rss(y, design):
+    """Squared residuals and degrees of freedom of a least squares fit."""
+    fitted = design @ np.linalg.lstsq(design, y, rcond=None)[0]
+    return ((y - fitted) ** 2).sum(), len(y) - np.linalg.matrix_rank(design)
+
+
+def test_specification_tests_equal_fits_with_dummies(spark):
+    inside = F.when(F.col("sender_code") < "S4", ORIGINS[0]).otherwise(ORIGINS[1])
+    panel = _corridors(spark, 5).withColumn("origin", inside)
+    rows = panel.toPandas()
+    found = {(r.model, r.test): r for r in model_checks.specification_tests(panel).collect()}
+    y = np.log1p(rows["amount"].to_numpy())
+    x = np.column_stack([
+        rows["total_cost_pct"], rows["account_ownership_sender"], np.log1p(rows["migrant_stock"]),
+    ])
+    corridors, years = _dummies(rows["corridor_id"].to_numpy()), _dummies(rows["year"].to_numpy())
+    own = (rows["origin"] == ORIGINS[0]).to_numpy()[:, None]
+    model = _rss(y, np.hstack([x, corridors]))
+    for test, full, restricted in (
+        ("corridor_effects", model, _rss(y, np.hstack([x, np.ones((len(y), 1))]))),
+        ("year_effects", _rss(y, np.hstack([x, corridors, years])), model),
+        ("origin_slopes", _rss(y, np.hstack([x * own, x * ~own, corridors])), model),
+    ):
+        row = found["model_total_cost", test]
+        assert (row.df_full, row.df_restricted) == (full[1], restricted[1])
+        np.testing.assert_allclose([row.ssr_full, row.ssr_restricted], [full[0], restricted[0]], rtol=1e-9)
+        f = (restricted[0] - full[0]) / (restricted[1] - full[1]) / (full[0] / full[1])
+        np.testing.assert_allclose(row.f_stat, f, rtol=1e-8)
+        assert 0 < row.p_value < 1
