@@ -3,10 +3,10 @@
 Every text is read as overlapping word shingles. Where a shingle of the text
 is also one of a benchmark item, a window of the item's size is laid over the
 text so that the two line up, and gets a 64-bit SimHash fingerprint. Windows
-and items of one size meet if any of ``RADIUS + 1`` blocks of their
-fingerprints is equal, which by the pigeonhole principle finds every pair of
-fingerprints within ``RADIUS`` bits. The exact weighted similarity of their
-shingles then decides; a shingle weighs as much as it occurs.
+and items of one size meet if any of the five blocks of their fingerprints
+differs by at most three bits, which by the pigeonhole principle finds every
+pair of fingerprints within ``RADIUS`` bits. The exact weighted similarity of
+their shingles then decides; a shingle weighs as much as it occurs.
 """
 
 from __future__ import annotations
@@ -21,9 +21,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
 # Fingerprints of sets at a similarity of 0.8 differ by 10 of 64 bits on
-# average; 15 bits leave room for their spread and make 16 equal blocks.
-RADIUS = 15
-_BLOCK_BITS = 64 // (RADIUS + 1)
+# average, and by more than 19 in fewer than one of 1,000 pairs.
+RADIUS = 19
+_BLOCKS = 5
+_BLOCK_BITS = 13  # the last block has the 12 bits that are left
+# What a block may be XORed with: the numbers with at most RADIUS // _BLOCKS bits.
+_NEARBY = [m for m in range(1 << _BLOCK_BITS) if m.bit_count() <= RADIUS // _BLOCKS]
 
 # Benchmark shingles up to this number (16 bytes each) are sent to every task.
 BROADCAST_SHINGLES = 2_000_000
@@ -66,13 +69,35 @@ def _fingerprint(shingles: str) -> Column:
     )
 
 
-def _blocks(fingerprint: str) -> Column:
-    """One row per block of a fingerprint: its number and bits in one integer."""
-    mask = (1 << _BLOCK_BITS) - 1
-    return F.explode(F.expr(
-        f"transform(sequence(0, {RADIUS}), i -> "
-        f"i * {mask + 1} + (shiftrightunsigned({fingerprint}, i * {_BLOCK_BITS}) & {mask}L))"
-    ))
+def _block(fingerprint: str, number: str) -> str:
+    """SQL for the bits of one block of a fingerprint."""
+    return f"(shiftrightunsigned({fingerprint}, {_BLOCK_BITS} * {number}) & {(1 << _BLOCK_BITS) - 1}L)"
+
+
+def _near_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Windows with the items of their size whose fingerprint is within ``RADIUS`` bits.
+
+    Each item is listed under all values near one of its blocks, 1,890 in
+    all, so a window looks up just its own five. A pair that meets in several
+    blocks is kept in the first only.
+    """
+    numbers = F.expr(f"explode(sequence(0, {_BLOCKS - 1}))").alias("number")
+    probes = windows.select("*", numbers).withColumn("bits", F.expr(_block("fingerprint", "number")))
+    nearby = F.expr(f"explode(array({', '.join(f'{m}L' for m in _NEARBY)}))")
+    listed = (
+        items.select("size", "item", F.col("fingerprint").alias("item_fingerprint"), numbers)
+        .distinct()
+        .select("*", nearby.alias("mask"))
+        .withColumn("bits", F.expr(f"{_block('item_fingerprint', 'number')} ^ mask"))
+        .drop("mask")
+    )
+    differing = "(fingerprint ^ item_fingerprint)"
+    met_before = " or ".join(
+        f"(number > {i} and bit_count({_block(differing, str(i))}) <= {RADIUS // _BLOCKS})" for i in range(_BLOCKS - 1)
+    )
+    # The list is far larger than the items that Spark would judge its size by, so it is never broadcast.
+    pairs = probes.join(listed.hint("merge"), ["size", "number", "bits"])
+    return pairs.where(f"bit_count({differing}) <= {RADIUS} and not ({met_before})").drop("number", "bits")
 
 
 def _weighted_similarity(a: Column, b: Column) -> Column:
@@ -119,20 +144,23 @@ def leaked_items(
     looked_up = texts.select("id", F.posexplode_outer(_shingles(F.col("text"), stride)).alias("at", "shingle"))
     start = F.greatest(F.col("at") * stride - F.col("place"), F.lit(0))
     windows = looked_up.join(known, "shingle").select(F.col("id").alias("own"), "size", start.alias("start"))
-    windows = write_table(windows.distinct(), join_path(folder, "windows"))
-
-    cut = texts.join(windows, F.col("id").eqNullSafe(F.col("own"))).select(
-        "id", "size", "start", F.slice(_shingles(F.col("text")), F.col("start") + 1, F.col("size")).alias("shingles")
+    # One row per text, so that a text is read and hashed once for all its windows.
+    windows = windows.groupBy("own").agg(F.collect_set(F.struct("size", "start")).alias("windows"))
+    windows = write_table(windows, join_path(folder, "windows"))
+
+    held = texts.join(windows, F.col("id").eqNullSafe(F.col("own")))
+    cut = (
+        held.select("id", "windows", _shingles(F.col("text")).alias("all"))
+        .select("id", "all", F.inline("windows"))
+        .select("id", "size", "start", F.slice("all", F.col("start") + 1, F.col("size")).alias("shingles"))
     )
     cut = write_table(cut.withColumn("fingerprint", _fingerprint("shingles")), join_path(folder, "cut"))
 
-    a = cut.select("id", "size", "start", "shingles", "fingerprint", _blocks("fingerprint").alias("block"))
-    b = items.select(
-        "size", "item", F.col("shingles").alias("item_shingles"), F.col("fingerprint").alias("item_fingerprint"),
-        _blocks("fingerprint").alias("block"),
+    texts_of_items = items.select(
+        F.col("item").alias("known_item"), F.col("fingerprint").alias("item_fingerprint"), "size",
+        F.col("shingles").alias("item_shingles"),
     )
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = a.join(b, ["size", "block"]).where(distance <= RADIUS)
+    near = _near_pairs(cut, items).join(texts_of_items, ["size", "item_fingerprint"]).where("item <=> known_item")
     matches = near.withColumn("similarity", _weighted_similarity(F.col("shingles"), F.col("item_shingles")))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best")
     return matches.where(F.col("similarity") >= SIMILARITY).groupBy("id", "item").agg(best).select(

@@ -1,6 +1,8 @@
 """Planted passages are found where they are; clean texts are left alone."""
 
 import random
+import time
+from collections import Counter
 
 from flowpanel.llm.decontamination import leaked_items
 
@@ -43,3 +45,52 @@ def test_short_items_repeats_and_missing_ids(spark, texts):
 def test_empty_tables(spark, texts):
     assert leaked_items(texts([]), items(spark, [(1, "a b c d e f")])).count() == 0
     assert leaked_items(texts([(1, "a b c d e f")]), items(spark, [])).count() == 0
+
+
+def test_equals_a_search_over_all_windows(spark, texts):
+    rng = random.Random(8)
+
+    def shingles(w):
+        return [tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))]
+
+    def similarity(a, b):
+        a, b = Counter(a), Counter(b)
+        return (a & b).total() / (a | b).total()
+
+    known = {i: [f"w{rng.randrange(40)}" for _ in range(rng.randrange(5, 70))] for i in range(32)}
+    known |= {32: ["a"] * 30, 36: ["a", "b"] * 12}
+    held = {}
+    for i, own in known.items():
+        passage = list(own)
+        for _ in range(i % 4 // 2):  # a changed word
+            passage[rng.randrange(len(passage))] = "changed"
+        held[i] = [*words(rng, rng.randrange(20)), *passage, *words(rng, rng.randrange(20))]
+
+    def pairs(least_shingles):
+        """Pairs with a similar window, of at least this share of the item's shingles."""
+        return {
+            (d, i)
+            for d, text in held.items() for i, own in known.items()
+            if any(
+                similarity(window, shingles(own)) >= 0.8
+                for start in range(len(shingles(text)))
+                if len(window := shingles(text)[start : start + len(shingles(own))]) >= least_shingles * len(shingles(own))
+            )
+        }
+
+    found = leaked_items(
+        texts([(i, " ".join(w)) for i, w in held.items()]), items(spark, [(i, " ".join(w)) for i, w in known.items()])
+    )
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    # A window cut off by the end of its text counts only where it lines up with the item.
+    whole = pairs(1)
+    assert whole <= found <= pairs(0) and len(whole) > 17  # also some with a changed word
+
+
+def test_a_text_of_very_many_items(spark, texts):
+    rng = random.Random(5)
+    known = [" ".join(words(rng, 30)) for _ in range(4000)]
+    began = time.monotonic()
+    found = leaked_items(texts([(1, " ".join(known))]), items(spark, list(enumerate(known)))).collect()
+    assert {r.item_id: r.first_word for r in found} == {i: 30 * i for i in range(4000)}
+    assert time.monotonic() - began < 90
