@@ -89,3 +89,14 @@ def test_every_variant_is_found(spark):
     assert {pair: r.edits for pair, r in found.items()} == expected
     assert len(expected) > 50
     assert found["Bank", "bank "].quotes_a == 2
+
+
+def test_parts_of_long_names_are_not_copied_to_every_task(spark):
+    rng = random.Random(2)
+    # Made-up names; the first two differ by one character.
+    names = ["".join(rng.choice("abcde ") for _ in range(200)).strip() for _ in range(4)]
+    found = firm_name_variants(spark.createDataFrame([(n,) for n in [*names, names[0] + "x"]], "firm_name string"))
+    assert [(r.name_a, r.name_b) for r in found.collect()] == [(names[0], names[0] + "x")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "piece" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
