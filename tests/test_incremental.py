@@ -15,6 +15,7 @@ from flowpanel.plans import quotes as quo
 from flowpanel.plans.study import Study
 from flowpanel.sources import tables
 from flowpanel.streaming.quote_rollup import QuoteStreamRollup, quote_stream
+from tests_support import quote_rows
 
 
 def rows_of(df):
@@ -151,3 +152,17 @@ def test_stream_rollup_with_restart_counts_each_quote_once(spark, small_dir, scr
     assert diff_rows(rows_of(restarted.current()), rows_of(study.costs)) is None
     restarted.run(quote_stream(spark, study.quotes.schema, landing))
     assert diff_rows(rows_of(restarted.current()), rows_of(study.costs)) is None
+
+
+def test_many_small_files_share_a_micro_batch(spark, scratch):
+    """The number of micro-batches follows the bytes that arrived, not the number of files."""
+    quotes = quote_rows(spark, [{"line_no": i, "cost": float(i)} for i in range(12)])
+    quotes.repartition(6).write.parquet(os.path.join(scratch, "price_quotes.parquet"))
+    groups = spark.createDataFrame([("Agent", "Others")], "access_point string, category string")
+    batches = {}
+    for name, limit in {"one": {}, "several": {"batch_bytes": 1}}.items():
+        rollup = QuoteStreamRollup(spark, os.path.join(scratch, name), groups)
+        rollup.run(quote_stream(spark, quotes.schema, scratch, **limit))
+        assert [r.total_cost_pct for r in rollup.current().collect()] == [5.5]
+        batches[name] = spark.read.parquet(rollup.ledger).count()
+    assert batches["one"] == 1 < batches["several"]
