@@ -145,55 +145,49 @@ def quote_validation(quotes: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.select("line_no", F.explode(reasons).alias("reason"))
 
 
-def _content_hash(df: DataFrame, columns: list[str]) -> Column:
-    """64-bit hash of the given columns, with floating values normalised as
-    grouping does (every NaN alike, -0.0 equal to 0.0), so rows that group
-    together always hash alike."""
+def _content_digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 of the given columns, equal for rows that group together: NULL
+    equals NULL, every NaN is alike and -0.0 equals 0.0. Every value stands
+    behind its length, so no two different rows give the same bytes."""
     floating = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
     parts = []
     for c in columns:
-        col = F.col(c)
+        value = F.col(c)
         if c in floating:
-            col = F.when(F.isnan(col), F.lit(float("nan"))).when(col == 0, F.lit(0.0)).otherwise(col)
-        parts.append(col)
-    return F.xxhash64(*parts)
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
 def duplicate_quotes(quotes: DataFrame, folder: str) -> DataFrame:
     """Quotes equal to an earlier one in every column but the line number.
 
-    Most quotes are unique, so the wide comparison runs only where it can
-    match: a grouped count on a 64-bit hash of the content columns finds
-    the hashes seen twice or more, and only quotes with such a hash go on.
-    Among them, the smallest line number of each set of copies comes from a
-    partial aggregate on the hash and the content (one struct, in which
-    NULL equals NULL and Spark normalises NaN), and the candidates are
-    joined back to it on the same two keys. The hash only narrows the
-    search: equality of the content decides, so a hash collision cannot
-    report a false copy.
-
-    The candidates and the first lines are stored in ``folder``, so the
-    search runs once, and the last join reads two plain tables, which lets
-    adaptive execution split a large set of copies over several tasks.
+    Each quote travels as its line number and a SHA-256 digest of all other
+    columns, which is equal only for equal quotes, so no content is shuffled.
+    Most quotes are unique: a grouped count on 64 bits of the digest finds
+    those that can have a copy, and only they go on. Among them, the smallest
+    line number of each digest comes from a partial aggregate, and the
+    candidates are joined back to it.
+
+    The candidates and the first lines are stored in ``folder``, so the search
+    runs once, and the last join reads two plain tables, which lets adaptive
+    execution split a large set of copies over several tasks.
     """
     content = [c for c in quotes.columns if c != "line_no"]
-    keyed = quotes.select(
-        "line_no",
-        F.struct(*content).alias("__content"),
-        _content_hash(quotes, content).alias("__h"),
-    )
-    repeated = (
-        keyed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2).select("__h")
-    )
-    candidates = write_table(keyed.join(repeated, "__h", "left_semi"), join_path(folder, "candidates"))
+    digests = quotes.select("line_no", _content_digest(quotes, content).alias("digest"))
+    digests = digests.withColumn("short", F.xxhash64("digest"))
+    repeated = digests.groupBy("short").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("short")
+    candidates = digests.join(repeated, "short", "left_semi").select("line_no", "digest")
+    candidates = write_table(candidates, join_path(folder, "candidates"))
     firsts = (
-        candidates.groupBy("__h", "__content")
-        .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("__copies"))
-        .where(F.col("__copies") >= 2)
-        .drop("__copies")
+        candidates.groupBy("digest")
+        .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+        .drop("copies")
     )
     firsts = write_table(firsts, join_path(folder, "firsts"))
-    joined = candidates.join(firsts, ["__h", "__content"], "inner")
+    joined = candidates.join(firsts, "digest")
     return joined.where(F.col("line_no") != F.col("first_line_no")).select("line_no", "first_line_no")
 
 

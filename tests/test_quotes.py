@@ -117,3 +117,9 @@ def test_price_dispersion_single_zero_and_nan_costs(spark, groups):
     assert single["priced_quotes"] == 1 and single["sd_total_cost_pct"] is None
     free = got[(2017, "RWA")]
     assert free["sd_total_cost_pct"] == 0.0 and free["cv_total_cost_pct"] is None
+
+
+def test_search_for_duplicates_moves_no_content(spark, scratch):
+    quotes = quote_rows(spark, [dict(line_no=1), dict(line_no=2), dict(line_no=3, fee=0.0), dict(line_no=4, fee=-0.0)])
+    assert sorted(tuple(r) for r in quo.duplicate_quotes(quotes, scratch).collect()) == [(2, 1), (4, 3)]
+    assert set(spark.read.parquet(f"{scratch}/candidates").columns) == {"line_no", "digest"}
