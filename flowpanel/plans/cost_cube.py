@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowpanel.operators.joins import semi_join_values
 from flowpanel.plans.panel import REGION_ORIGIN, REST_ORIGIN
+from flowpanel.session import new_run_folder
+from flowpanel.sources.sinks import write_table
 
 CUBE_COLUMNS = ("year", "origin", "access_category", "firm_type")
 
@@ -17,7 +22,8 @@ def cost_cube(clean: DataFrame, region: DataFrame) -> DataFrame:
 
     ``grouped_by`` names the columns of a row's combination, which tells a NULL
     category from a subtotal. The quotes are first added up per combination and
-    corridor, so only those sums are repeated for the sixteen groupings.
+    corridor. These sums are stored and read once for each of the sixteen
+    groupings, so a task holds the groups of one grouping and not of all.
     """
     members = region.select("country_code").distinct()
     quotes = semi_join_values(clean, "receiver_code", members, "country_code")
@@ -29,11 +35,22 @@ def cost_cube(clean: DataFrame, region: DataFrame) -> DataFrame:
     ).agg(
         F.count("*").alias("quotes"), F.count("total_cost_pct").alias("priced"), F.sum("total_cost_pct").alias("cost")
     )
-    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS]
-    return cells.cube(*CUBE_COLUMNS).agg(
-        F.concat_ws(",", *names).alias("grouped_by"),
-        F.sum("quotes").alias("quotes"),
-        F.sum("priced").alias("priced_quotes"),
-        F.count_distinct("corridor").alias("corridors"),
-        F.try_divide(F.sum("cost"), F.sum("priced")).alias("mean_cost_pct"),
-    ).select("grouped_by", *CUBE_COLUMNS, "quotes", "priced_quotes", "corridors", "mean_cost_pct")
+    cells = write_table(cells, new_run_folder(clean.sparkSession, "cost-cube"))
+
+    def grouping(columns: tuple[str, ...]) -> DataFrame:
+        corridors = cells.groupBy(*columns, "corridor").agg(*[F.sum(c).alias(c) for c in ("quotes", "priced", "cost")])
+        groups = corridors.groupBy(*columns).agg(
+            F.sum("quotes").alias("quotes"),
+            F.sum("priced").alias("priced_quotes"),
+            F.count("*").alias("corridors"),
+            F.try_divide(F.sum("cost"), F.sum("priced")).alias("mean_cost_pct"),
+        )
+        # Without any quote, the grand total is a row all the same.
+        return groups.where("corridors > 0").select(
+            F.lit(",".join(columns)).alias("grouped_by"),
+            *[F.col(c) if c in columns else F.lit(None).cast(cells.schema[c].dataType).alias(c) for c in CUBE_COLUMNS],
+            "quotes", "priced_quotes", "corridors", "mean_cost_pct",
+        )
+
+    subsets = [c for size in range(len(CUBE_COLUMNS) + 1) for c in combinations(CUBE_COLUMNS, size)]
+    return reduce(DataFrame.unionAll, map(grouping, subsets))

@@ -2,6 +2,7 @@
 
 from flowpanel.plans import flow_costs, matrices, models, quarterly, reports
 from flowpanel.plans import quotes as quo
+from flowpanel.plans.cost_cube import cost_cube
 from tests_support import quote_rows
 
 NAN = float("nan")
@@ -203,3 +204,16 @@ def test_model_samples_need_every_term(spark):
         "model_fee_margin_controls": ["full", "full", "no premium"], "model_fee_premium_controls": ["full", "full"],
         "model_total_cost_controls": ["full", "full", "no premium"],
     }
+
+
+def test_cost_cube_does_not_repeat_its_rows_for_every_grouping(spark):
+    quotes = spark.createDataFrame(
+        [(2017, "A", "B", "cash", "bank", 4.0), (2017, "A", "B", "cash", None, 6.0), (None, "C", "B", "cash", "bank", None)],
+        "year int, sender_code string, receiver_code string, access_category string, firm_type string, total_cost_pct double",
+    )
+    found = cost_cube(quotes, region(spark, "A", "B"))
+    totals = {(r.grouped_by, r.year): (r.quotes, r.priced_quotes, r.corridors, r.mean_cost_pct) for r in found.collect()
+              if r.grouped_by in ("", "year")}
+    assert totals == {("", None): (3, 2, 2, 5.0), ("year", 2017): (2, 2, 1, 5.0), ("year", None): (1, 0, 1, None)}
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert cost_cube(quotes, region(spark, "X")).count() == 0
