@@ -54,22 +54,17 @@ def matched_cost_index(quotes: DataFrame) -> DataFrame:
     """Per quarter: the mean cost of all services, and an index that moves only
     with services that were also priced in the quarter before.
 
-    A service is one firm's offer for a corridor and amount. Every cost is
-    entered twice, as its own quarter's and as the next one's previous cost,
-    so one grouped aggregate matches the quarters without a join. The level
-    is summed over one row per quarter, which a single task holds easily.
+    A service is one firm's offer for a corridor and amount. Its quarters are
+    few, so a window over them finds the cost of the quarter before, sorting
+    each task's rows on disk where memory is short. The level is summed over
+    one row per quarter, which a single task holds easily.
     """
-    number = (F.col("year") * 4 + F.col("quarter") - 1).alias("number")
-    costs = quarterly_costs(quotes).groupBy(number, *SERVICE_KEYS).agg(F.avg("cost").alias("cost"))
-    missing = F.lit(None).cast("double")
-    entries = F.inline(F.array(
-        F.struct(F.col("number").alias("at"), F.col("cost").alias("own"), missing.alias("previous")),
-        F.struct((F.col("number") + 1).alias("at"), missing.alias("own"), F.col("cost").alias("previous")),
-    ))
-    services = costs.select(*SERVICE_KEYS, entries).groupBy("at", *SERVICE_KEYS).agg(
-        F.max("own").alias("own"), F.max("previous").alias("previous")
-    )
-    quarters = services.where("own is not null").groupBy("at").agg(
+    number = (F.col("year") * 4 + F.col("quarter") - 1).alias("at")
+    costs = quarterly_costs(quotes).groupBy(*SERVICE_KEYS, number).agg(F.avg("cost").alias("own"))
+    earlier = Window.partitionBy(*SERVICE_KEYS).orderBy("at")
+    is_next = F.lag("at").over(earlier) == F.col("at") - 1
+    services = costs.select("at", "own", F.when(is_next, F.lag("own").over(earlier)).alias("previous"))
+    quarters = services.groupBy("at").agg(
         F.count("*").alias("services"),
         F.avg("own").alias("mean_cost_pct"),
         F.count("previous").alias("matched"),

@@ -217,3 +217,12 @@ def test_cost_cube_does_not_repeat_its_rows_for_every_grouping(spark):
     assert totals == {("", None): (3, 2, 2, 5.0), ("year", 2017): (2, 2, 1, 5.0), ("year", None): (1, 0, 1, None)}
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
     assert cost_cube(quotes, region(spark, "X")).count() == 0
+
+
+def test_cost_index_does_not_repeat_its_rows_for_the_next_quarter(spark):
+    table = quote_rows(spark, [{"line_no": i, "period": p, "cost": float(i)} for i, p in enumerate(["2016_4Q", "2017_1Q", "2017_3Q"])])
+    found = quarterly.matched_cost_index(table)
+    assert [(r.year, r.quarter, r.matched, r.matched_change) for r in found.orderBy("year", "quarter").collect()] == [
+        (2016, 4, 0, None), (2017, 1, 1, 1.0), (2017, 3, 0, None),
+    ]
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
