@@ -120,6 +120,11 @@ def remittance_flows(edges: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def remittance_years(edges: DataFrame) -> DataFrame:
+    """The years that have remittance edges, NULL included."""
+    return edges.where(F.col("kind") == REMITTANCE).select("year").distinct()
+
+
 def migrant_stock(edges: DataFrame) -> DataFrame:
     """Migration edges as stock rows; no receiver code is added."""
     return edges.where(F.col("kind") == MIGRATION).select(

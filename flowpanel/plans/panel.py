@@ -57,6 +57,18 @@ def _role_indicators(indicators: DataFrame, suffix: str) -> DataFrame:
     )
 
 
+def quotes_of_panel(quotes: DataFrame, years: DataFrame, region: DataFrame) -> DataFrame:
+    """Clean quotes whose annual costs can meet a row of the panel: those to a
+    receiver in the region, in one of the flows' years (NULL equals NULL).
+
+    There are as many years as four digits can write, so they are broadcast,
+    and no quote is shuffled to be left out.
+    """
+    quotes = semi_join_values(quotes, "receiver_code", region, "country_code")
+    known = F.broadcast(years.select(F.col("year").alias("__year")))
+    return quotes.join(known, quotes["year"].eqNullSafe(known["__year"]), "left_semi")
+
+
 def regional_panel(
     flows: DataFrame,
     stock: DataFrame,

@@ -170,14 +170,16 @@ def duplicate_quotes(quotes: DataFrame, folder: str) -> DataFrame:
     line number of each digest comes from a partial aggregate, and the
     candidates are joined back to it.
 
-    The candidates and the first lines are stored in ``folder``, so the search
-    runs once, and the last join reads two plain tables, which lets adaptive
-    execution split a large set of copies over several tasks.
+    All steps are stored in ``folder``. Spark then knows how few digests repeat
+    before it looks for their quotes, and shuffles no others for it. The last
+    join reads two plain tables, which lets adaptive execution split a large
+    set of copies over several tasks.
     """
     content = [c for c in quotes.columns if c != "line_no"]
     digests = quotes.select("line_no", _content_digest(quotes, content).alias("digest"))
     digests = digests.withColumn("short", F.xxhash64("digest"))
     repeated = digests.groupBy("short").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("short")
+    repeated = write_table(repeated, join_path(folder, "repeated"))
     candidates = digests.join(repeated, "short", "left_semi").select("line_no", "digest")
     candidates = write_table(candidates, join_path(folder, "candidates"))
     firsts = (

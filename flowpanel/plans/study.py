@@ -86,9 +86,16 @@ class Study:
     def costs(self) -> DataFrame:
         return quo.annual_corridor_costs(self.clean_quotes)
 
+    @property
+    def panel_costs(self) -> DataFrame:
+        """The annual costs that rows of the panel can have. Quotes of other
+        years and receivers are left out before they are rolled up."""
+        quotes = pan.quotes_of_panel(self.clean_quotes, mat.remittance_years(self.edges), self.region)
+        return quo.annual_corridor_costs(quotes)
+
     def panel(self, keep_cost_marker: bool = False) -> DataFrame:
         return pan.regional_panel(
-            self.flows, self.stock, self.indicators, self.costs, self.region,
+            self.flows, self.stock, self.indicators, self.panel_costs, self.region,
             keep_cost_marker=keep_cost_marker,
         )
 

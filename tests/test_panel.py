@@ -3,6 +3,7 @@
 from flowpanel.plans import panel as pan
 from flowpanel.plans import quotes as quo
 from flowpanel.plans.indicators import INDICATOR_COLUMNS
+from flowpanel.plans.study import Study
 from tests_support import quote_rows
 
 SSA, ROW = pan.REGION_ORIGIN, pan.REST_ORIGIN
@@ -67,3 +68,24 @@ def test_cost_coverage_counts(spark):
     found = {(r["year"], r["origin"]): tuple(r)[2:] for r in rows}
     # rows, with costs, without costs, without an amount
     assert found == {(2017, SSA): (2, 2, 0, 1), (2017, ROW): (2, 2, 0, 0), (2016, ROW): (1, 0, 1, 0)}
+
+
+def test_quotes_that_no_flow_can_meet_are_not_rolled_up(spark):
+    study = Study(spark, "")
+    study.cells = spark.createDataFrame(
+        [(f"bilateral{kind}matrix{year}.xlsx", 2, 3, "Kenya", "KEN", "Uganda", "5")
+         for kind, year in (("remittance", "2017"), ("remittance", "_draft"), ("migration", "2018"))],
+        "file_name string, sheet_row long, sheet_col int, sender_name string, sender_code string, "
+        "receiver_header string, cell_text string",
+    )
+    study.region = spark.createDataFrame([("KEN",), ("UGA",)], "country_code string")
+    study.access_groups = spark.createDataFrame([("Agent", "Others")], "access_point string, category string")
+    study.quotes = quote_rows(spark, [
+        {"line_no": 1, "cost": 6.0, "period": "2017_1Q"},
+        {"line_no": 2, "cost": 7.0, "period": "2018_1Q"},  # no flows in this year
+        {"line_no": 3, "cost": 8.0, "period": "2017_1Q", "destination_code": "FRA"},  # outside the region
+        {"line_no": 4, "cost": 9.0, "period": None},  # a missing year matches a missing year
+    ])
+    found = {(r.year, r.receiver_code, r.total_cost_pct) for r in study.panel_costs.collect()}
+    assert found == {(2017, "UGA", 6.0), (None, "UGA", 9.0)}
+    assert study.costs.count() == 4
