@@ -8,8 +8,8 @@
   ``matrix_cells`` whatever the set of countries.
 - Indicator tables packed as CSV in zip archives: decoded the same way into
   the ``indicator_rows`` layout, with one ``yr_<year>`` column per year.
-- The price survey's CSV files: each file is read by Spark's CSV reader on
-  its own (the files may order their columns differently), columns are
+- The price survey's CSV files: each file is read on its own, in splits
+  (the files may order their columns differently), columns are
   matched by name and stacked, and every row gets a position key that
   follows its order in the file.
 
@@ -27,8 +27,11 @@ import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowpanel.functions.columns import parse_decimal
@@ -295,14 +298,116 @@ def _missing_to_null(name: str):
     return F.when(~text.isin("", "NA"), text)
 
 
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_PART_SCHEMA = "file_path string, file_name string, place long, opens boolean, closes boolean, text string"
+
+
+def _row_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of text files, split by split, to the parts of CSV rows in them.
+
+    A part ``opens`` its row, ``closes`` it, or both. ``place`` is the byte at
+    which the split starts plus the number of lines before the part.
+    """
+    names = ["file_path", "file_name", "place", "opens", "closes", "text"]
+    split, quoted, lines_before = None, False, 0
+    held: list[str] = []  # lines of a row that goes on
+    held_place, held_opens = 0, False
+
+    def part(closes: bool) -> tuple:
+        return *split[:2], held_place, held_opens, closes, "\n".join(held)
+
+    for batch in batches:
+        path, start = batch.column("file_path"), batch.column("start").to_numpy()
+        changed = pc.not_equal(path[1:], path[:-1]).to_numpy(zero_copy_only=False) | (start[1:] != start[:-1])
+        limits = [0, *(np.flatnonzero(changed) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(limits[:-1], limits[1:], strict=True):
+            if begin == end:
+                continue
+            parts = []
+            own = (path[begin].as_py(), batch.column("file_name")[begin].as_py(), int(start[begin]))
+            if own != split:
+                if held:
+                    parts.append(part(False))
+                split, quoted, lines_before = own, batch.column("quoted")[begin].as_py(), 0
+                held, held_place, held_opens = [], own[2], False
+            text = batch.column("value")[begin:end]
+            if own[2] + lines_before == 0:
+                # Empty lines before the header do not count, so that its place is 0.
+                blank = pc.is_in(text, pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+                lines_before = -int(np.argmin(blank))
+            after = (np.cumsum(pc.count_substring(text, '"').to_numpy()) + quoted) % 2 == 1
+            before = np.append(quoted, after[:-1])
+            whole = ~before & ~after
+            for i in np.flatnonzero(~whole).tolist():
+                if not before[i]:
+                    held, held_place, held_opens = [], own[2] + lines_before + i, True
+                held.append(text[i].as_py())
+                if not after[i]:
+                    parts.append(part(True))
+                    held = []
+            n = int(whole.sum())
+            always = pa.array(np.ones(n, bool))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([own[0]] * n, pa.string()), pa.array([own[1]] * n, pa.string()),
+                    pa.array(own[2] + lines_before + np.flatnonzero(whole)), always, always,
+                    text.filter(pa.array(whole)),
+                ],
+                names,
+            )
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts, strict=True)], names)
+            quoted = bool(after[-1])
+            lines_before += end - begin
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(part(False), strict=True)], names)
+
+
+def read_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of CSV files as ``text``, without headers, where quoted fields may hold line breaks.
+
+    Files are read in splits, as plain text is. A line starts a row if an even
+    number of quotes stands before it in its file, so the quotes of every split
+    are counted first. Rows that go on in the next split are put together from
+    their parts. Lines end with a line feed, with or without a carriage return.
+    ``place`` increases with the row's place in its file.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"), "value",
+    )
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    in_file = Window.partitionBy("file_path").orderBy("start")
+    splits = lines.groupBy("file_path", "start").agg(F.sum(quotes).alias("quotes"))
+    splits = splits.withColumn("through", F.sum("quotes").over(in_file) % 2 == 1)
+    splits = splits.withColumn("quoted", F.lag("through", 1, False).over(in_file)).drop("quotes")
+
+    def parts(of: DataFrame) -> DataFrame:
+        marked = lines.join(F.broadcast(of.select("file_path", "start", "quoted")), ["file_path", "start"])
+        return marked.select("file_path", "file_name", "start", "quoted", "value").mapInArrow(_row_parts, CSV_PART_SCHEMA)
+
+    whole = parts(splits).where("opens and closes").select("file_name", "place", "text")
+    # At most two parts a split.
+    crossing = parts(splits.where("quoted or through")).where("not (opens and closes)")
+    row = F.last(F.when(F.col("opens"), F.col("place")), ignorenulls=True).over(
+        Window.partitionBy("file_path").orderBy("place", "opens")
+    )
+    joined = crossing.withColumn("row", row).groupBy("file_path", "file_name", "row").agg(
+        F.array_sort(F.collect_list(F.struct("place", "opens", "text"))).alias("parts")
+    )
+    joined = joined.select("file_name", F.col("row").alias("place"), F.array_join("parts.text", "\n").alias("text"))
+    rows = whole.unionAll(joined).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    return rows.where("place > 0 and text <> ''")
+
+
 def read_survey_csv(spark: SparkSession, paths: Sequence[str], line_breaks: bool = False) -> DataFrame:
     """Price survey CSV files in the ``price_quotes`` layout.
 
     Each file is read on its own, since files may order their columns
     differently, then the files are stacked by column name. Quoted fields may
     hold commas and doubled quotes, and line breaks too if ``line_breaks`` is
-    set; then every file is read by one task, since nothing else can tell where
-    a row starts. A file's own ``line_no`` and ``file_name`` columns are kept.
+    set; then no field may have a quote without being quoted. A path may also be
+    a folder with the parts of one file, each with the header. A file's own ``line_no`` and ``file_name`` columns are kept.
     Files without them get both from where their rows lie. ``line_no`` is then
     unique over all files and increases with the file's place in ``paths`` and
     the row's place in its file: a row's place in its split is added to the
@@ -312,25 +417,25 @@ def read_survey_csv(spark: SparkSession, paths: Sequence[str], line_breaks: bool
     """
     parts = []
     for ordinal, path in enumerate(paths):
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("escape", '"')
-            .option("multiLine", line_breaks)
-            .csv(path)
-        )
-        places = {
-            "file_name": F.col("_metadata.file_name"),
-            "line_no": (
-                F.lit(ordinal * FILE_POSITIONS)
-                + F.col("_metadata.file_block_start")
-                # The row's place in its partition, which is one split of the file.
-                + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-            ),
-        }
-        fields = {snake_case(c): _missing_to_null(c) for c in raw.columns}
+        raw = spark.read.options(header=True, inferSchema=False, multiLine=line_breaks, **CSV_OPTIONS).csv(path)
+        if line_breaks:
+            schema = ", ".join("`" + c.replace("`", "``") + "` string" for c in raw.columns)
+            rows = read_csv_rows(spark, path)
+            parsed = F.from_csv("text", schema, {"multiLine": "true", **CSV_OPTIONS})
+            raw = rows.select(F.col("file_name").alias("__file"), F.col("place").alias("__place"), parsed.alias("__row"))
+            raw = raw.select("__file", "__place", "__row.*")
+            places = {"file_name": F.col("__file"), "line_no": F.lit(ordinal * FILE_POSITIONS) + F.col("__place")}
+        else:
+            places = {
+                "file_name": F.col("_metadata.file_name"),
+                "line_no": (
+                    F.lit(ordinal * FILE_POSITIONS)
+                    + F.col("_metadata.file_block_start")
+                    # The row's place in its partition, which is one split of the file.
+                    + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+                ),
+            }
+        fields = {snake_case(c): _missing_to_null(c) for c in raw.columns if c not in ("__file", "__place")}
         if "line_no" in fields:
             fields["line_no"] = fields["line_no"].cast("long")
         renamed = raw.select(*[value.alias(name) for name, value in (places | fields).items()])

@@ -176,3 +176,23 @@ def test_survey_csv_round_trip(spark, data_root, scratch):
         a = [clean(r) for r in rows if r["file_name"] == name]
         b = [clean(r) for r in got if r["file_name"] == name]
         assert [x[:3] for x in a] == [x[:3] for x in b]
+
+
+def test_rows_with_line_breaks_are_read_in_splits(spark, scratch):
+    path = os.path.join(scratch, "survey.csv")
+    texts = ["plain", 'said "yes", then', "one\ntwo", "a\r\nb", "\n\n" + "long\n" * 300 + "end", '"', "last\n"]
+    rows = [[str(i), f"{i} {texts[i % len(texts)]}", "x"] for i in range(700)]
+    with open(path, "w", newline="") as f:
+        f.write("\r\n")
+        writer = csv.writer(f)
+        writer.writerows([["cc2 lcu code", "firm name", "corridor"], *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        back = files.read_survey_csv(spark, [path], line_breaks=True)
+        found = back.orderBy("line_no").select("cc2_lcu_code", "firm_name", "corridor").collect()
+        splits = back.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [list(r) for r in found] == rows
+    assert splits > 10
