study_repaired: compute what both studies share once, hash quotes before digesting

Symptom: study_repaired read 14 times as many rows as its price quotes have, and spent over a third of its CPU time on the search for repeated quotes.
Evidence: the receiver codes and the indicators were computed anew for each study, key_repairs scanned the quotes once per code column, and duplicate_quotes took a SHA-256 digest of every quote twice, though nearly all quotes are unique.
Fix: the original study stores receiver codes and indicators, which no repair changes, and the repaired one reads them; key_repairs counts both codes in one pass; a cheap 64-bit hash now finds the quotes that may have a copy, and digests still decide.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1452 -> 1138 s, shuffle 3.13 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.28 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 365 -> 365 MB; at 6 GB of input CPU 5039 -> 3720 s, shuffle 19.35 -> 18.84 GB, spill 0.00 -> 0.00 GB, read 26.21 -> 25.90 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1666 -> 1583 s, shuffle 3.49 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.54 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 358 -> 358 MB.

@@ -33,7 +33,7 @@ from flowpanel.plans import quarterly
 from flowpanel.plans import quotes as quo
 from flowpanel.plans import repairs
 from flowpanel.plans import reports as rep
-from flowpanel.plans.repaired_study import RepairedStudy
+from flowpanel.plans.repaired_study import OriginalStudy, RepairedStudy
 from flowpanel.plans.repaired_study import study_repaired as _study_repaired
 from flowpanel.plans.study import Study
 from flowpanel.session import join_path, new_run_folder, storage_root
@@ -179,7 +179,8 @@ def key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's results on repaired tables beside the original ones; stores both panels."""
     folder = new_run_folder(spark, "study-repaired")
-    studies = {"original": Study(spark, data_dir), "repaired": RepairedStudy(spark, data_dir)}
+    original = OriginalStudy(spark, data_dir)
+    studies = {"original": original, "repaired": RepairedStudy(spark, data_dir, original)}
     panels = write_tables({name: (study.panel(), join_path(folder, name)) for name, study in studies.items()})
     return _study_repaired(panels["original"], panels["repaired"])
 

@@ -165,19 +165,20 @@ def duplicate_quotes(quotes: DataFrame, folder: str) -> DataFrame:
 
     Each quote travels as its line number and a SHA-256 digest of all other
     columns, which is equal only for equal quotes, so no content is shuffled.
-    Most quotes are unique: a grouped count on 64 bits of the digest finds
-    those that can have a copy, and only they go on. Among them, the smallest
-    line number of each digest comes from a partial aggregate, and the
-    candidates are joined back to it.
+    Most quotes are unique: a grouped count of a 64-bit hash, which costs far
+    less than a digest, finds those that can have a copy, and only they go on.
+    Among them, the smallest line number of each digest comes from a partial
+    aggregate, and the candidates are joined back to it.
 
-    All steps are stored in ``folder``. Spark then knows how few digests repeat
+    All steps are stored in ``folder``. Spark then knows how few hashes repeat
     before it looks for their quotes, and shuffles no others for it. The last
     join reads two plain tables, which lets adaptive execution split a large
     set of copies over several tasks.
     """
     content = [c for c in quotes.columns if c != "line_no"]
-    digests = quotes.select("line_no", _content_digest(quotes, content).alias("digest"))
-    digests = digests.withColumn("short", F.xxhash64("digest"))
+    # Like the digest, the hash takes every NaN as alike and -0.0 as 0.0.
+    short = F.xxhash64(*content).alias("short")
+    digests = quotes.select("line_no", _content_digest(quotes, content).alias("digest"), short)
     repeated = digests.groupBy("short").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("short")
     repeated = write_table(repeated, join_path(folder, "repeated"))
     candidates = digests.join(repeated, "short", "left_semi").select("line_no", "digest")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowpanel.plans.models import BASIC_MODELS, fit_models
@@ -41,6 +41,25 @@ def with_repaired_values(table: DataFrame, field: str, repairs: DataFrame) -> Da
     return joined.withColumn(field, F.coalesce("__repaired", field)).select(*table.columns)
 
 
+class OriginalStudy(Study):
+    """The study's plans over the raw tables.
+
+    The receiver codes and the indicators come from columns that no repair
+    changes. They are stored once, and both studies read them.
+    """
+
+    def _stored(self, name: str, table: DataFrame) -> DataFrame:
+        return write_table(table, new_run_folder(self.spark, name))
+
+    @cached_property
+    def lookup(self) -> DataFrame:
+        return self._stored("lookup", super().lookup)
+
+    @cached_property
+    def indicators(self) -> DataFrame:
+        return self._stored("indicators", super().indicators)
+
+
 class RepairedStudy(Study):
     """The study's plans over the repaired cells and quotes.
 
@@ -48,9 +67,21 @@ class RepairedStudy(Study):
     tables are plans over the raw files, so no large table is copied.
     """
 
+    def __init__(self, spark: SparkSession, data_dir: str, original: OriginalStudy | None = None):
+        super().__init__(spark, data_dir)
+        self.original = original or OriginalStudy(spark, data_dir)
+
+    @property
+    def lookup(self) -> DataFrame:
+        return self.original.lookup
+
+    @property
+    def indicators(self) -> DataFrame:
+        return self.original.indicators
+
     @cached_property
     def _repairs(self) -> DataFrame:
-        raw = Study(self.spark, self.data_dir)
+        raw = self.original
         folder = new_run_folder(self.spark, "repairs")
         return write_table(key_repairs(raw.cells, raw.quotes, raw.lookup), join_path(folder, "repairs"))
 

@@ -22,27 +22,29 @@ def key_repairs(cells: DataFrame, quotes: DataFrame, lookup: DataFrame) -> DataF
     white space (NULL if there is none or more than one).
 
     Values are counted before they are compared, so the joins see one row per
-    distinct value, however often it occurs.
+    distinct value, however often it occurs. Both codes of the quotes are
+    counted in one pass.
     """
+    count = F.count("*").alias("rows")
+    codes = quotes.groupingSets([["source_code"], ["destination_code"]], "source_code", "destination_code").agg(
+        F.when(F.grouping("source_code") == 0, "source_code").otherwise("destination_code").alias("field"), count
+    )
+    codes = codes.select(
+        "field", F.lit("receiver_code").alias("kind"),
+        F.coalesce("source_code", "destination_code").alias("value"), "rows",
+    )
     headers = cells.where((matrix_kind(F.col("file_name")) == REMITTANCE) & F.col("sender_code").isNotNull())
-    used = [
-        (quotes, "source_code", "receiver_code"),
-        (quotes, "destination_code", "receiver_code"),
-        (headers, "receiver_header", "receiver_name"),
-    ]
-    found = None
-    for table, field, valid_column in used:
-        valid = lookup.select(F.col(valid_column).alias("valid")).where("valid is not null").distinct()
-        repairs = valid.groupBy(_folded(F.col("valid")).alias("folded")).agg(
-            F.min("valid").alias("least"), F.max("valid").alias("greatest")
-        )
-        values = table.where(F.col(field).isNotNull()).groupBy(F.col(field).alias("value")).agg(
-            F.count("*").alias("rows")
-        )
-        unknown = values.join(valid, values["value"] == valid["valid"], "left_anti")
-        part = unknown.withColumn("folded", _folded(F.col("value"))).join(repairs, "folded", "left").select(
-            F.lit(field).alias("field"), "value", "rows",
-            F.when(F.col("least") == F.col("greatest"), F.col("least")).alias("repaired"),
-        )
-        found = part if found is None else found.unionAll(part)
-    return found
+    names = headers.groupBy(F.col("receiver_header").alias("value")).agg(count).select(
+        F.lit("receiver_header").alias("field"), F.lit("receiver_name").alias("kind"), "value", "rows"
+    )
+    values = codes.unionAll(names).where("value is not null")
+
+    valid = lookup.unpivot([], ["receiver_code", "receiver_name"], "kind", "valid").where("valid is not null").distinct()
+    repairs = valid.groupBy("kind", _folded(F.col("valid")).alias("folded")).agg(
+        F.min("valid").alias("least"), F.max("valid").alias("greatest")
+    )
+    known = valid.withColumnRenamed("valid", "value")
+    unknown = values.join(known, ["kind", "value"], "left_anti").withColumn("folded", _folded(F.col("value")))
+    return unknown.join(repairs, ["kind", "folded"], "left").select(
+        "field", "value", "rows", F.when(F.col("least") == F.col("greatest"), F.col("least")).alias("repaired")
+    )

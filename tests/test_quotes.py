@@ -123,3 +123,16 @@ def test_search_for_duplicates_moves_no_content(spark, scratch):
     quotes = quote_rows(spark, [dict(line_no=1), dict(line_no=2), dict(line_no=3, fee=0.0), dict(line_no=4, fee=-0.0)])
     assert sorted(tuple(r) for r in quo.duplicate_quotes(quotes, scratch).collect()) == [(2, 1), (4, 3)]
     assert set(spark.read.parquet(f"{scratch}/candidates").columns) == {"line_no", "digest"}
+
+
+def test_unique_quotes_get_no_digest(spark, scratch, monkeypatch):
+    plans = {}
+
+    def write(df, path):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write_table(df, path)
+
+    write_table = quo.write_table
+    monkeypatch.setattr(quo, "write_table", write)
+    quo.duplicate_quotes(quote_rows(spark, [dict(line_no=1), dict(line_no=2)]), scratch)
+    assert "sha2" not in plans["repeated"] and "sha2" in plans["candidates"]

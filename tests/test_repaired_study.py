@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowpanel import jobs
-from flowpanel.plans.repaired_study import RepairedStudy, compare_panels, without_group_commas
+from flowpanel.plans.repaired_study import OriginalStudy, RepairedStudy, compare_panels, without_group_commas
 from flowpanel.sources import tables
 from tests_support import quote_rows
 
@@ -50,6 +50,15 @@ def test_every_fault_is_repaired(spark, raw):
     assert [(r.receiver_name, r.migrant_stock) for r in stock] == [("Kenya", 5000)]
 
 
+def test_what_no_repair_changes_is_computed_once(spark, raw):
+    original = OriginalStudy(spark, raw)
+    repaired = RepairedStudy(spark, raw, original)
+    for name in ("lookup", "indicators"):
+        files = getattr(repaired, name).inputFiles()
+        assert files and files == getattr(original, name).inputFiles()
+        assert not any(raw in file for file in files)
+
+
 def test_only_whole_groups_lose_their_commas(spark):
     texts = [" 1,234 ", "-12,345,678.25", "1,23", "1234,567", "1,234,", "a,bcd", None]
     read = spark.createDataFrame([(t,) for t in texts], "t string").select(without_group_commas(F.col("t")))
