@@ -27,7 +27,7 @@ def service_costs(quotes: DataFrame) -> DataFrame:
 def rises(costs: DataFrame, least_rise: float = LEAST_RISE, quarters_back: int = QUARTERS_BACK) -> DataFrame:
     """Service quarters that cost over ``least_rise`` more than the latest earlier quarter with a cost."""
     number = F.col("year") * 4 + F.col("quarter")
-    earlier = Window.partitionBy(*SERVICE_KEYS).orderBy("number")
+    earlier = Window.partitionBy(*SERVICE_KEYS).orderBy("year", "quarter")
     compared = costs.withColumn("number", number).select(
         *SERVICE_KEYS, "year", "quarter", "cost_pct",
         F.lag("cost_pct").over(earlier).alias("previous_cost_pct"),
@@ -44,5 +44,11 @@ class PriceAlertStream(StreamRollup):
         super().__init__(spark, folder, [*SERVICE_KEYS, "year", "quarter"], service_costs)
 
     def alerts(self, least_rise: float = LEAST_RISE) -> DataFrame:
-        """Alerts on all quotes that have arrived so far."""
-        return rises(self.current(), least_rise)
+        """Alerts on all quotes that have arrived so far.
+
+        The costs are shuffled once, by all keys of a service but its amount: for a
+        window, Spark rewrites keys that are floating-point numbers, and would not
+        see that the rows already lie together.
+        """
+        together = [key for key in SERVICE_KEYS if key != "denomination_amount"]
+        return rises(self.current(together), least_rise)

@@ -45,3 +45,19 @@ def test_only_near_quarters_and_clear_rises_count(spark):
     assert [(r.firm_name, r.quarter) for r in rises(table).collect()] == [(None, 4)]
     assert {r.firm_name for r in rises(table, quarters_back=5).collect()} == {None, "a"}
     assert {r.firm_name for r in rises(table, least_rise=1.5).collect()} == {None, "b"}
+
+
+def test_costs_of_all_batches_are_shuffled_once(spark, scratch):
+    arriving = os.path.join(scratch, "arriving")
+    nowhere = {"source_code": None}
+    stream = PriceAlertStream(spark, os.path.join(scratch, "alerts"))
+    for batch in (
+        [{"line_no": 1, "period": "2014_1Q", "cost": 5.0, **nowhere}, {"line_no": 2, "period": "2014_2Q", "cost": 9.0}],
+        [{"line_no": i, "period": p, "cost": c, **nowhere} for i, p, c in ((3, "2014_1Q", 7.0), (4, "2014_4Q", 9.0))],
+    ):
+        quote_rows(spark, batch).coalesce(1).write.mode("append").parquet(arriving)
+        stream.run(spark.readStream.schema(quote_rows(spark, batch).schema).parquet(arriving))
+    alerts = stream.alerts()
+    assert [(r.sender_code, r.quarter, r.previous_cost_pct, r.rise) for r in alerts.collect()] == [(None, 4, 6.0, 3.0)]
+    plan = alerts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
